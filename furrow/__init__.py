@@ -10,3 +10,19 @@ Arrow-batched tasks.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _pickle_by_value() -> None:
+    # Functions that run in Python workers (Arrow batch scorers, shard
+    # trainers) are shipped with their code, so executors need not have the
+    # package installed.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -15,7 +15,7 @@ def parse_ymd(col: Column) -> Column:
     """Trimmed year-month-day text to a date; anything else, or an impossible
     calendar date such as 2017-02-30, gives NULL."""
     t = F.trim(col)
-    return F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-M-d"))
 
 
 def parse_decimal(col: Column) -> Column:

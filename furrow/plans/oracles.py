@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the raw tables by name and is an independent
+restatement of a job's definition, used by the tests to check the Spark plan.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -91,8 +91,8 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("lines_quarantined"),
     ).select(F.inline(F.array(
         F.struct(F.lit("lines_read").alias("measure"), F.col("lines_read").alias("value")),
-        F.struct(F.lit("lines_usable"), F.col("lines_usable")),
-        F.struct(F.lit("lines_quarantined"), F.col("lines_quarantined")),
+        F.struct(F.lit("lines_usable").alias("measure"), F.col("lines_usable").alias("value")),
+        F.struct(F.lit("lines_quarantined").alias("measure"), F.col("lines_quarantined").alias("value")),
     )))
     kept = clean_rates(lines).groupBy().agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("rates_kept").alias("measure"), "value"

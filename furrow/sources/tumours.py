@@ -57,14 +57,14 @@ def drop_counts(raw: DataFrame) -> DataFrame:
         F.count_if(same).alias("kept"),
     ).select(F.inline(F.array(
         F.struct(F.lit("repeat").alias("reason"), F.col("repeat").alias("rows")),
-        F.struct(F.lit("conflicting_id"), F.col("conflicting_id")),
-        F.struct(F.lit("kept"), F.col("kept")),
+        F.struct(F.lit("conflicting_id").alias("reason"), F.col("conflicting_id").alias("rows")),
+        F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("rows")),
     )))
     by_row = n.groupBy().agg(
         F.count_if(~labelled | F.col("diagnosis").isNull()).alias("bad_label"),
         F.count_if(labelled & F.col("has_null")).alias("missing_value"),
     ).select(F.inline(F.array(
         F.struct(F.lit("bad_label").alias("reason"), F.col("bad_label").alias("rows")),
-        F.struct(F.lit("missing_value"), F.col("missing_value")),
+        F.struct(F.lit("missing_value").alias("reason"), F.col("missing_value").alias("rows")),
     )))
     return by_row.unionByName(by_id)
