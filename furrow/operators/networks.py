@@ -111,13 +111,18 @@ def time_gate(times, period, shift):
 def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
     B, T, D = X.shape
     W = p[f"{pre}/kernel"]
+    Wx, Wh = W[:D], W[D:]
+    # The input part of every step's pre-activation in one product.
+    XW = (X.reshape(B * T, D) @ Wx).reshape(B, T, 4 * u)
+    bias = None if kind == "ln_lstm" else p[f"{pre}/bias"]
     h = np.zeros((B, u))
     c = np.zeros((B, u))
     out = np.zeros((B, T, u))
+    H_prev = np.zeros((B, T, u))
     steps = []
     for t in range(T):
-        xh = np.concatenate([X[:, t, :], h], axis=1)
-        z = xh @ W
+        H_prev[:, t, :] = h
+        z = XW[:, t, :] + h @ Wh
         lnc = None
         if kind == "ln_lstm":
             gg, gs = p[f"{pre}/gate_gain"], p[f"{pre}/gate_shift"]
@@ -128,7 +133,7 @@ def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
                 lnc.append(ck)
             z = np.concatenate(parts, axis=1)
         else:
-            z = z + p[f"{pre}/bias"]
+            z = z + bias
         i = sigmoid(z[:, :u])
         g_raw = np.tanh(z[:, u:2 * u])
         f = sigmoid(z[:, 2 * u:3 * u] + 1.0)
@@ -154,27 +159,28 @@ def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
             out[:, t, :] = m * h_new
         else:
             out[:, t, :] = h_new
-        steps.append((xh, i, g_raw, gm, g, f, o, c, tc, k_gate, m, lnc, sc))
+        steps.append((i, g_raw, gm, g, f, o, c, tc, k_gate, m, lnc, sc))
         h, c = h_new, c_new
-    return out, h, steps
+    return out, h, (steps, X, H_prev)
 
 
-def _lstm_backward(p, pre, kind, u, D, steps, d_out, d_final, grads):
+def _lstm_backward(p, pre, kind, u, D, cache, d_out, d_final, grads):
+    steps, X, H_prev = cache
     W = p[f"{pre}/kernel"]
+    Wx, Wh = W[:D], W[D:]
     B = d_out.shape[0]
     T = len(steps)
-    dX = np.zeros((B, T, D))
+    dZ = np.zeros((B, T, 4 * u))
     dh_next = d_final.copy()
     dc_next = np.zeros((B, u))
-    dW = np.zeros_like(W)
-    dz_sum = np.zeros(4 * u)
     if kind == "ln_lstm":
         dgg = np.zeros(4 * u)
         dgs = np.zeros(4 * u)
         dsg = np.zeros(u)
         dss = np.zeros(u)
+        gg = p[f"{pre}/gate_gain"]
     for t in range(T - 1, -1, -1):
-        xh, i, g_raw, gm, g, f, o, c_prev, tc, k_gate, m, lnc, sc = steps[t]
+        i, g_raw, gm, g, f, o, c_prev, tc, k_gate, m, lnc, sc = steps[t]
         dh = dh_next
         dc = dc_next
         if m is not None:
@@ -198,17 +204,13 @@ def _lstm_backward(p, pre, kind, u, D, steps, d_out, d_final, grads):
             dcs, g1, g2 = _ln_back(dcs, p[f"{pre}/state_gain"], sc)
             dsg += g1
             dss += g2
-        di = dcs * g
         dg = dcs * i
         if gm is not None:
             dg = dg * gm
-        df = dcs * c_prev
-        dc_prev = dcs * f
         dz = np.concatenate([
-            di * i * (1 - i), dg * (1 - g_raw * g_raw), df * f * (1 - f), do * o * (1 - o)
+            dcs * g * i * (1 - i), dg * (1 - g_raw * g_raw), dcs * c_prev * f * (1 - f), do * o * (1 - o)
         ], axis=1)
         if kind == "ln_lstm":
-            gg = p[f"{pre}/gate_gain"]
             parts = []
             for k in range(4):
                 sl = slice(k * u, (k + 1) * u)
@@ -217,38 +219,41 @@ def _lstm_backward(p, pre, kind, u, D, steps, d_out, d_final, grads):
                 dgg[sl] += a
                 dgs[sl] += b
             dz = np.concatenate(parts, axis=1)
-        else:
-            dz_sum += dz.sum(axis=0)
-        dW += xh.T @ dz
-        dxh = dz @ W.T
-        dX[:, t, :] = dxh[:, :D]
-        dh_next = dxh[:, D:] + dh_carry
-        dc_next = dc_prev + dc_carry
-    grads[f"{pre}/kernel"] = dW
+        dZ[:, t, :] = dz
+        dh_next = dz @ Wh.T + dh_carry
+        dc_next = dcs * f + dc_carry
+    flatZ = dZ.reshape(B * T, 4 * u)
+    grads[f"{pre}/kernel"] = np.vstack([X.reshape(B * T, D).T @ flatZ, H_prev.reshape(B * T, u).T @ flatZ])
     if kind == "ln_lstm":
         grads[f"{pre}/gate_gain"] = dgg
         grads[f"{pre}/gate_shift"] = dgs
         grads[f"{pre}/state_gain"] = dsg
         grads[f"{pre}/state_shift"] = dss
     else:
-        grads[f"{pre}/bias"] = dz_sum
-    return dX
+        grads[f"{pre}/bias"] = flatZ.sum(axis=0)
+    return (flatZ @ Wx.T).reshape(B, T, D)
 
 
 def _gru_forward(p, pre, u, X, lengths):
     B, T, D = X.shape
     Wg, bg = p[f"{pre}/gates/kernel"], p[f"{pre}/gates/bias"]
     Wc, bc = p[f"{pre}/candidate/kernel"], p[f"{pre}/candidate/bias"]
+    flatX = X.reshape(B * T, D)
+    XG = (flatX @ Wg[:D]).reshape(B, T, 2 * u) + bg
+    XC = (flatX @ Wc[:D]).reshape(B, T, u) + bc
+    Wgh, Wch = Wg[D:], Wc[D:]
     h = np.zeros((B, u))
     out = np.zeros((B, T, u))
+    H_prev = np.zeros((B, T, u))
+    RH = np.zeros((B, T, u))
     steps = []
     for t in range(T):
-        x = X[:, t, :]
-        xh = np.concatenate([x, h], axis=1)
-        zg = sigmoid(xh @ Wg + bg)
+        H_prev[:, t, :] = h
+        zg = sigmoid(XG[:, t, :] + h @ Wgh)
         r, z = zg[:, :u], zg[:, u:]
-        xrh = np.concatenate([x, r * h], axis=1)
-        n = np.tanh(xrh @ Wc + bc)
+        rh = r * h
+        RH[:, t, :] = rh
+        n = np.tanh(XC[:, t, :] + rh @ Wch)
         h_new = z * h + (1 - z) * n
         m = None
         if lengths is not None:
@@ -257,48 +262,42 @@ def _gru_forward(p, pre, u, X, lengths):
             out[:, t, :] = m * h_new
         else:
             out[:, t, :] = h_new
-        steps.append((xh, xrh, r, z, n, h, m))
+        steps.append((r, z, n, h, m))
         h = h_new
-    return out, h, steps
+    return out, h, (steps, X, H_prev, RH)
 
 
-def _gru_backward(p, pre, u, D, steps, d_out, d_final, grads):
+def _gru_backward(p, pre, u, D, cache, d_out, d_final, grads):
+    steps, X, H_prev, RH = cache
     Wg, Wc = p[f"{pre}/gates/kernel"], p[f"{pre}/candidate/kernel"]
+    Wgh, Wch = Wg[D:], Wc[D:]
     B = d_out.shape[0]
     T = len(steps)
-    dX = np.zeros((B, T, D))
-    dWg, dWc = np.zeros_like(Wg), np.zeros_like(Wc)
-    dbg, dbc = np.zeros(2 * u), np.zeros(u)
+    dZG = np.zeros((B, T, 2 * u))
+    dZC = np.zeros((B, T, u))
     dh_next = d_final.copy()
     for t in range(T - 1, -1, -1):
-        xh, xrh, r, z, n, h_prev, m = steps[t]
+        r, z, n, h_prev, m = steps[t]
         if m is not None:
             dh = m * (dh_next + d_out[:, t, :])
             carry = (1 - m) * dh_next
         else:
             dh = dh_next + d_out[:, t, :]
             carry = 0.0
-        dz = dh * (h_prev - n)
-        dn = dh * (1 - z)
-        dh_prev = dh * z
-        dzc = dn * (1 - n * n)
-        dWc += xrh.T @ dzc
-        dbc += dzc.sum(axis=0)
-        dxrh = dzc @ Wc.T
-        drh = dxrh[:, D:]
-        dr = drh * h_prev
-        dh_prev = dh_prev + drh * r
-        dzg = np.concatenate([dr * r * (1 - r), dz * z * (1 - z)], axis=1)
-        dWg += xh.T @ dzg
-        dbg += dzg.sum(axis=0)
-        dxh = dzg @ Wg.T
-        dX[:, t, :] = dxrh[:, :D] + dxh[:, :D]
-        dh_next = dh_prev + dxh[:, D:] + carry
-    grads[f"{pre}/gates/kernel"] = dWg
-    grads[f"{pre}/gates/bias"] = dbg
-    grads[f"{pre}/candidate/kernel"] = dWc
-    grads[f"{pre}/candidate/bias"] = dbc
-    return dX
+        dzc = dh * (1 - z) * (1 - n * n)
+        drh = dzc @ Wch.T
+        dzg = np.concatenate([drh * h_prev * r * (1 - r), dh * (h_prev - n) * z * (1 - z)], axis=1)
+        dZC[:, t, :] = dzc
+        dZG[:, t, :] = dzg
+        dh_next = dh * z + drh * r + dzg @ Wgh.T + carry
+    fx = X.reshape(B * T, D)
+    fg = dZG.reshape(B * T, 2 * u)
+    fc = dZC.reshape(B * T, u)
+    grads[f"{pre}/gates/kernel"] = np.vstack([fx.T @ fg, H_prev.reshape(B * T, u).T @ fg])
+    grads[f"{pre}/gates/bias"] = fg.sum(axis=0)
+    grads[f"{pre}/candidate/kernel"] = np.vstack([fx.T @ fc, RH.reshape(B * T, u).T @ fc])
+    grads[f"{pre}/candidate/bias"] = fc.sum(axis=0)
+    return (fg @ Wg[:D].T + fc @ Wc[:D].T).reshape(B, T, D)
 
 
 def _act(a, kind):

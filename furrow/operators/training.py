@@ -40,7 +40,8 @@ class FitConfig:
     decay_rate: float = 0.96
     loss: str = "mse"
     seed: int = 7
-    rows_per_shard: int = 4000
+    rows_per_shard: int = 20000
+    min_rows_per_shard: int = 1000
     max_shards: int = 4096
     clip: float | None = None
 
@@ -69,7 +70,7 @@ def _unflatten(vec: np.ndarray, like: dict, names: list[str]) -> dict:
 ROUND_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
     T.StructField("n_train", T.LongType()),
-    T.StructField("vals", T.ArrayType(T.DoubleType(), False)),
+    T.StructField("vals", T.ArrayType(T.DoubleType())),
     T.StructField("train_sse", T.DoubleType()),
     T.StructField("train_n", T.LongType()),
     T.StructField("val_sse", T.DoubleType()),
@@ -104,15 +105,23 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
                 init: dict | None = None, init_state: dict | None = None) -> FitResult:
     """Fit ``spec`` on ``examples`` with columns ``id`` (long, unique),
     ``role`` ('train' or 'val'), ``x`` (flattened steps_len x features inputs),
-    ``y`` (flattened targets), optional ``t`` (times per step) and ``len``
-    (true lengths for masked sequences)."""
+    ``y`` (flattened targets), optional ``t`` (times per step), ``len``
+    (true lengths for masked sequences) and ``w`` (a weight per target
+    element; with squared value spans as weights the loss on scaled values
+    equals the squared error in original units)."""
     cols = set(examples.columns)
-    has_times, has_mask = "t" in cols, "len" in cols
+    has_times, has_mask, has_w = "t" in cols, "len" in cols, "w" in cols
     n_train = examples.where(F.col("role") == "train").count()
     if n_train == 0:
         raise ValueError("no training rows")
-    n_shards = max(1, min(cfg.max_shards, math.ceil(n_train / cfg.rows_per_shard)))
-    sel = ["id", "role", "x", "y"] + (["t"] if has_times else []) + (["len"] if has_mask else [])
+    # Shards never exceed rows_per_shard rows; small inputs still spread
+    # over the cluster's cores when each shard keeps min_rows_per_shard rows.
+    parallel = examples.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_train / cfg.rows_per_shard),
+                   min(parallel, n_train // max(cfg.min_rows_per_shard, 1)))
+    n_shards = max(1, min(cfg.max_shards, n_shards))
+    sel = ["id", "role", "x", "y"] + (["t"] if has_times else []) + (["len"] if has_mask else []) + (
+        ["w"] if has_w else [])
     data = (examples.select(*sel)
             .withColumn("shard", F.pmod(F.xxhash64(F.col("id"), F.lit(cfg.seed)), F.lit(n_shards)).cast("int"))
             .repartition(n_shards, "shard")
@@ -133,51 +142,8 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
         t0 = int(state["t"])
         like = {k: params[k] for k in names}
 
-        def run(table: pa.Table, packed=packed, t0=t0, steps_now=steps_now, r=r):
-            table = table.sort_by("id")
-            shard = int(table.column("shard")[0].as_py())
-            p = _unflatten(packed[:size], like, names)
-            st = {"m": _unflatten(packed[size:2 * size].copy(), like, names),
-                  "v": _unflatten(packed[2 * size:].copy(), like, names), "t": t0}
-            X, Y, tm, ln = _arrays(table, spec, steps_len, has_times, has_mask)
-            Yt, mk = _seq_targets(Y, ln, spec, steps_len)
-            role = np.where(np.asarray(pc.equal(table.column("role"), "train"), dtype=bool), "train", "val")
-            sse = {}
-            for which in ("train", "val"):
-                idx = np.nonzero(role == which)[0]
-                total, cnt = 0.0, 0
-                for s in range(0, len(idx), 2048):
-                    b = idx[s:s + 2048]
-                    pred, _ = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
-                                        lengths=None if ln is None else ln[b])
-                    diff = pred - Yt[b]
-                    if mk is not None:
-                        diff = diff * mk[b]
-                        cnt += int(mk[b].sum())
-                    else:
-                        cnt += diff.size
-                    total += float((diff * diff).sum())
-                sse[which] = (total, cnt)
-            tr = np.nonzero(role == "train")[0]
-            rng = np.random.default_rng([cfg.seed, r, shard])
-            for _ in range(steps_now if len(tr) else 0):
-                b = tr[rng.choice(len(tr), size=min(cfg.batch, len(tr)), replace=False)]
-                pred, cache = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
-                                        lengths=None if ln is None else ln[b], train=True, rng=rng)
-                loss, d = N.mse_and_grad(pred, Yt[b], None if mk is None else mk[b])
-                if cfg.loss == "rmse":
-                    d = d / (2.0 * math.sqrt(max(loss, 1e-12)))
-                g = N.backward(p, spec, cache, d)
-                N.adam_update(p, g, st, _lr_at(cfg, st["t"]), clip=cfg.clip)
-            vec = np.concatenate([_flatten_params(p, names), _flatten_params(st["m"], names),
-                                  _flatten_params(st["v"], names)])
-            return pa.table({
-                "shard": pa.array([shard], pa.int32()), "n_train": pa.array([len(tr)], pa.int64()),
-                "vals": pa.array([vec], pa.list_(pa.float64())),
-                "train_sse": pa.array([sse["train"][0]]), "train_n": pa.array([sse["train"][1]], pa.int64()),
-                "val_sse": pa.array([sse["val"][0]]), "val_n": pa.array([sse["val"][1]], pa.int64()),
-            })
-
+        run = _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w,
+                           cfg)
         out = data.groupBy("shard").applyInArrow(run, ROUND_SCHEMA)
         rows, avg = _average(out, n_shards, 3 * size)
         params = _unflatten(avg[:size], like, names)
@@ -191,6 +157,64 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     return FitResult(params=params, state=state, log=log, shards=n_shards)
 
 
+def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w, cfg):
+    """The per-shard function of one round: measure, then train."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        shard = int(table.column("shard")[0].as_py())
+        p = _unflatten(packed[:size], like, names)
+        st = {"m": _unflatten(packed[size:2 * size].copy(), like, names),
+              "v": _unflatten(packed[2 * size:].copy(), like, names), "t": t0}
+        X, Y, tm, ln = _arrays(table, spec, steps_len, has_times, has_mask)
+        Yt, mk = _seq_targets(Y, ln, spec, steps_len)
+        Wt = list_matrix(table.column("w")).reshape(Yt.shape) if has_w else None
+        role = np.where(np.asarray(pc.equal(table.column("role"), "train"), dtype=bool), "train", "val")
+        sse = {}
+        for which in ("train", "val"):
+            idx = np.nonzero(role == which)[0]
+            total, cnt = 0.0, 0
+            for s in range(0, len(idx), 2048):
+                b = idx[s:s + 2048]
+                pred, _ = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
+                                    lengths=None if ln is None else ln[b])
+                diff = pred - Yt[b]
+                if Wt is not None:
+                    diff = diff * np.sqrt(Wt[b])
+                if mk is not None:
+                    diff = diff * mk[b]
+                    cnt += int(mk[b].sum())
+                else:
+                    cnt += diff.size
+                total += float((diff * diff).sum())
+            sse[which] = (total, cnt)
+        tr = np.nonzero(role == "train")[0]
+        w_scale = float(Wt[tr].mean()) if Wt is not None and len(tr) else 1.0
+        rng = np.random.default_rng([cfg.seed, r, shard])
+        for _ in range(steps_now if len(tr) else 0):
+            b = tr[rng.choice(len(tr), size=min(cfg.batch, len(tr)), replace=False)]
+            pred, cache = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
+                                    lengths=None if ln is None else ln[b], train=True, rng=rng)
+            loss, d = N.mse_and_grad(pred, Yt[b], None if mk is None else mk[b])
+            if Wt is not None:
+                d = d * (Wt[b] / w_scale)
+                loss = float(((pred - Yt[b]) ** 2 * Wt[b]).mean() / w_scale)
+            if cfg.loss == "rmse":
+                d = d / (2.0 * math.sqrt(max(loss, 1e-12)))
+            g = N.backward(p, spec, cache, d)
+            N.adam_update(p, g, st, _lr_at(cfg, st["t"]), clip=cfg.clip)
+        vec = np.concatenate([_flatten_params(p, names), _flatten_params(st["m"], names),
+                              _flatten_params(st["v"], names)])
+        return pa.table({
+            "shard": pa.array([shard], pa.int32()), "n_train": pa.array([len(tr)], pa.int64()),
+            "vals": pa.array([vec], pa.list_(pa.field("element", pa.float64()))),
+            "train_sse": pa.array([sse["train"][0]]), "train_n": pa.array([sse["train"][1]], pa.int64()),
+            "val_sse": pa.array([sse["val"][0]]), "val_n": pa.array([sse["val"][1]], pa.int64()),
+        })
+
+    return run
+
+
 def _average(out: DataFrame, n_shards: int, width: int):
     """Row-count weighted mean of the shards' parameter vectors, and the
     summed losses. Few shards are averaged on the driver (n_shards x width
