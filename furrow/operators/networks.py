@@ -9,7 +9,8 @@ time. A model is a ``spec`` (plain dict) plus a dict of named arrays:
   updates pass through a periodic time gate, Neil et al. 2016) or ``gru``
   (Cho et al. 2014; reset and update gates, then candidate).
 * ``readout``: ``last`` (top layer's final output), ``concat`` (final outputs
-  of all layers joined) or ``sequence`` (one shared projection per step).
+  of all layers joined), ``sequence`` (one shared projection per step) or
+  ``flat`` (no recurrent layer: the inputs feed the dense layers directly).
 * ``dense``: hidden layers ``(units, activation)`` with relu, tanh or linear.
 * ``n_out``: width of the linear output layer.
 * ``in_keep``, ``cell_keep``, ``dense_keep``: dropout keep probabilities used
@@ -66,6 +67,8 @@ def init_params(spec: dict, seed: int = 0) -> dict:
         d = u
     if spec["readout"] == "concat":
         d = sum(u for _, u in spec["cells"])
+    if spec["readout"] == "flat":
+        d = spec["in_features"] * spec.get("steps", 1)
     for j, (u, _act) in enumerate(spec.get("dense", [])):
         p[f"dense_{j}/kernel"] = _glorot(rng, d, u)
         p[f"dense_{j}/bias"] = np.zeros(u)
@@ -86,17 +89,18 @@ def _mask(rng, shape, keep, train):
 
 
 def _ln(z, gain, shift):
-    mu = z.mean(axis=1, keepdims=True)
-    var = z.var(axis=1, keepdims=True)
-    inv = 1.0 / np.sqrt(var + EPS_LN)
-    zh = (z - mu) * inv
+    """Layer normalisation over the last axis."""
+    mu = z.mean(axis=-1, keepdims=True)
+    zc = z - mu
+    inv = 1.0 / np.sqrt((zc * zc).mean(axis=-1, keepdims=True) + EPS_LN)
+    zh = zc * inv
     return zh * gain + shift, (zh, inv)
 
 
 def _ln_back(dy, gain, cache):
     zh, inv = cache
     dzh = dy * gain
-    dz = inv * (dzh - dzh.mean(axis=1, keepdims=True) - zh * (dzh * zh).mean(axis=1, keepdims=True))
+    dz = inv * (dzh - dzh.mean(axis=-1, keepdims=True) - zh * (dzh * zh).mean(axis=-1, keepdims=True))
     return dz, (dy * zh).sum(axis=0), dy.sum(axis=0)
 
 
@@ -125,13 +129,10 @@ def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
         z = XW[:, t, :] + h @ Wh
         lnc = None
         if kind == "ln_lstm":
-            gg, gs = p[f"{pre}/gate_gain"], p[f"{pre}/gate_shift"]
-            parts, lnc = [], []
-            for k in range(4):
-                zk, ck = _ln(z[:, k * u:(k + 1) * u], gg[k * u:(k + 1) * u], gs[k * u:(k + 1) * u])
-                parts.append(zk)
-                lnc.append(ck)
-            z = np.concatenate(parts, axis=1)
+            # The four gate blocks are normalised separately, in one pass.
+            zb, lnc = _ln(z.reshape(B, 4, u), p[f"{pre}/gate_gain"].reshape(4, u),
+                          p[f"{pre}/gate_shift"].reshape(4, u))
+            z = zb.reshape(B, 4 * u)
         else:
             z = z + bias
         i = sigmoid(z[:, :u])
@@ -211,14 +212,10 @@ def _lstm_backward(p, pre, kind, u, D, cache, d_out, d_final, grads):
             dcs * g * i * (1 - i), dg * (1 - g_raw * g_raw), dcs * c_prev * f * (1 - f), do * o * (1 - o)
         ], axis=1)
         if kind == "ln_lstm":
-            parts = []
-            for k in range(4):
-                sl = slice(k * u, (k + 1) * u)
-                dzk, a, b = _ln_back(dz[:, sl], gg[sl], lnc[k])
-                parts.append(dzk)
-                dgg[sl] += a
-                dgs[sl] += b
-            dz = np.concatenate(parts, axis=1)
+            dzb, a, b = _ln_back(dz.reshape(B, 4, u), gg.reshape(4, u), lnc)
+            dz = dzb.reshape(B, 4 * u)
+            dgg += a.reshape(-1)
+            dgs += b.reshape(-1)
         dZ[:, t, :] = dz
         dh_next = dz @ Wh.T + dh_carry
         dc_next = dcs * f + dc_carry
@@ -346,6 +343,9 @@ def forward(p: dict, spec: dict, X, times=None, lengths=None, train=False, rng=N
         finals.append(hT)
         cur = out
     ro = spec["readout"]
+    if ro == "flat":
+        cache["readout_in"] = X.reshape(X.shape[0], -1)
+        a = cache["readout_in"]
     if ro == "sequence":
         a = cur
         B, T, U = a.shape
@@ -353,8 +353,9 @@ def forward(p: dict, spec: dict, X, times=None, lengths=None, train=False, rng=N
         y = flat @ p["output/kernel"] + p["output/bias"]
         cache["seq"] = (B, T, flat)
         return y.reshape(B, T, -1), cache
-    a = np.concatenate(finals, axis=1) if ro == "concat" else finals[-1]
-    cache["readout_in"] = a
+    if ro != "flat":
+        a = np.concatenate(finals, axis=1) if ro == "concat" else finals[-1]
+        cache["readout_in"] = a
     dense_cache = []
     for j, (u, act) in enumerate(spec.get("dense", [])):
         z = a @ p[f"dense_{j}/kernel"] + p[f"dense_{j}/bias"]
@@ -377,7 +378,7 @@ def backward(p: dict, spec: dict, cache: dict, dy) -> dict:
     T = cache["X"].shape[1]
     ro = spec["readout"]
     d_finals = [np.zeros((B, u)) for (_, u, _, _, _) in layers]
-    d_out_top = np.zeros((B, T, layers[-1][1]))
+    d_out_top = np.zeros((B, T, layers[-1][1])) if layers else None
     if ro == "sequence":
         Bs, Ts, flat = cache["seq"]
         dflat = dy.reshape(Bs * Ts, -1)
@@ -402,7 +403,7 @@ def backward(p: dict, spec: dict, cache: dict, dy) -> dict:
             for li, (_, u, _, _, _) in enumerate(layers):
                 d_finals[li] = da[:, off:off + u]
                 off += u
-        else:
+        elif layers:
             d_finals[-1] = da
     d_out = d_out_top
     for li in range(n_layers - 1, -1, -1):

@@ -102,7 +102,7 @@ def _seq_targets(Y, ln, spec, T_steps):
 
 
 def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
-                init: dict | None = None, init_state: dict | None = None) -> FitResult:
+                init: dict | None = None, init_state: dict | None = None, on_round=None) -> FitResult:
     """Fit ``spec`` on ``examples`` with columns ``id`` (long, unique),
     ``role`` ('train' or 'val'), ``x`` (flattened steps_len x features inputs),
     ``y`` (flattened targets), optional ``t`` (times per step), ``len``
@@ -110,6 +110,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     element; with squared value spans as weights the loss on scaled values
     equals the squared error in original units)."""
     cols = set(examples.columns)
+    single_thread_blas(examples.sparkSession)
     has_times, has_mask, has_w = "t" in cols, "len" in cols, "w" in cols
     n_train = examples.where(F.col("role") == "train").count()
     if n_train == 0:
@@ -126,7 +127,11 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
             .withColumn("shard", F.pmod(F.xxhash64(F.col("id"), F.lit(cfg.seed)), F.lit(n_shards)).cast("int"))
             .repartition(n_shards, "shard")
             .persist(StorageLevel.MEMORY_AND_DISK))
-    params = {k: np.array(v, dtype=np.float64) for k, v in (init or N.init_params(spec, cfg.seed)).items()}
+    params = N.init_params(spec, cfg.seed)
+    for k, v in (init or {}).items():
+        if k not in params or np.shape(v) != params[k].shape:
+            raise ValueError(f"initial value for {k} does not fit the model")
+        params[k] = np.array(v, dtype=np.float64)
     names = sorted(params)
     state = init_state or {"m": {}, "v": {}, "t": 0}
     for n_ in names:
@@ -153,6 +158,8 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
         log.append((t0, "train", tr_sse / tr_n if tr_n else None, _lr_at(cfg, t0)))
         if va_n:
             log.append((t0, "val", va_sse / va_n, _lr_at(cfg, t0)))
+        if on_round is not None:
+            on_round(r, t0, params, log)
     data.unpersist()
     return FitResult(params=params, state=state, log=log, shards=n_shards)
 
@@ -173,11 +180,14 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
         sse = {}
         for which in ("train", "val"):
             idx = np.nonzero(role == which)[0]
+            if ln is not None:
+                idx = idx[np.argsort(ln[idx], kind="stable")]
             total, cnt = 0.0, 0
-            for s in range(0, len(idx), 2048):
-                b = idx[s:s + 2048]
-                pred, _ = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
-                                    lengths=None if ln is None else ln[b])
+            for s in range(0, len(idx), 512):
+                b = idx[s:s + 512]
+                pred, _ = _run_forward(p, spec, X, tm, ln, b)
+                if pred.ndim == 3:
+                    pred = _pad_steps(pred, Yt.shape[1])
                 diff = pred - Yt[b]
                 if Wt is not None:
                     diff = diff * np.sqrt(Wt[b])
@@ -190,15 +200,24 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
             sse[which] = (total, cnt)
         tr = np.nonzero(role == "train")[0]
         w_scale = float(Wt[tr].mean()) if Wt is not None and len(tr) else 1.0
+        by_len = None if ln is None else tr[np.argsort(ln[tr], kind="stable")]
         rng = np.random.default_rng([cfg.seed, r, shard])
         for _ in range(steps_now if len(tr) else 0):
-            b = tr[rng.choice(len(tr), size=min(cfg.batch, len(tr)), replace=False)]
-            pred, cache = N.forward(p, spec, X[b], times=None if tm is None else tm[b],
-                                    lengths=None if ln is None else ln[b], train=True, rng=rng)
-            loss, d = N.mse_and_grad(pred, Yt[b], None if mk is None else mk[b])
+            if by_len is None:
+                b = tr[rng.choice(len(tr), size=min(cfg.batch, len(tr)), replace=False)]
+            else:
+                # Variable lengths: a batch is a run of rows of similar length,
+                # so a rare very long sequence does not stretch every batch.
+                start = int(rng.integers(0, max(len(by_len) - cfg.batch, 0) + 1))
+                b = by_len[start:start + cfg.batch]
+            pred, cache = _run_forward(p, spec, X, tm, ln, b, train=True, rng=rng)
+            Tb = pred.shape[1] if pred.ndim == 3 else None
+            yb = Yt[b] if Tb is None else Yt[b][:, :Tb]
+            mb = None if mk is None else (mk[b] if Tb is None else mk[b][:, :Tb])
+            loss, d = N.mse_and_grad(pred, yb, mb)
             if Wt is not None:
                 d = d * (Wt[b] / w_scale)
-                loss = float(((pred - Yt[b]) ** 2 * Wt[b]).mean() / w_scale)
+                loss = float(((pred - yb) ** 2 * Wt[b]).mean() / w_scale)
             if cfg.loss == "rmse":
                 d = d / (2.0 * math.sqrt(max(loss, 1e-12)))
             g = N.backward(p, spec, cache, d)
@@ -237,3 +256,29 @@ def _average(out: DataFrame, n_shards: int, width: int):
         avg[int(r["pos"])] = float(r["val"])
     out.unpersist()
     return (float(s[0] or 0), int(s[1] or 0), float(s[2] or 0), int(s[3] or 0)), avg
+
+
+def _run_forward(p, spec, X, tm, ln, b, train=False, rng=None):
+    """Forward pass on rows ``b``, cut to the longest true length among them."""
+    if ln is None:
+        return N.forward(p, spec, X[b], times=None if tm is None else tm[b], train=train, rng=rng)
+    Tb = max(int(ln[b].max()), 1)
+    return N.forward(p, spec, X[b][:, :Tb], times=None if tm is None else tm[b][:, :Tb],
+                     lengths=ln[b], train=train, rng=rng)
+
+
+def _pad_steps(pred, T):
+    if pred.shape[1] == T:
+        return pred
+    out = np.zeros((pred.shape[0], T, pred.shape[2]))
+    out[:, :pred.shape[1]] = pred
+    return out
+
+
+def single_thread_blas(spark) -> None:
+    """Python workers run one task per core; a multi-threaded BLAS inside
+    each would oversubscribe the cores. Like ``spark.executorEnv.*``, this
+    sets the variable for workers started from now on, unless already set."""
+    env = spark.sparkContext.environment
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        env.setdefault(var, "1")

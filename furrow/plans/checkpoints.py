@@ -41,3 +41,28 @@ def energy_checkpoint_roundtrip(spark: SparkSession, data_dir: str, source_run:
     ck.write_checkpoint(ck.with_new_run(src, new_run), table)
     back = ck.latest_checkpoint(ck.read_checkpoint_table(spark, table)).where(F.col("run_id") == new_run)
     return back.select("name", "shape", "vals")
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+
+LATEST_CHECKPOINT_CTE = """
+WITH lc_s AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, step, name ORDER BY saved_at DESC, param_id DESC) AS rn
+  FROM model_params)
+, lc_w AS (SELECT run_id, step, name, model, shape, vals,
+                  len(vals) = list_reduce(list_transform(shape, lambda d: d::BIGINT), lambda a, b: a * b) AS complete
+           FROM lc_s WHERE rn = 1)
+, lc_best AS (SELECT run_id, max(step) AS step FROM (
+    SELECT run_id, step FROM lc_w GROUP BY run_id, step HAVING bool_and(complete)) GROUP BY run_id)
+, lc AS (SELECT w.run_id, w.name, w.model, w.step, w.shape, w.vals FROM lc_w w JOIN lc_best USING (run_id, step))
+"""
+
+LATEST_CHECKPOINT_SQL = LATEST_CHECKPOINT_CTE + "SELECT * FROM lc"
+
+RENAMED_PARAMS_SQL = LATEST_CHECKPOINT_CTE + """
+SELECT m.new_name, m.old_name, lc.shape, lc.vals
+FROM lc JOIN (VALUES ('hidden_0/kernel', 'encoder/kernel'), ('hidden_0/bias', 'encoder/bias')) m(old_name, new_name)
+  ON lc.name = m.old_name WHERE lc.run_id = 5102
+"""
+
+ROUNDTRIP_CHECKPOINT_SQL = LATEST_CHECKPOINT_CTE + "SELECT name, shape, vals FROM lc WHERE run_id = 5103"

@@ -9,6 +9,7 @@ from furrow.functions.arrays import argmax_first
 from furrow.operators.metrics import confusion_matrix, softmax_cross_entropy
 from furrow.operators.scoring import score_affine
 from furrow.operators.splits import epoch_batches
+from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
 from furrow.plans.tumours import minmax_apply, minmax_fit, stored_weights
 from furrow.session import run_dir
 from furrow.sources import checkpoints as ck
@@ -109,3 +110,49 @@ def digit_softmax_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg(softmax_cross_entropy(F.col("logits"), F.col("label"))).alias("mean_loss"),
     )
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+
+DECODED_IMAGES_CTE = """
+, img AS (SELECT image_id, subset, label::INT AS label, hex(pixels) AS hx FROM digit_images
+          WHERE octet_length(pixels) = 784 AND label BETWEEN 0 AND 9)
+, dec AS (SELECT image_id, subset, label,
+            list_transform(range(784), lambda i: (('0x' || substr(hx, 2 * i + 1, 2))::INT)::FLOAT / 255::FLOAT) AS features
+          FROM img)
+"""
+
+DECODED_IMAGES_SQL = "WITH dummy AS (SELECT 1)" + DECODED_IMAGES_CTE + "SELECT * FROM dec"
+
+MINMAX_SCALED_SQL = "WITH dummy AS (SELECT 1)" + DECODED_IMAGES_CTE + """
+, e AS (SELECT i, features[i + 1]::DOUBLE AS v FROM dec, range(784) r(i) WHERE subset = 'train')
+, s AS (SELECT list(lo ORDER BY i) AS lo, list(hi ORDER BY i) AS hi FROM (SELECT i, min(v) AS lo, max(v) AS hi FROM e GROUP BY i))
+SELECT image_id, subset, list_transform(range(784), lambda i: CASE WHEN hi[i + 1] > lo[i + 1]
+         THEN (features[i + 1]::DOUBLE - lo[i + 1]) * (1.0 / (hi[i + 1] - lo[i + 1])) ELSE 0.0 END) AS scaled
+FROM dec, s"""
+
+EPOCH_BATCHES_SQL = "WITH dummy AS (SELECT 1)" + DECODED_IMAGES_CTE + """
+, e AS (SELECT epoch::INT AS epoch, image_id,
+          (('0x' || substr(md5('7:epoch:' || epoch || ':' || image_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0 AS u
+        FROM dec, range(5) r(epoch) WHERE subset = 'train')
+SELECT epoch, image_id, ((row_number() OVER (PARTITION BY epoch ORDER BY u, image_id) - 1) // 100)::INT AS batch FROM e"""
+
+DIGIT_SCORES_CTE = LATEST_CHECKPOINT_CTE + DECODED_IMAGES_CTE + """
+, k AS (SELECT max(CASE WHEN name = 'dense/kernel' THEN vals END) AS kk, max(CASE WHEN name = 'dense/bias' THEN vals END) AS bb
+        FROM lc WHERE run_id = 5104)
+, lg AS (SELECT image_id, subset, label, list_transform(range(10), lambda j: list_sum(list_transform(range(784),
+           lambda i: features[i + 1]::DOUBLE * kk[i * 10 + j + 1])) + bb[j + 1]) AS logits FROM dec, k)
+, scored AS (SELECT image_id, subset, label, logits, (list_position(logits, list_max(logits)) - 1)::INT AS pred FROM lg)
+"""
+
+DIGIT_SCORES_SQL = DIGIT_SCORES_CTE + "SELECT * FROM scored"
+
+DIGIT_CROSS_ENTROPY_SQL = DIGIT_SCORES_CTE + """
+SELECT subset, count(*)::BIGINT AS images, avg(list_max(logits) + ln(list_sum(list_transform(logits,
+         lambda v: exp(v - list_max(logits))))) - logits[label + 1]) AS mean_loss FROM scored GROUP BY subset"""
+
+DIGIT_CONFUSION_SQL = DIGIT_SCORES_CTE + """
+, g AS (SELECT a::INT AS actual, b::INT AS predicted FROM range(10) r1(a), range(10) r2(b))
+SELECT g.actual, g.predicted, count(s.image_id)::BIGINT AS count
+FROM g LEFT JOIN (SELECT * FROM scored WHERE subset = 'test') s ON s.label = g.actual AND s.pred = g.predicted
+GROUP BY g.actual, g.predicted"""

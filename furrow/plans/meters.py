@@ -116,3 +116,99 @@ def meter_last_value_regression(spark: SparkSession, data_dir: str) -> DataFrame
     pairs = w.select("split", F.element_at(values_of("x_rows", "appliances_wh"), -1).alias("last"),
                      F.element_at(values_of("y_rows", "appliances_wh"), 1).alias("target"))
     return pooled_line_report(pairs, "last", "target")
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+
+CURRENT_READING_VERSIONS_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY house_id, ts ORDER BY received_at DESC, reading_id DESC) AS rn
+  FROM meter_readings)
+"""
+
+CURRENT_READINGS_SQL = CURRENT_READING_VERSIONS_SQL + """
+, nv AS (SELECT house_id, ts, count(DISTINCT reading_id) AS n FROM meter_readings GROUP BY 1, 2)
+SELECT v.house_id, v.ts, v.reading_id, v.appliances_wh, v.lights_wh,
+       list_avg(v.room_temp_c) AS mean_room_temp_c, v.outdoor.t_out AS t_out, nv.n::BIGINT AS n_versions
+FROM v JOIN nv USING (house_id, ts) WHERE v.rn = 1
+"""
+
+APPLIANCE_SERIES_SQL = CURRENT_READING_VERSIONS_SQL + """
+, cur AS (SELECT house_id, ts, appliances_wh FROM v WHERE rn = 1 AND appliances_wh IS NOT NULL)
+"""
+
+
+def _windows_sql(L: int, H: int, A: int, timed: bool = False) -> str:
+    extra = ""
+    if timed:
+        extra = (f", list(ts ORDER BY ts) OVER (PARTITION BY house_id ORDER BY ts ROWS BETWEEN {L - 1} PRECEDING "
+                 f"AND CURRENT ROW) AS x_ts, list(ts ORDER BY ts) OVER (PARTITION BY house_id ORDER BY ts "
+                 f"ROWS BETWEEN {A} FOLLOWING AND {A + H - 1} FOLLOWING) AS y_ts")
+    return APPLIANCE_SERIES_SQL + f"""
+, w AS (
+  SELECT house_id, ts AS anchor_ts,
+    list(appliances_wh ORDER BY ts) OVER (PARTITION BY house_id ORDER BY ts ROWS BETWEEN {L - 1} PRECEDING AND CURRENT ROW) AS x,
+    list(appliances_wh ORDER BY ts) OVER (PARTITION BY house_id ORDER BY ts ROWS BETWEEN {A} FOLLOWING AND {A + H - 1} FOLLOWING) AS y
+    {extra}
+  FROM cur)
+SELECT * FROM w WHERE len(x) = {L} AND len(y) = {H}
+"""
+
+
+SLIDING_WINDOWS_SQL = _windows_sql(28, 1, 14)
+TIMED_WINDOWS_SQL = _windows_sql(28, 1, 14, timed=True)
+MULTI_HORIZON_WINDOWS_SQL = _windows_sql(14, 3, 1)
+
+FLATTENED_TARGETS_SQL = APPLIANCE_SERIES_SQL + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY ts) AS rn,
+               count(*) OVER (PARTITION BY house_id) AS n,
+               lead(ts, 1) OVER s AS t1, lead(ts, 2) OVER s AS t2, lead(ts, 3) OVER s AS t3,
+               lead(appliances_wh, 1) OVER s AS v1, lead(appliances_wh, 2) OVER s AS v2, lead(appliances_wh, 3) OVER s AS v3
+        FROM cur WINDOW s AS (PARTITION BY house_id ORDER BY ts))
+SELECT house_id, ts AS anchor_ts, h.horizon, h.target_ts, h.value
+FROM r, (SELECT 1 AS horizon, r.t1 AS target_ts, r.v1 AS value UNION ALL SELECT 2, r.t2, r.v2
+         UNION ALL SELECT 3, r.t3, r.v3) h
+WHERE rn >= 14 AND rn <= n - 3
+"""
+
+TRIMMED_SERIES_SQL = APPLIANCE_SERIES_SQL + """
+SELECT house_id, ts, appliances_wh FROM (
+  SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY ts DESC) AS back FROM cur) WHERE back > 3
+"""
+
+ROOM_TEMP_SUMMARY_SQL = CURRENT_READING_VERSIONS_SQL + """
+, e AS (SELECT house_id, unnest(room_temp_c) AS t FROM v WHERE rn = 1)
+SELECT house_id, count(t)::BIGINT AS n, avg(t) AS mean, stddev_pop(t) AS std_pop, max(t) AS max, min(t) AS min
+FROM e WHERE t IS NOT NULL GROUP BY house_id
+"""
+
+CALIBRATED_TEMPS_SQL = CURRENT_READING_VERSIONS_SQL + """
+SELECT house_id, ts,
+  CASE WHEN len(room_temp_c) = 9 THEN list_transform(range(9),
+    lambda i: room_temp_c[i + 1] + [-0.5, 0.0, 0.25, 0.0, 0.0, 0.1, -0.2, 0.0, 0.3][i + 1]) END AS calibrated
+FROM v WHERE rn = 1
+"""
+
+APPLIANCE_HISTOGRAM_SQL = CURRENT_READING_VERSIONS_SQL + """
+, c AS (SELECT appliances_wh AS a FROM v WHERE rn = 1 AND appliances_wh IS NOT NULL)
+, s AS (SELECT min(a) AS lo, max(a) AS hi, (max(a) - min(a)) / 20 AS w FROM c)
+, b AS (SELECT CASE WHEN s.w > 0 THEN least(floor((a - s.lo) / s.w) + 1, 20) ELSE 1 END::INT AS bin FROM c, s)
+, g AS (SELECT range::INT AS bin FROM range(1, 21))
+SELECT g.bin, s.lo + (g.bin - 1) * s.w AS bin_lo,
+       CASE WHEN g.bin = 20 THEN s.hi ELSE s.lo + g.bin * s.w END AS bin_hi,
+       count(b.bin)::BIGINT AS count
+FROM g CROSS JOIN s LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin, s.lo, s.w, s.hi
+"""
+
+LAST_VALUE_REGRESSION_SQL = SLIDING_WINDOWS_SQL.replace(
+    "SELECT * FROM w WHERE len(x) = 28 AND len(y) = 1", """
+, ww AS (SELECT house_id, x[28] AS last, y[1] AS target,
+                row_number() OVER (PARTITION BY house_id ORDER BY anchor_ts) - 1 AS p,
+                count(*) OVER (PARTITION BY house_id) AS m
+         FROM w WHERE len(x) = 28 AND len(y) = 1)
+, sp AS (SELECT *, CASE WHEN p >= m - m // 5 THEN 'test'
+                        WHEN p >= (m - m // 5) - (m - m // 5) // 5 THEN 'val' ELSE 'train' END AS split FROM ww)
+, fit AS (SELECT regr_slope(target, last) AS slope, regr_intercept(target, last) AS intercept FROM sp WHERE split = 'train')
+SELECT split, count(*)::BIGINT AS windows, any_value(slope) AS slope, any_value(intercept) AS intercept,
+       sqrt(avg((target - intercept - slope * last) ^ 2)) AS rmse
+FROM sp, fit GROUP BY split""")

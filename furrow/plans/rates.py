@@ -130,3 +130,105 @@ def window_split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.size("y_rows")).cast("int").alias("target_len"),
         F.lit(1).alias("features"),
     )
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+
+PARSED_LINES_CTE = r"""
+WITH p AS (
+  SELECT line_id, file_name, line_no, loaded_at,
+    coalesce(nullif(regexp_extract(upper(trim(column_name)), '^([A-Z]{3})\s*/\s*EUR$', 1), ''),
+             nullif(regexp_extract(upper(trim(column_name)), '([A-Z]{3})$', 1), '')) AS currency,
+    CASE WHEN regexp_full_match(trim(rate_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN try_strptime(trim(rate_date), '%Y-%m-%d')::DATE END AS d,
+    CASE WHEN regexp_full_match(trim(rate_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN trim(rate_text)::DOUBLE END AS r
+  FROM rate_lines)
+"""
+
+CLEAN_RATES_CTE = PARSED_LINES_CTE + """
+, clean AS (
+  SELECT currency, d AS rate_date, r AS rate, line_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency, d ORDER BY loaded_at DESC, line_id DESC) AS rn
+    FROM p WHERE d IS NOT NULL AND r IS NOT NULL) WHERE rn = 1)
+"""
+
+CLEAN_RATES_SQL = CLEAN_RATES_CTE + "SELECT * FROM clean"
+
+QUARANTINED_LINES_SQL = PARSED_LINES_CTE + """
+SELECT line_id, file_name, line_no, CASE WHEN d IS NULL THEN 'bad_date' ELSE 'bad_rate' END AS reason
+FROM p WHERE d IS NULL OR r IS NULL
+"""
+
+ALIGNED_RATES_SQL = CLEAN_RATES_CTE + """
+SELECT a.rate_date, a.rate AS left_rate, b.rate AS right_rate
+FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency = 'USD' AND b.currency = 'GBP'
+"""
+
+TIME_FEATURES_SQL = CLEAN_RATES_CTE + """
+SELECT currency, rate_date, rate, (rate_date - DATE '1970-01-01') / (DATE '2019-01-01' - DATE '1970-01-01') AS t,
+       sin(100 * ((rate_date - DATE '1970-01-01') / (DATE '2019-01-01' - DATE '1970-01-01'))) AS signal
+FROM clean
+"""
+
+RATE_SUMMARY_SQL = CLEAN_RATES_CTE + """
+SELECT currency, count(*)::BIGINT AS days, min(rate_date) AS first_date, max(rate_date) AS last_date,
+       avg(rate) AS mean, stddev_pop(rate) AS std_pop, max(rate) AS max, min(rate) AS min
+FROM clean GROUP BY currency
+"""
+
+
+def _rate_windows_sql(L: int, H: int, A: int) -> str:
+    return CLEAN_RATES_CTE + f"""
+, w AS (
+  SELECT currency, rate_date AS anchor_date,
+    list(rate ORDER BY rate_date) OVER (PARTITION BY currency ORDER BY rate_date ROWS BETWEEN {L - 1} PRECEDING AND CURRENT ROW) AS x,
+    list(rate ORDER BY rate_date) OVER (PARTITION BY currency ORDER BY rate_date ROWS BETWEEN {A} FOLLOWING AND {A + H - 1} FOLLOWING) AS y
+  FROM clean)
+, ww AS (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY anchor_date) - 1 AS p,
+                count(*) OVER (PARTITION BY currency) AS m
+         FROM w WHERE len(x) = {L} AND len(y) = {H})
+"""
+
+
+CHRONO_SPLIT_SQL = _rate_windows_sql(28, 1, 14) + """
+SELECT currency, anchor_date, CASE WHEN p >= m - m // 5 THEN 'test'
+  WHEN p >= (m - m // 5) - (m - m // 5) // 5 THEN 'val' ELSE 'train' END AS split FROM ww
+"""
+
+EXPANDING_FOLDS_SQL = _rate_windows_sql(28, 1, 14) + """
+, f AS (SELECT ww.*, fold, m // 5 AS t FROM ww, range(4) r(fold))
+SELECT currency, fold::INT AS fold, anchor_date,
+  CASE WHEN p >= m - (4 - fold) * t THEN 'test' ELSE 'train' END AS role
+FROM f WHERE t > 0 AND p < m - (4 - fold) * t + t
+"""
+
+RECENT_TRAIN_SPLIT_SQL = _rate_windows_sql(7, 1, 4) + """
+SELECT currency, anchor_date, CASE WHEN p >= m - m // 3 THEN 'train'
+  WHEN p >= (m - m // 3) - (m - m // 3) // 3 THEN 'val' ELSE 'test' END AS split FROM ww
+"""
+
+RATE_LAST_VALUE_REGRESSION_SQL = _rate_windows_sql(28, 1, 14) + """
+, sp AS (SELECT x[28] AS last, y[1] AS target, CASE WHEN p >= m - m // 5 THEN 'test'
+  WHEN p >= (m - m // 5) - (m - m // 5) // 5 THEN 'val' ELSE 'train' END AS split FROM ww)
+, fit AS (SELECT regr_slope(target, last) AS slope, regr_intercept(target, last) AS intercept FROM sp WHERE split = 'train')
+SELECT split, count(*)::BIGINT AS windows, any_value(slope) AS slope, any_value(intercept) AS intercept,
+       sqrt(avg((target - intercept - slope * last) ^ 2)) AS rmse
+FROM sp, fit GROUP BY split
+"""
+
+WINDOW_SPLIT_SHAPES_SQL = _rate_windows_sql(28, 1, 14) + """
+, sp AS (SELECT currency, x, y, CASE WHEN p >= m - m // 5 THEN 'test'
+  WHEN p >= (m - m // 5) - (m - m // 5) // 5 THEN 'val' ELSE 'train' END AS split FROM ww)
+SELECT split, count(*)::BIGINT AS windows, count(DISTINCT currency)::BIGINT AS series,
+       max(len(x))::INT AS input_len, max(len(y))::INT AS target_len, 1 AS features
+FROM sp GROUP BY split
+"""
+
+MULTIVARIATE_WINDOWS_SQL = CLEAN_RATES_CTE + """
+, j AS (SELECT a.rate_date, [a.rate, b.rate] AS v FROM clean a JOIN clean b
+        ON a.rate_date = b.rate_date AND a.currency = 'USD' AND b.currency = 'GBP')
+, w AS (SELECT rate_date AS anchor_date,
+    list(v ORDER BY rate_date) OVER (ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS x,
+    list(v ORDER BY rate_date) OVER (ORDER BY rate_date ROWS BETWEEN 4 FOLLOWING AND 4 FOLLOWING) AS y FROM j)
+SELECT * FROM w WHERE len(x) = 7 AND len(y) = 1
+"""

@@ -10,6 +10,7 @@ from furrow.functions.arrays import argmax_first
 from furrow.operators.metrics import classification_counts, confusion_matrix, roc_auc
 from furrow.operators.scoring import score_affine
 from furrow.operators.splits import random_split
+from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
 from furrow.session import collect_bounded, run_dir
 from furrow.sources import checkpoints as ck
 from furrow.sources import tumours
@@ -121,3 +122,53 @@ def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out
     auc = roc_auc(scored, "label", "prob_m", by=["split"]).select("split", "auc", "positives")
     scaled.unpersist()
     return counts.join(auc, "split").select("split", "rows", "accuracy", "precision", "auc", "positives")
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+
+
+CLEAN_SAMPLES_CTE = """
+, n AS (SELECT sample_id, upper(trim(diagnosis)) AS d, [rv_1, rv_2, rv_3, rv_4, rv_5, rv_6, rv_7, rv_8, rv_9, rv_10, rv_11, rv_12, rv_13, rv_14, rv_15, rv_16, rv_17, rv_18, rv_19, rv_20, rv_21, rv_22, rv_23, rv_24, rv_25, rv_26, rv_27, rv_28, rv_29, rv_30]::DOUBLE[] AS f FROM tumour_samples
+        WHERE upper(trim(diagnosis)) IN ('B', 'M') AND rv_1 IS NOT NULL AND rv_2 IS NOT NULL AND rv_3 IS NOT NULL AND rv_4 IS NOT NULL AND rv_5 IS NOT NULL AND rv_6 IS NOT NULL AND rv_7 IS NOT NULL AND rv_8 IS NOT NULL AND rv_9 IS NOT NULL AND rv_10 IS NOT NULL AND rv_11 IS NOT NULL AND rv_12 IS NOT NULL AND rv_13 IS NOT NULL AND rv_14 IS NOT NULL AND rv_15 IS NOT NULL AND rv_16 IS NOT NULL AND rv_17 IS NOT NULL AND rv_18 IS NOT NULL AND rv_19 IS NOT NULL AND rv_20 IS NOT NULL AND rv_21 IS NOT NULL AND rv_22 IS NOT NULL AND rv_23 IS NOT NULL AND rv_24 IS NOT NULL AND rv_25 IS NOT NULL AND rv_26 IS NOT NULL AND rv_27 IS NOT NULL AND rv_28 IS NOT NULL AND rv_29 IS NOT NULL AND rv_30 IS NOT NULL)
+, u AS (SELECT DISTINCT sample_id, d, f FROM n)
+, ok AS (SELECT sample_id FROM u GROUP BY sample_id HAVING count(*) = 1)
+, clean AS (SELECT sample_id, CASE WHEN d = 'M' THEN 1 ELSE 0 END::INT AS label,
+                   CASE WHEN d = 'M' THEN [0, 1] ELSE [1, 0] END AS onehot, f AS features FROM u JOIN ok USING (sample_id))
+"""
+
+CLEAN_SAMPLES_SQL = "WITH dummy AS (SELECT 1)" + CLEAN_SAMPLES_CTE + "SELECT * FROM clean"
+
+RANDOM_SPLIT_SQL = "WITH dummy AS (SELECT 1)" + CLEAN_SAMPLES_CTE + """
+, h AS (SELECT sample_id, (('0x' || substr(md5('7:split:' || sample_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0 AS u
+        FROM clean)
+, r AS (SELECT sample_id, row_number() OVER (ORDER BY u, sample_id) - 1 AS k, count(*) OVER () AS n FROM h)
+SELECT sample_id, CASE WHEN k < ceil(0.33 * n) THEN 'test'
+  WHEN k < ceil(0.33 * n) + ceil(0.33 * (n - ceil(0.33 * n))) THEN 'val' ELSE 'train' END AS split FROM r"""
+
+TUMOUR_SCORES_CTE = LATEST_CHECKPOINT_CTE + CLEAN_SAMPLES_CTE + """
+, k AS (SELECT max(CASE WHEN name = 'dense/kernel' THEN vals END) AS kk, max(CASE WHEN name = 'dense/bias' THEN vals END) AS bb
+        FROM lc WHERE run_id = 5101)
+, lg AS (SELECT sample_id, label, list_transform(range(2), lambda j: list_sum(list_transform(range(30),
+           lambda i: features[i + 1] * kk[i * 2 + j + 1])) + bb[j + 1]) AS logits FROM clean, k)
+, scored AS (SELECT sample_id, label, logits, 1 / (1 + exp(logits[1] - logits[2])) AS prob_m,
+                    CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS pred FROM lg)
+"""
+
+TUMOUR_SCORES_SQL = TUMOUR_SCORES_CTE + "SELECT * FROM scored"
+
+ACCURACY_PRECISION_SQL = TUMOUR_SCORES_CTE + """
+SELECT count(*)::BIGINT AS rows, avg(CASE WHEN pred = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       coalesce(sum(CASE WHEN pred = 1 AND label = 1 THEN 1 END) / nullif(sum(CASE WHEN pred = 1 THEN 1 END), 0), 0.0)
+         AS precision FROM scored"""
+
+SCORE_AUC_SQL = TUMOUR_SCORES_CTE + """
+, pos AS (SELECT prob_m FROM scored WHERE label = 1), neg AS (SELECT prob_m FROM scored WHERE label = 0)
+, c AS (SELECT (SELECT count(*) FROM pos) AS p, (SELECT count(*) FROM neg) AS q)
+SELECT c.p::BIGINT AS positives, c.q::BIGINT AS negatives,
+  CASE WHEN c.p > 0 AND c.q > 0 THEN (SELECT sum(CASE WHEN pos.prob_m > neg.prob_m THEN 1.0
+       WHEN pos.prob_m = neg.prob_m THEN 0.5 ELSE 0.0 END) FROM pos, neg) / (c.p * c.q) END AS auc FROM c"""
+
+TUMOUR_CONFUSION_SQL = TUMOUR_SCORES_CTE + """
+, g AS (SELECT a::INT AS actual, b::INT AS predicted FROM range(2) r1(a), range(2) r2(b))
+SELECT g.actual, g.predicted, count(s.sample_id)::BIGINT AS count
+FROM g LEFT JOIN scored s ON s.label = g.actual AND s.pred = g.predicted GROUP BY g.actual, g.predicted"""
