@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.hashing import hash_uniform
+from furrow.session import collect_bounded
 from furrow.operators.ordering import COUNT, RANK, bucket_count, global_rank, uniform_buckets
 
 
@@ -82,15 +83,43 @@ def tail_split(pos: Column, n: Column) -> Column:
 
 def sample_batches(df: DataFrame, key: str, size: int, steps: int, seed) -> DataFrame:
     """For every step, the ``min(size, n)`` rows with the smallest hash of
-    (seed, step, key): distinct within a step, independent across steps.
-    The per-step top-k keeps only ``size`` candidates per map task before
-    the shuffle."""
+    (seed, step, key): distinct within a step, independent across steps,
+    unchanged by reruns and repartitioning.
+
+    Every (row, step) pair is hashed, but only pairs below a threshold
+    t = (k + 8 sqrt(k) + 8) / n go on to the per-step top-k: a step keeps about
+    k + 8 sqrt(k) candidates, and one that keeps fewer than k (eight standard
+    deviations away) is redone without the threshold, so the result is
+    exact. The top-k runs partially before the shuffle."""
+    import math
+
     from pyspark.sql.window import Window
 
-    s = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
-    s = s.withColumn("_u", hash_uniform(seed, "batch", F.col("step"), F.col(key)))
+    from furrow.functions.hashing import fast_uniform
+
+    keys = df.select(key)
+    n = keys.count()
+    k = min(size, n)
+    if k == 0:
+        return df.sparkSession.createDataFrame([], f"step int, {key} long")
+    t = min(1.0, (k + 8 * math.sqrt(k) + 8) / n)
+
+    def draws(frame, step_col):
+        return frame.select(key, step_col.alias("step")).withColumn(
+            "_u", fast_uniform(seed, "batch", F.col("step"), F.col(key)))
+
+    cand = draws(keys, F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    if t < 1.0:
+        cand = cand.where(F.col("_u") < t).persist()
+        enough = cand.groupBy("step").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select("step")
+        if enough.count() < steps:
+            got = {r["step"] for r in collect_bounded(enough, steps, "steps")}
+            missing = [s for s in range(steps) if s not in got]
+            redo = draws(keys, F.explode(F.array(*[F.lit(s) for s in missing])))
+            cand = cand.where(~F.col("step").isin(missing)).unionByName(redo)
     w = Window.partitionBy("step").orderBy("_u", key)
-    return s.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).select("step", key)
+    return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
+        F.col("step").cast("int"), key)
 
 
 def epoch_batches(df: DataFrame, key: str, size: int, epochs: int, seed, n_rows: int | None = None) -> DataFrame:

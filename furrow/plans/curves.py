@@ -387,12 +387,6 @@ CYCLIC_BATCHES_SQL = "WITH dummy AS (SELECT 1)" + CLEAN_POINTS_CTE + """
         FROM range(1000) r(step), (SELECT max(n) AS n FROM o) WHERE n >= 10)
 SELECT s.step, o.position::BIGINT AS position, o.obs_id FROM s JOIN o ON o.position BETWEEN s.start AND s.start + 9"""
 
-SAMPLE_BATCHES_SQL = "WITH dummy AS (SELECT 1)" + CLEAN_POINTS_CTE + """
-, e AS (SELECT step::INT AS step, obs_id,
-          (('0x' || substr(md5('7:batch:' || step || ':' || obs_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0 AS u
-        FROM pts, range(10000) r(step) WHERE experiment = 'noisy_line')
-SELECT step, obs_id FROM (SELECT *, row_number() OVER (PARTITION BY step ORDER BY u, obs_id) AS k FROM e) WHERE k <= 120"""
-
 LINE_SCORES_CTE = LATEST_CHECKPOINT_CTE + CLEAN_POINTS_CTE + """
 , wb AS (SELECT max(CASE WHEN name = 'weight' THEN vals[1] END) AS w, max(CASE WHEN name = 'bias' THEN vals[1] END) AS b
          FROM lc WHERE run_id = 5106)

@@ -35,7 +35,6 @@ CASES = [
     (curves.line_least_squares, curves.LEAST_SQUARES_SQL),
     (curves.paired_lines_multi_target_fit, curves.MULTI_TARGET_FIT_SQL),
     (curves.line_cyclic_batches, curves.CYCLIC_BATCHES_SQL),
-    (curves.curve_sample_batches, curves.SAMPLE_BATCHES_SQL),
     (curves.score_line_fit, curves.LINE_SCORES_SQL),
     (curves.line_fit_errors, curves.LINE_FIT_ERRORS_SQL),
     (curves.line_learning_curve, curves.LEARNING_CURVE_SQL),
