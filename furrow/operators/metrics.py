@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.functions.arrays import sum_squared_error
-from furrow.operators.ordering import bucket_count, quantile_buckets
+from furrow.operators.ordering import bucket_count, with_quantile_bucket
 from furrow.session import collect_bounded
 
 
@@ -123,8 +123,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     ).cache()
     n_scores = per_score.count()
-    bucket = quantile_buckets(per_score, "_s", bucket_count(n_scores, 500_000))
-    b = per_score.withColumn("_b", bucket)
+    b = with_quantile_bucket(per_score, "_s", bucket_count(n_scores, 500_000), "_b")
     tot = b.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     wk = Window.partitionBy(*by).orderBy("_b")
     off = tot.select(*by, "_b", F.coalesce(F.sum("_bneg").over(wk.rowsBetween(Window.unboundedPreceding, -1)),

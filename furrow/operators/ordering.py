@@ -52,19 +52,25 @@ def uniform_buckets(u: Column, n_buckets: int) -> Column:
     return F.least(F.floor(u * n_buckets), F.lit(n_buckets - 1)).cast("int")
 
 
-def quantile_buckets(df: DataFrame, col: str, n_buckets: int) -> Column:
-    """Bucket expression from approximate quantiles of ``col``: balanced
-    buckets for any distribution. Only the ``n_buckets - 1`` boundaries reach
-    the driver."""
-    if n_buckets <= 1:
-        return F.lit(0)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = collect_bounded(df.select(F.percentile_approx(col, probs, 10_000).alias("q")), 1, "quantiles")
-    bounds = sorted(set(float(v) for v in (row[0]["q"] or []) if v is not None))
+def with_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_qb") -> DataFrame:
+    """Add ``out``, a balanced bucket index of ``col`` from approximate
+    quantiles: non-decreasing in ``col``, ties in one bucket. Only the
+    ``n_buckets - 1`` boundaries reach the driver; each row finds its bucket
+    by binary search (MLlib ``Bucketizer``)."""
+    from pyspark.ml.feature import Bucketizer
+
+    bounds = []
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        row = collect_bounded(df.select(F.percentile_approx(col, probs, 10_000).alias("q")), 1, "quantiles")
+        bounds = sorted(set(float(v) for v in (row[0]["q"] or []) if v is not None))
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(v) for v in bounds])
-    return F.size(F.filter(arr, lambda q: q < F.col(col))).cast("int")
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    tmp = f"{out}_value"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    return b.transform(df.withColumn(tmp, F.col(col).cast("double"))).drop(tmp).withColumn(
+        out, F.col(out).cast("int"))
 
 
 def global_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,

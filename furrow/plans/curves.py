@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import linear as lin
 from furrow.operators.metrics import scalar_errors
-from furrow.operators.ordering import COUNT, RANK, bucket_count, global_rank, quantile_buckets
+from furrow.operators.ordering import COUNT, RANK, bucket_count, global_rank, with_quantile_bucket
 from furrow.operators.splits import chrono_split, sample_batches
 from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
 from furrow.session import collect_bounded, run_dir
@@ -47,8 +47,8 @@ def positions(df: DataFrame, key: str = "obs_id") -> DataFrame:
     """0-based position of every row in ``key`` order (``_rank``) and the
     row count (``_n``), ranked in balanced key-range buckets."""
     n = df.count()
-    b = quantile_buckets(df, key, bucket_count(n))
-    return global_rank(df, [F.col(key)], b)
+    b = with_quantile_bucket(df, key, bucket_count(n))
+    return global_rank(b, [F.col(key)], F.col("_qb")).drop("_qb")
 
 
 def cyclic_batches(df: DataFrame, key: str, size: int, steps: int) -> DataFrame:
@@ -204,7 +204,8 @@ def curve_sorted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-network predictions with their 1-based rank along x."""
     s = score_curve_mlp(spark, data_dir)
     n = s.count()
-    r = global_rank(s, [F.col("x"), F.col("obs_id")], quantile_buckets(s, "x", bucket_count(n)))
+    b = with_quantile_bucket(s, "x", bucket_count(n))
+    r = global_rank(b, [F.col("x"), F.col("obs_id")], F.col("_qb"))
     return r.select("obs_id", (F.col(RANK) + 1).cast("long").alias("rank"), "x", "y1", "prediction")
 
 
@@ -280,7 +281,7 @@ def curve_mlp_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     report = _mlp_report(spark, with_tail_split(pts), fit.params, spec, f"{out_dir}/predictions_raw")
     preds = spark.read.parquet(f"{out_dir}/predictions_raw")
     n = preds.count()
-    ranked = global_rank(preds, [F.col("x"), F.col("obs_id")], quantile_buckets(preds, "x", bucket_count(n)))
+    ranked = global_rank(with_quantile_bucket(preds, "x", bucket_count(n)), [F.col("x"), F.col("obs_id")], F.col("_qb"))
     ranked.select((F.col(RANK) + 1).alias("rank"), "obs_id", "split", "x", "y1", "prediction").write.mode(
         "overwrite").parquet(f"{out_dir}/predictions_sorted")
     ex.unpersist()
