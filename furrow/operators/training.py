@@ -1,11 +1,13 @@
 """Fitting networks as Spark jobs: local SGD with periodic averaging.
 
-Training rows are hashed into shards of bounded size (``rows_per_shard``),
-repartitioned by shard and persisted. Each round, the current parameters and
-Adam moments travel to every shard inside the task closure; in
-``applyInArrow`` each shard first measures the incoming parameters on its
-training and validation rows, then takes ``steps_per_round`` mini-batch Adam
-steps on its own training rows, seeded by (seed, round, shard). Spark then
+Training rows are hash-partitioned by id into shards of bounded size
+(``rows_per_shard``) and persisted; a shard is one partition, so every task
+of a round trains exactly one shard and no two shards queue on one core.
+Each round, the current parameters and Adam moments travel to every shard
+inside the task closure; in ``mapInArrow`` each shard first measures the
+incoming parameters on its training and validation rows, then takes
+``steps_per_round`` mini-batch Adam steps on its own training rows, seeded by
+(seed, round, shard). Spark then
 averages parameters and moments over shards weighted by row count and only
 that average reaches the driver (McDonald, Hall and Mann 2010; Stich 2019).
 Training rows never leave the executors, and the number of shards grows with
@@ -123,9 +125,11 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     n_shards = max(1, min(cfg.max_shards, n_shards))
     sel = ["id", "role", "x", "y"] + (["t"] if has_times else []) + (["len"] if has_mask else []) + (
         ["w"] if has_w else [])
+    # Hash partitioning by id is a pure function of the rows, so a lost
+    # partition is rebuilt with the same members and the shard index (the
+    # partition index) stays stable across retries.
     data = (examples.select(*sel)
-            .withColumn("shard", F.pmod(F.xxhash64(F.col("id"), F.lit(cfg.seed)), F.lit(n_shards)).cast("int"))
-            .repartition(n_shards, "shard")
+            .repartition(n_shards, F.xxhash64(F.col("id"), F.lit(cfg.seed)))
             .persist(StorageLevel.MEMORY_AND_DISK))
     params = N.init_params(spec, cfg.seed)
     for k, v in (init or {}).items():
@@ -149,7 +153,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
 
         run = _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w,
                            cfg)
-        out = data.groupBy("shard").applyInArrow(run, ROUND_SCHEMA)
+        out = data.mapInArrow(run, ROUND_SCHEMA)
         rows, avg = _average(out, n_shards, 3 * size)
         params = _unflatten(avg[:size], like, names)
         state = {"m": _unflatten(avg[size:2 * size], like, names),
@@ -167,9 +171,16 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
 def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w, cfg):
     """The per-shard function of one round: measure, then train."""
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        shard = int(table.column("shard")[0].as_py())
+    def run(batches):
+        from pyspark import TaskContext
+
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).sort_by("id")
+        if table.num_rows == 0:
+            return
+        shard = TaskContext.get().partitionId()
         p = _unflatten(packed[:size], like, names)
         st = {"m": _unflatten(packed[size:2 * size].copy(), like, names),
               "v": _unflatten(packed[2 * size:].copy(), like, names), "t": t0}
@@ -224,12 +235,12 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
             N.adam_update(p, g, st, _lr_at(cfg, st["t"]), clip=cfg.clip)
         vec = np.concatenate([_flatten_params(p, names), _flatten_params(st["m"], names),
                               _flatten_params(st["v"], names)])
-        return pa.table({
+        yield from pa.table({
             "shard": pa.array([shard], pa.int32()), "n_train": pa.array([len(tr)], pa.int64()),
             "vals": pa.array([vec], pa.list_(pa.field("element", pa.float64()))),
             "train_sse": pa.array([sse["train"][0]]), "train_n": pa.array([sse["train"][1]], pa.int64()),
             "val_sse": pa.array([sse["val"][0]]), "val_n": pa.array([sse["val"][1]], pa.int64()),
-        })
+        }).to_batches()
 
     return run
 
@@ -239,7 +250,12 @@ def _average(out: DataFrame, n_shards: int, width: int):
     summed losses. Few shards are averaged on the driver (n_shards x width
     values); many are averaged by Spark, one output row per vector slot."""
     if n_shards <= 16:
-        rows = collect_bounded(out, n_shards, "shard results")
+        # At most one row per shard partition by construction. A plain
+        # collect runs every shard at once; collecting through a limit would
+        # start the shards in growing waves.
+        rows = out.collect()
+        if len(rows) > n_shards:
+            raise ValueError(f"shard results: more than {n_shards} rows")
         w = np.array([float(x["n_train"]) for x in rows])
         stacked = np.stack([np.asarray(x["vals"], dtype=np.float64) for x in rows])
         avg = (w[:, None] * stacked).sum(axis=0) / max(w.sum(), 1.0)
