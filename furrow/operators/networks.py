@@ -112,6 +112,74 @@ def time_gate(times, period, shift):
     return np.where(phase < 0.5 * RATIO_ON, up, np.where(phase < RATIO_ON, down, LEAK * phase))
 
 
+def _plain_lstm_forward(p, pre, u, X):
+    """The plain LSTM (full lengths, no layer norm, no time gate) with the
+    fewest array operations per step: one activation pass covers all four
+    gates, and the gate values are kept time-major for the backward pass."""
+    B, T, D = X.shape
+    W = p[f"{pre}/kernel"]
+    Wx, Wh = W[:D], W[D:]
+    shift = p[f"{pre}/bias"].copy()
+    shift[2 * u:3 * u] += 1.0
+    Z = (X.reshape(B * T, D) @ Wx).reshape(B, T, 4 * u) + shift
+    h = np.zeros((B, u))
+    c = np.zeros((B, u))
+    out = np.empty((B, T, u))
+    H_prev = np.empty((T, B, u))
+    C_prev = np.empty((T, B, u))
+    TC = np.empty((T, B, u))
+    # Activated gates per step: sigmoid for i, f and o, tanh for g.
+    S = np.empty((T, B, 4 * u))
+    for t in range(T):
+        H_prev[t] = h
+        C_prev[t] = c
+        z = Z[:, t] + h @ Wh
+        s = S[t]
+        np.multiply(z, 0.5, out=s)
+        np.tanh(s, out=s)
+        s += 1.0
+        s *= 0.5
+        np.tanh(z[:, u:2 * u], out=s[:, u:2 * u])
+        c = s[:, 2 * u:3 * u] * c + s[:, :u] * s[:, u:2 * u]
+        np.tanh(c, out=TC[t])
+        h = s[:, 3 * u:] * TC[t]
+        out[:, t] = h
+    return out, h, ("plain", S, C_prev, TC, X, H_prev)
+
+
+def _plain_lstm_backward(p, pre, u, D, cache, d_out, d_final, grads):
+    _, S, C_prev, TC, X, H_prev = cache
+    W = p[f"{pre}/kernel"]
+    Wx, WhT = W[:D], W[D:].T
+    T, B = S.shape[0], S.shape[1]
+    # Derivative of each activated gate with respect to its pre-activation.
+    dS = S * (1.0 - S)
+    g_all = S[:, :, u:2 * u]
+    dS[:, :, u:2 * u] = 1.0 - g_all * g_all
+    dZ = np.empty((T, B, 4 * u))
+    dh = d_final.copy()
+    dc = np.zeros((B, u))
+    per_step = d_out is not None and bool(np.any(d_out))
+    for t in range(T - 1, -1, -1):
+        s, tc = S[t], TC[t]
+        if per_step:
+            dh = dh + d_out[:, t]
+        dcs = dc + dh * s[:, 3 * u:] * (1.0 - tc * tc)
+        dz = dZ[t]
+        np.multiply(dcs, s[:, u:2 * u], out=dz[:, :u])
+        np.multiply(dcs, s[:, :u], out=dz[:, u:2 * u])
+        np.multiply(dcs, C_prev[t], out=dz[:, 2 * u:3 * u])
+        np.multiply(dh, tc, out=dz[:, 3 * u:])
+        dz *= dS[t]
+        dh = dz @ WhT
+        dc = dcs * s[:, 2 * u:3 * u]
+    flatZ = dZ.reshape(T * B, 4 * u)
+    Xt = X.transpose(1, 0, 2).reshape(T * B, D)
+    grads[f"{pre}/kernel"] = np.vstack([Xt.T @ flatZ, H_prev.reshape(T * B, u).T @ flatZ])
+    grads[f"{pre}/bias"] = flatZ.sum(axis=0)
+    return (flatZ @ Wx.T).reshape(T, B, D).transpose(1, 0, 2)
+
+
 def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
     B, T, D = X.shape
     W = p[f"{pre}/kernel"]
@@ -330,6 +398,8 @@ def forward(p: dict, spec: dict, X, times=None, lengths=None, train=False, rng=N
         D = cur.shape[2]
         if kind == "gru":
             out, hT, steps = _gru_forward(p, pre, u, cur, lengths)
+        elif kind == "lstm" and lengths is None:
+            out, hT, steps = _plain_lstm_forward(p, pre, u, cur)
         else:
             out, hT, steps = _lstm_forward(p, pre, kind, u, cur, times, lengths,
                                            spec.get("cell_keep", 1.0), rng, train)
@@ -419,6 +489,8 @@ def backward(p: dict, spec: dict, cache: dict, dy) -> dict:
         pre = f"{kind}_{li}"
         if kind == "gru":
             dX = _gru_backward(p, pre, u, D, steps, d_out, d_final, grads)
+        elif steps[0] == "plain":
+            dX = _plain_lstm_backward(p, pre, u, D, steps, d_out, d_final, grads)
         else:
             dX = _lstm_backward(p, pre, kind, u, D, steps, d_out, d_final, grads)
         d_out = dX

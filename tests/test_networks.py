@@ -91,3 +91,22 @@ def test_scoring_is_free_of_dropout():
 def test_phased_gate_shape():
     k = N.time_gate(np.array([0.0, 0.025, 0.05, 0.075, 0.5]), np.array([1.0]), np.array([0.0]))
     assert k[:, 0] == pytest.approx([0.0, 0.5, 1.0, 0.5, 0.0005])
+
+
+def test_plain_lstm_path_equals_general_path():
+    spec = {"cells": [("lstm", 4)], "readout": "last", "n_out": 1, "in_features": 3}
+    p = N.init_params(spec, 5)
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(6, 7, 3))
+    d_out = rng.normal(size=(6, 7, 4))
+    d_final = rng.normal(size=(6, 4))
+    out_a, h_a, cache_a = N._plain_lstm_forward(p, "lstm_0", 4, X)
+    out_b, h_b, cache_b = N._lstm_forward(p, "lstm_0", "lstm", 4, X, None, None, 1.0, rng, False)
+    np.testing.assert_allclose(out_a, out_b, rtol=1e-12, atol=1e-12)
+    np.testing.assert_allclose(h_a, h_b, rtol=1e-12, atol=1e-12)
+    g_a, g_b = {}, {}
+    dx_a = N._plain_lstm_backward(p, "lstm_0", 4, 3, cache_a, d_out, d_final, g_a)
+    dx_b = N._lstm_backward(p, "lstm_0", "lstm", 4, 3, cache_b, d_out, d_final, g_b)
+    np.testing.assert_allclose(dx_a, dx_b, rtol=1e-10, atol=1e-12)
+    for name in g_b:
+        np.testing.assert_allclose(g_a[name], g_b[name], rtol=1e-10, atol=1e-12)
