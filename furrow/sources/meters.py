@@ -44,10 +44,12 @@ def reading_versions(raw: DataFrame) -> DataFrame:
 def reduce_versions(versions: DataFrame) -> DataFrame:
     """Merge version rows so each (house_id, ts) keeps its winner and the set
     of reading ids seen. Associative and commutative, so any split of the
-    input into deliveries gives the same state."""
+    input into deliveries gives the same state. Copies of one reading carry
+    equal id arrays, which the set drops on the map side, so a reading resent
+    any number of times costs one entry per task, not one per copy."""
     return versions.groupBy("house_id", "ts").agg(
         F.max("w").alias("w"),
-        F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"),
+        F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"),
     )
 
 
