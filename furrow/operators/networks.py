@@ -299,6 +299,73 @@ def _lstm_backward(p, pre, kind, u, D, cache, d_out, d_final, grads):
     return (flatZ @ Wx.T).reshape(B, T, D)
 
 
+def _plain_gru_forward(p, pre, u, X):
+    """The GRU over full-length sequences with the fewest array operations
+    per step; gate values are kept time-major for the backward pass."""
+    B, T, D = X.shape
+    Wg, bg = p[f"{pre}/gates/kernel"], p[f"{pre}/gates/bias"]
+    Wc, bc = p[f"{pre}/candidate/kernel"], p[f"{pre}/candidate/bias"]
+    flatX = X.reshape(B * T, D)
+    XG = (flatX @ Wg[:D]).reshape(B, T, 2 * u) + bg
+    XC = (flatX @ Wc[:D]).reshape(B, T, u) + bc
+    Wgh, Wch = Wg[D:], Wc[D:]
+    h = np.zeros((B, u))
+    out = np.empty((B, T, u))
+    H_prev = np.empty((T, B, u))
+    RH = np.empty((T, B, u))
+    G = np.empty((T, B, 2 * u))
+    Nc = np.empty((T, B, u))
+    for t in range(T):
+        H_prev[t] = h
+        g = G[t]
+        np.add(XG[:, t], h @ Wgh, out=g)
+        g *= 0.5
+        np.tanh(g, out=g)
+        g += 1.0
+        g *= 0.5
+        np.multiply(g[:, :u], h, out=RH[t])
+        n = Nc[t]
+        np.add(XC[:, t], RH[t] @ Wch, out=n)
+        np.tanh(n, out=n)
+        h = n + g[:, u:] * (h - n)
+        out[:, t] = h
+    return out, h, ("plain", G, Nc, X, H_prev, RH)
+
+
+def _plain_gru_backward(p, pre, u, D, cache, d_out, d_final, grads):
+    _, G, Nc, X, H_prev, RH = cache
+    Wg, Wc = p[f"{pre}/gates/kernel"], p[f"{pre}/candidate/kernel"]
+    WghT, WchT = Wg[D:].T, Wc[D:].T
+    T, B = G.shape[0], G.shape[1]
+    dG = G * (1.0 - G)
+    dN = 1.0 - Nc * Nc
+    dZG = np.empty((T, B, 2 * u))
+    dZC = np.empty((T, B, u))
+    dh = d_final.copy()
+    per_step = d_out is not None and bool(np.any(d_out))
+    for t in range(T - 1, -1, -1):
+        if per_step:
+            dh = dh + d_out[:, t]
+        r, z = G[t][:, :u], G[t][:, u:]
+        dzc = dZC[t]
+        np.multiply(dh, 1.0 - z, out=dzc)
+        dzc *= dN[t]
+        drh = dzc @ WchT
+        dzg = dZG[t]
+        np.multiply(drh, H_prev[t], out=dzg[:, :u])
+        np.multiply(dh, H_prev[t] - Nc[t], out=dzg[:, u:])
+        dzg *= dG[t]
+        dh = dh * z + drh * r + dzg @ WghT
+    fx = X.transpose(1, 0, 2).reshape(T * B, D)
+    fg = dZG.reshape(T * B, 2 * u)
+    fc = dZC.reshape(T * B, u)
+    grads[f"{pre}/gates/kernel"] = np.vstack([fx.T @ fg, H_prev.reshape(T * B, u).T @ fg])
+    grads[f"{pre}/gates/bias"] = fg.sum(axis=0)
+    grads[f"{pre}/candidate/kernel"] = np.vstack([fx.T @ fc, RH.reshape(T * B, u).T @ fc])
+    grads[f"{pre}/candidate/bias"] = fc.sum(axis=0)
+    return (fg @ Wg[:D].T + fc @ Wc[:D].T).reshape(T, B, D).transpose(1, 0, 2)
+
+
 def _gru_forward(p, pre, u, X, lengths):
     B, T, D = X.shape
     Wg, bg = p[f"{pre}/gates/kernel"], p[f"{pre}/gates/bias"]
@@ -396,7 +463,9 @@ def forward(p: dict, spec: dict, X, times=None, lengths=None, train=False, rng=N
     for li, (kind, u) in enumerate(spec["cells"]):
         pre = f"{kind}_{li}"
         D = cur.shape[2]
-        if kind == "gru":
+        if kind == "gru" and lengths is None:
+            out, hT, steps = _plain_gru_forward(p, pre, u, cur)
+        elif kind == "gru":
             out, hT, steps = _gru_forward(p, pre, u, cur, lengths)
         elif kind == "lstm" and lengths is None:
             out, hT, steps = _plain_lstm_forward(p, pre, u, cur)
@@ -487,7 +556,9 @@ def backward(p: dict, spec: dict, cache: dict, dy) -> dict:
             d_out = d_out * om
             d_final = np.zeros_like(d_final)
         pre = f"{kind}_{li}"
-        if kind == "gru":
+        if kind == "gru" and steps[0] == "plain":
+            dX = _plain_gru_backward(p, pre, u, D, steps, d_out, d_final, grads)
+        elif kind == "gru":
             dX = _gru_backward(p, pre, u, D, steps, d_out, d_final, grads)
         elif steps[0] == "plain":
             dX = _plain_lstm_backward(p, pre, u, D, steps, d_out, d_final, grads)

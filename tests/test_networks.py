@@ -110,3 +110,22 @@ def test_plain_lstm_path_equals_general_path():
     np.testing.assert_allclose(dx_a, dx_b, rtol=1e-10, atol=1e-12)
     for name in g_b:
         np.testing.assert_allclose(g_a[name], g_b[name], rtol=1e-10, atol=1e-12)
+
+
+def test_plain_gru_path_equals_general_path():
+    spec = {"cells": [("gru", 4)], "readout": "last", "n_out": 1, "in_features": 3}
+    p = N.init_params(spec, 6)
+    rng = np.random.default_rng(12)
+    X = rng.normal(size=(6, 7, 3))
+    d_out = rng.normal(size=(6, 7, 4))
+    d_final = rng.normal(size=(6, 4))
+    out_a, h_a, cache_a = N._plain_gru_forward(p, "gru_0", 4, X)
+    out_b, h_b, cache_b = N._gru_forward(p, "gru_0", 4, X, None)
+    np.testing.assert_allclose(out_a, out_b, rtol=1e-12, atol=1e-12)
+    np.testing.assert_allclose(h_a, h_b, rtol=1e-12, atol=1e-12)
+    g_a, g_b = {}, {}
+    dx_a = N._plain_gru_backward(p, "gru_0", 4, 3, cache_a, d_out, d_final, g_a)
+    dx_b = N._gru_backward(p, "gru_0", 4, 3, cache_b, d_out, d_final, g_b)
+    np.testing.assert_allclose(dx_a, dx_b, rtol=1e-10, atol=1e-12)
+    for name in g_b:
+        np.testing.assert_allclose(g_a[name], g_b[name], rtol=1e-10, atol=1e-12)
