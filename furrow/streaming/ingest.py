@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.session import run_dir
 from furrow.sources import meters, rates
 from furrow.sources.tables import read_table
-from furrow.streaming.upsert import append_batch, read_reduced, run_to_end, stream_source
+from furrow.streaming.upsert import append_batch, compact, read_reduced, run_to_end, stream_source
+
+# Uncovered micro-batches that trigger a compaction after a run.
+COMPACT_EVERY = 8
 
 
 def ingest_rate_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       max_files: int | None = None, schema=None) -> DataFrame:
+                       max_files: int | None = None, schema=None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream rate lines from ``source`` into the clean rates table at
-    ``table`` (with its quarantine beside it), resuming from ``checkpoint``;
+    ``table`` (with its quarantine beside it), resuming from ``checkpoint``,
+    and compact the version batches once ``compact_every`` are uncovered;
     returns the clean table."""
     schema = schema or spark.read.parquet(source).schema
 
@@ -22,6 +26,7 @@ def ingest_rate_stream(spark: SparkSession, source: str, table: str, checkpoint:
         append_batch(rates.quarantine_lines(batch), f"{table}/quarantine", batch_id)
 
     run_to_end(stream_source(spark, source, schema, max_files), handle, checkpoint)
+    compact(spark, f"{table}/versions", rates.reduce_rate_versions, min_batches=compact_every)
     return clean_rates_table(spark, table)
 
 
@@ -33,9 +38,11 @@ def clean_rates_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest_meter_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        max_files: int | None = None, schema=None, on_batch=None) -> DataFrame:
+                        max_files: int | None = None, schema=None, on_batch=None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream meter readings into the current readings table; a late or
-    corrected version replaces an earlier one only through ``received_at``."""
+    corrected version replaces an earlier one only through ``received_at``.
+    Version batches are compacted once ``compact_every`` are uncovered."""
     schema = schema or spark.read.parquet(source).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +51,7 @@ def ingest_meter_stream(spark: SparkSession, source: str, table: str, checkpoint
             on_batch(batch, batch_id)
 
     run_to_end(stream_source(spark, source, schema, max_files), handle, checkpoint)
+    compact(spark, f"{table}/versions", meters.reduce_versions, min_batches=compact_every)
     return current_readings_table(spark, table)
 
 

@@ -61,6 +61,32 @@ def test_meter_stream_with_restarts_equals_batch(spark, odd_dir):
     assert_same_rows(rows_of_spark(got), rows_of_spark(PM.ingest_meter_readings(spark, odd_dir)))
 
 
+def test_meter_stream_compaction_keeps_the_table(spark, odd_dir):
+    from furrow.streaming.upsert import COMPACTED, committed_batches
+    from furrow.sources.store import committed_versions
+
+    src = os.path.join(odd_dir, "meter_readings.parquet")
+    _, files = _deliveries(spark, src, 5, "reading_id")
+    work = tempfile.mkdtemp(prefix="furrow-stream-")
+    inbox = os.path.join(work, "inbox")
+    schema = spark.read.parquet(src).schema
+    _stage(files[:3], inbox)
+    ingest.ingest_meter_stream(spark, inbox, f"{work}/table", f"{work}/ck", max_files=1, schema=schema,
+                               compact_every=2)
+    snaps = committed_versions(spark, f"{work}/table/versions/{COMPACTED}")
+    assert snaps == [max(committed_batches(spark, f"{work}/table/versions"))]
+    # Later deliveries land after the snapshot and are read beside it.
+    _stage(files[3:], inbox)
+    got = ingest.ingest_meter_stream(spark, inbox, f"{work}/table", f"{work}/ck", max_files=1, schema=schema,
+                                     compact_every=10)
+    assert committed_versions(spark, f"{work}/table/versions/{COMPACTED}") == snaps
+    assert_same_rows(rows_of_spark(got), rows_of_spark(PM.ingest_meter_readings(spark, odd_dir)))
+    again = ingest.ingest_meter_stream(spark, inbox, f"{work}/table", f"{work}/ck", schema=schema,
+                                       compact_every=1)
+    assert len(committed_versions(spark, f"{work}/table/versions/{COMPACTED}")) == 2
+    assert_same_rows(rows_of_spark(again), rows_of_spark(PM.ingest_meter_readings(spark, odd_dir)))
+
+
 def test_replayed_batch_is_not_written_twice(spark):
     from furrow.streaming.upsert import append_batch, read_batches
 
