@@ -1,17 +1,17 @@
 """Fitting networks as Spark jobs: local SGD with periodic averaging.
 
-Training rows are hash-partitioned by id into shards of bounded size
-(``rows_per_shard``) and persisted; a shard is one partition, so every task
-of a round trains exactly one shard and no two shards queue on one core.
-Each round, the current parameters and Adam moments travel to every shard
-inside the task closure; in ``mapInArrow`` each shard first measures the
-incoming parameters on its training and validation rows, then takes
-``steps_per_round`` mini-batch Adam steps on its own training rows, seeded by
-(seed, round, shard). Spark then
+Training rows are hash-partitioned by id into shards of about
+``rows_per_shard`` rows (larger only once ``max_shards`` is reached) and
+persisted; a shard is one partition, so every task of a round trains exactly
+one shard and no two shards queue on one core. Each round, the current
+parameters and Adam moments travel to every shard inside the task closure;
+in ``mapInArrow`` each shard first measures the incoming parameters on its
+training and validation rows, then takes ``steps_per_round`` mini-batch Adam
+steps on its own training rows, seeded by (seed, round, shard). Spark then
 averages parameters and moments over shards weighted by row count and only
 that average reaches the driver (McDonald, Hall and Mann 2010; Stich 2019).
-Training rows never leave the executors, and the number of shards grows with
-the data while each shard's size stays fixed.
+Training rows never leave the executors, and up to ``max_shards`` the number
+of shards grows with the data while each shard's size stays fixed.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     n_train = examples.where(F.col("role") == "train").count()
     if n_train == 0:
         raise ValueError("no training rows")
-    # Shards never exceed rows_per_shard rows; small inputs still spread
+    # Shards hold about rows_per_shard rows up to max_shards; small inputs still spread
     # over the cluster's cores when each shard keeps min_rows_per_shard rows.
     parallel = examples.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_train / cfg.rows_per_shard),
