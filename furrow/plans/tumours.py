@@ -129,7 +129,7 @@ def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out
 
 CLEAN_SAMPLES_CTE = """
 , n AS (SELECT sample_id, upper(trim(diagnosis)) AS d, [rv_1, rv_2, rv_3, rv_4, rv_5, rv_6, rv_7, rv_8, rv_9, rv_10, rv_11, rv_12, rv_13, rv_14, rv_15, rv_16, rv_17, rv_18, rv_19, rv_20, rv_21, rv_22, rv_23, rv_24, rv_25, rv_26, rv_27, rv_28, rv_29, rv_30]::DOUBLE[] AS f FROM tumour_samples
-        WHERE upper(trim(diagnosis)) IN ('B', 'M') AND rv_1 IS NOT NULL AND rv_2 IS NOT NULL AND rv_3 IS NOT NULL AND rv_4 IS NOT NULL AND rv_5 IS NOT NULL AND rv_6 IS NOT NULL AND rv_7 IS NOT NULL AND rv_8 IS NOT NULL AND rv_9 IS NOT NULL AND rv_10 IS NOT NULL AND rv_11 IS NOT NULL AND rv_12 IS NOT NULL AND rv_13 IS NOT NULL AND rv_14 IS NOT NULL AND rv_15 IS NOT NULL AND rv_16 IS NOT NULL AND rv_17 IS NOT NULL AND rv_18 IS NOT NULL AND rv_19 IS NOT NULL AND rv_20 IS NOT NULL AND rv_21 IS NOT NULL AND rv_22 IS NOT NULL AND rv_23 IS NOT NULL AND rv_24 IS NOT NULL AND rv_25 IS NOT NULL AND rv_26 IS NOT NULL AND rv_27 IS NOT NULL AND rv_28 IS NOT NULL AND rv_29 IS NOT NULL AND rv_30 IS NOT NULL)
+        WHERE sample_id IS NOT NULL AND upper(trim(diagnosis)) IN ('B', 'M') AND rv_1 IS NOT NULL AND rv_2 IS NOT NULL AND rv_3 IS NOT NULL AND rv_4 IS NOT NULL AND rv_5 IS NOT NULL AND rv_6 IS NOT NULL AND rv_7 IS NOT NULL AND rv_8 IS NOT NULL AND rv_9 IS NOT NULL AND rv_10 IS NOT NULL AND rv_11 IS NOT NULL AND rv_12 IS NOT NULL AND rv_13 IS NOT NULL AND rv_14 IS NOT NULL AND rv_15 IS NOT NULL AND rv_16 IS NOT NULL AND rv_17 IS NOT NULL AND rv_18 IS NOT NULL AND rv_19 IS NOT NULL AND rv_20 IS NOT NULL AND rv_21 IS NOT NULL AND rv_22 IS NOT NULL AND rv_23 IS NOT NULL AND rv_24 IS NOT NULL AND rv_25 IS NOT NULL AND rv_26 IS NOT NULL AND rv_27 IS NOT NULL AND rv_28 IS NOT NULL AND rv_29 IS NOT NULL AND rv_30 IS NOT NULL)
 , u AS (SELECT DISTINCT sample_id, d, f FROM n)
 , ok AS (SELECT sample_id FROM u GROUP BY sample_id HAVING count(*) = 1)
 , clean AS (SELECT sample_id, CASE WHEN d = 'M' THEN 1 ELSE 0 END::INT AS label,

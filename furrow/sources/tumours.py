@@ -11,7 +11,9 @@ FEATURES = [f"rv_{i}" for i in range(1, N_FEATURES + 1)]
 
 def _normalised(raw: DataFrame) -> DataFrame:
     d = F.upper(F.trim(F.col("diagnosis")))
-    any_null = F.lit(False)
+    # A row without an id cannot be told apart from others, so a missing id
+    # counts as a missing value.
+    any_null = F.col("sample_id").isNull()
     for c in FEATURES:
         any_null = any_null | F.col(c).isNull()
     return raw.select(

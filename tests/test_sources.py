@@ -74,3 +74,63 @@ def test_latest_complete_checkpoint(spark):
     df = spark.createDataFrame(rows, checkpoints.PARAM_SCHEMA)
     got = {(r["run_id"], r["name"]): (r["step"], r["vals"]) for r in checkpoints.latest_checkpoint(df).collect()}
     assert got == {(7, "w"): (10, [5.0, 6.0]), (7, "b"): (10, [0.5])}
+
+
+def _write_text(folder, name, text):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write(text)
+
+
+def test_series_csv_keeps_header_names_and_nulls_bad_text(spark):
+    import tempfile
+
+    from furrow.sources.delimited import read_series_csv
+
+    folder = tempfile.mkdtemp(prefix="furrow-csv-")
+    # Rates made up for the test; the footer and bad cells are deliberate.
+    _write_text(folder, "gbp.csv", "Date,GBP/EUR,Exchange rate\n2017-1-5,0.8512,1\n2017-02-30,0.85,2\n"
+                                   "2017-01-06,N/A,\n2017-01-09, 0.8601 ,3.5\nRates are indicative,,\n")
+    df = read_series_csv(spark, folder, "Date", {"GBP/EUR": "rate", "Exchange rate": "other"})
+    assert df.columns == ["date", "rate", "other", "source_file"]
+    rows = sorted(df.collect(), key=lambda r: (r["date"] is None, r["date"] or dt.date.min, r["rate"] or 0))
+    assert [(r["date"], r["rate"], r["other"]) for r in rows] == [
+        (dt.date(2017, 1, 5), 0.8512, 1.0), (dt.date(2017, 1, 6), None, None),
+        (dt.date(2017, 1, 9), 0.8601, 3.5), (None, None, None), (None, 0.85, 2.0)]
+    assert all(r["source_file"].endswith("gbp.csv") for r in rows)
+
+
+def test_series_csv_strict_mode_fails_on_a_bad_date(spark):
+    import tempfile
+
+    import pytest
+
+    from furrow.sources.delimited import read_series_csv
+
+    folder = tempfile.mkdtemp(prefix="furrow-csv-")
+    _write_text(folder, "s.csv", "Date,v\n2017-01-05,1\n05/01/2017,2\n")
+    with pytest.raises(Exception, match="unparsable date"):
+        read_series_csv(spark, folder, "Date", ["v"], strict=True).collect()
+    with pytest.raises(ValueError):
+        read_series_csv(spark, folder, "When", ["v"])
+
+
+def test_labeled_csv_feeds_the_sample_cleaning(spark):
+    import tempfile
+
+    from furrow.sources.delimited import read_labeled_csv
+
+    folder = tempfile.mkdtemp(prefix="furrow-csv-")
+    # Measurements made up for the test: a repeat, a conflict, a bad label and a missing value.
+    lines = ["id,diagnosis,a,b,c", "1,M,1.0,2.0,3.0", "1,M,1.0,2.0,3.0", "2, b ,0.5,0.25,0.125",
+             "3,M,1,1,1", "3,B,1,1,1", "4,X,1,1,1", "5,B,1,NaN,1", "x6,B,1,1,1"]
+    _write_text(folder, "samples.csv", "\n".join(lines) + "\n")
+    raw = read_labeled_csv(spark, folder, 3)
+    assert raw.columns == ["sample_id", "diagnosis", "rv_1", "rv_2", "rv_3"]
+    assert raw.count() == 8
+    n = tumours.N_FEATURES
+    padded = raw.select("*", *[F.lit(0.0).alias(f"rv_{i}") for i in range(4, n + 1)])
+    got = {r["sample_id"]: (r["label"], r["features"][:3]) for r in tumours.clean_samples(padded).collect()}
+    assert got == {1: (1, [1.0, 2.0, 3.0]), 2: (0, [0.5, 0.25, 0.125])}
