@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.operators.ordering import COUNT, RANK, ranked_within_keys
+from furrow.session import ensure_checkpoint_dir
 
 POS = "_pos"
 M = "_m"
@@ -38,17 +39,26 @@ def year_bucket(col: str) -> Column:
 
 def sliding_windows(series: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
                     L: int, H: int, A: int, bucket: Column | None = None,
-                    block_rows: int = 100_000) -> DataFrame:
+                    block_rows: int = 100_000, materialize: bool = True) -> DataFrame:
     """One row per complete window: keys, ``anchor`` (the anchor's ``order``
     value), ``x_rows`` (L structs of ``order`` and ``values``, oldest first),
     ``y_rows`` (H structs), ``_pos`` (0-based window position in anchor order)
-    and ``_m`` (windows in the series)."""
+    and ``_m`` (windows in the series). With ``materialize`` the projected
+    series is checkpointed first (worth it whenever ``series`` is not a
+    plain scan)."""
     if L < 1 or H < 1 or A < 1:
         raise ValueError("L, H and A must be positive")
     keys = list(keys)
     block_rows = max(block_rows, 4 * (L + A + H))
     bucket = bucket if bucket is not None else day_bucket(order)
-    ranked = ranked_within_keys(series.select(*keys, order, *values), keys, [order], bucket)
+    src = series.select(*keys, order, *values)
+    if materialize:
+        # Ranking reads its input twice (bucket counts and rows). A series
+        # derived by a shuffle, such as deduplicated readings, is written
+        # once to the shared checkpoint folder instead of being derived twice.
+        ensure_checkpoint_dir(src.sparkSession)
+        src = src.checkpoint(eager=True)
+    ranked = ranked_within_keys(src, keys, [order], bucket)
     blk = F.floor(F.col(RANK) / block_rows)
     within = F.col(RANK) - blk * block_rows
     copies = F.array_compact(F.array(
