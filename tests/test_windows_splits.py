@@ -106,3 +106,39 @@ def test_pad_sequences(spark):
     assert r[1]["seq_len"] == 4 and r[1]["padded"][4:] == [[0.0, 0.0]] * 3
     assert r[2]["seq_len"] == 0 and r[3]["seq_len"] == 0 and r[3]["padded"] == [[0.0, 0.0]] * 7
     assert r[4]["padded"][0] == [1.0, None]
+
+
+def test_sample_batches_by_skips_on_many_rows(spark):
+    from furrow.operators import splits
+
+    df = spark.range(20000).withColumnRenamed("id", "oid")
+    steps, size = 150, 6
+    b = sample_batches(df, "oid", size, steps, 11)
+    per = b.groupBy("step").agg(F.count(F.lit(1)).alias("c"), F.count_distinct("oid").alias("d")).collect()
+    assert len(per) == steps and all(r["c"] == size and r["d"] == size for r in per)
+    again = sample_batches(df.repartition(7), "oid", size, steps, 11)
+    assert sorted(map(tuple, b.collect())) == sorted(map(tuple, again.collect()))
+    # Every row is equally likely: 900 picks over 20000 rows leave few repeats.
+    picks = b.groupBy("oid").count()
+    assert picks.where("count > 3").count() == 0 and picks.count() > 850
+    # A margin below k leaves about half the steps short, so they are redone
+    # over every row; batches stay exact.
+    short = splits.sample_batches(df, "oid", size, 20, 11, margin_sd=-3.2)
+    per = short.groupBy("step").agg(F.count(F.lit(1)).alias("c"), F.count_distinct("oid").alias("d")).collect()
+    assert len(per) == 20 and all(r["c"] == size and r["d"] == size for r in per)
+
+
+def test_skip_walk_matches_every_pair_threshold(spark):
+    from furrow.operators import splits
+
+    # The skip walk chooses each (row, step) with probability p: compare its
+    # candidate count with the expectation over many rows and steps.
+    df = spark.range(30000).withColumnRenamed("id", "oid")
+    p, steps = 0.002, 400
+    cand = splits._skip_candidates(df, "oid", steps, 5, p, 8)
+    n = cand.count()
+    expected = 30000 * steps * p
+    assert abs(n - expected) < 5 * expected ** 0.5
+    assert cand.groupBy("oid", "step").count().where("count > 1").count() == 0
+    assert cand.where((F.col("step") < 0) | (F.col("step") >= steps)).count() == 0
+    assert cand.where((F.col("_u") <= 0) | (F.col("_u") >= p)).count() == 0
