@@ -5,8 +5,9 @@ Spark rows have no position. A ``row_number`` over a window without
 key moves a whole series into one task, which fails when one series holds a
 large share of all rows. Both helpers here cut the order into buckets first:
 rows are counted per bucket (a small table), the counts become offsets, and
-rows are ranked inside their bucket only. The bucket table is bounded by the
-number of buckets, so broadcasting it is safe.
+rows are ranked inside their bucket only. Without series keys the bucket
+table has one row per bucket, a bound the caller sets, so it is broadcast;
+with keys it grows with the keys and is joined like any table.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
             F.coalesce(F.sum("_bn").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
             F.sum("_bn").over(Window.partitionBy(F.lit(0))).alias(COUNT),
         )
-    joined = b.join(F.broadcast(offsets), [*keys, "_bucket"])
+    joined = b.join(offsets if keys else F.broadcast(offsets), [*keys, "_bucket"])
     wr = Window.partitionBy(*keys, "_bucket").orderBy(*_ordered(order))
     return joined.withColumn(RANK, F.col("_off") + F.row_number().over(wr) - 1).drop("_off", "_bucket")
 
