@@ -115,8 +115,8 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     NULL when a group lacks either class.
 
     Rows collapse to one per distinct score first; the running count of
-    negatives below each score is then computed in score-range buckets with
-    broadcast bucket offsets, never in one task.
+    negatives below each score is then computed in score-range buckets plus
+    the negatives of the earlier buckets, never in one task.
     """
     by = list(by)
     per_score = df.groupBy(*by, F.col(score).alias("_s")).agg(
@@ -128,7 +128,9 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     wk = Window.partitionBy(*by).orderBy("_b")
     off = tot.select(*by, "_b", F.coalesce(F.sum("_bneg").over(wk.rowsBetween(Window.unboundedPreceding, -1)),
                                            F.lit(0)).alias("_off"))
-    j = b.join(F.broadcast(off), [*by, "_b"])
+    # One offset row per bucket is broadcast; per group and bucket the table
+    # grows with the groups and is joined like any table.
+    j = b.join(off if by else F.broadcast(off), [*by, "_b"])
     wr = Window.partitionBy(*by, "_b").orderBy("_s")
     j = j.withColumn("_below", F.col("_off") + F.coalesce(
         F.sum("_neg").over(wr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
