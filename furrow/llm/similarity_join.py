@@ -42,23 +42,63 @@ def _plan(band: int, percent: int):
     if k <= 3:
         parts, subsets = k + 2, np.array(list(combinations(range(k + 2), 2)))
     else:
-        parts = k + 1 + max(2, k // 4)
+        parts = k + 1 + max(2, k // 2)
         subsets = np.arange(parts)[:, None]
     edges = np.array([(i << 64) // parts for i in range(parts)] , np.uint64)
     codes = X.mix(np.arange(len(subsets), dtype=np.uint64) + np.uint64((band + 1) << 32))
     return k, edges, subsets, codes
 
 
-def signatures(shingles: np.ndarray, percent: int = 80) -> np.ndarray:
+#: Shingles are counted in so many cells by some of their bits.
+CELLS = 1 << 20
+_SLICES = 64
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return ((shingles >> np.uint64(6)) & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def frequent_cells(docs: DataFrame, shingle: int) -> np.ndarray:
+    """For each cell whether documents hold its shingles more than twice as
+    often as usual. The size is fixed, whatever the number of documents."""
+    def count(batches):
+        total = np.zeros(CELLS, np.int32)
+        for batch in batches:
+            for _, _, sets, _ in X.text_sets(batch.column("text"), shingle):
+                total += np.bincount(_cells(sets), minlength=CELLS).astype(np.int32)
+        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([x.tobytes() for x in total.reshape(_SLICES, -1)], pa.binary())})
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for k, v in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+                total[k] = total.get(k, 0) + np.frombuffer(v.as_buffer(), np.int32).astype(np.int64)
+        for k, v in total.items():
+            yield pa.record_batch({"slice": pa.array([k], pa.int32()), "counts": pa.array([np.packbits(v > 2 * v.mean()).tobytes()], pa.binary())})
+
+    form = "slice int, counts binary"
+    rows = docs.mapInArrow(count, form).repartitionById(_SLICES, "slice").mapInArrow(add, form).collect()
+    found = {r["slice"]: np.frombuffer(r["counts"], np.uint8) for r in rows}
+    return np.concatenate([found[i] for i in range(_SLICES)]) if found else np.zeros(CELLS // 8, np.uint8)
+
+
+def signatures(shingles: np.ndarray, percent: int = 80, frequent: np.ndarray | None = None) -> np.ndarray:
     """Signatures of one set, given as sorted distinct hashes. Two sets with
     100 * intersection >= percent * union have one in common, unless they are
     equal and of at most ``percent / (100 - percent)`` shingles.
 
     With more than three differences allowed, each partition is a subset of
-    its own, and of p partitions with k differences the k + 1 fullest suffice:
-    sets that agree in p - k partitions agree in one of these.
+    its own, and of p partitions with k differences the k + 1 with the most
+    shingles suffice: sets that agree in p - k partitions agree in one of
+    these. Shingles in ``frequent`` cells (packed bits) count little here, so a
+    passage that many documents hold doesn't bring them all together.
     """
     n = len(shingles)
+    weight = np.full(n, 100)
+    if frequent is not None:
+        cell = _cells(shingles)
+        weight[(frequent[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1] = 1
+    weight = np.concatenate([[0], np.cumsum(weight)])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(X.mix(shingles), dtype=np.uint64)])
     out = []
     for band in range(max(1, band_of(n, percent)), band_of(100 * n // percent, percent) + 1):
@@ -67,8 +107,7 @@ def signatures(shingles: np.ndarray, percent: int = 80) -> np.ndarray:
         content = X.mix((total[at[1:]] - total[at[:-1]])[subsets] * X._POSITION_CODE[:subsets.shape[1]]).sum(1, dtype=np.uint64)
         sig = X.mix(content + codes)
         if k > 3:
-            fullness = np.diff(at)
-            sig = sig[np.lexsort((sig, -fullness))[:k + 1]]
+            sig = sig[np.lexsort((sig, weight[at[:-1]] - weight[at[1:]]))[:k + 1]]
         out.append(sig)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -90,6 +129,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     component_id. Repeated rows each keep their own row in the result.
     """
     docs = docs.select("doc_id", "text")
+    frequent = frequent_cells(docs, shingle)
 
     def describe(batches):
         for batch in batches:
@@ -102,7 +142,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
         for _, _, sets, at in X.text_sets(batch.column("text"), shingle):
             ids = set_ids(sets, at)
             _, first = np.unique(ids, return_index=True)
-            sig = [(signatures(sets[at[i]:at[i + 1]], percent), ids[i]) for i in first.tolist() if at[i + 1] > at[i]]
+            sig = [(signatures(sets[at[i]:at[i + 1]], percent, frequent), ids[i]) for i in first.tolist() if at[i + 1] > at[i]]
             if sig:
                 yield L.signature_records(np.concatenate([s for s, _ in sig]), np.repeat([i for _, i in sig], [len(s) for s, _ in sig]))
 

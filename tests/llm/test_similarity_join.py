@@ -62,6 +62,7 @@ def test_components_equal_brute_force(spark, seed, monkeypatch):
 
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(5)
+    frequent = rng.integers(0, 256, similarity_join.CELLS // 8, dtype=np.uint8)
     for _ in range(3000):
         n = int(rng.integers(1, 300))
         a = rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2)
@@ -71,7 +72,7 @@ def test_linked_sets_share_a_signature():
         a = np.unique(a)
         c = len(np.intersect1d(a, b))
         if 100 * c >= 80 * (len(a) + len(b) - c) and not (len(a) == len(b) == c):
-            assert np.intersect1d(similarity_join.signatures(a), similarity_join.signatures(b)).size
+            assert np.intersect1d(similarity_join.signatures(a, 80, frequent), similarity_join.signatures(b, 80, frequent)).size
 
 
 def test_rows_without_id_and_repeated_rows(spark):
