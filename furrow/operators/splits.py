@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.hashing import hash_uniform
-from furrow.session import collect_bounded
+from furrow.functions.hashing import fast_uniform, hash_uniform
+from furrow.session import written
 from furrow.operators.ordering import COUNT, RANK, bucket_count, global_rank, uniform_buckets
 
 
@@ -83,112 +83,58 @@ def tail_split(pos: Column, n: Column) -> Column:
     return chrono_split(pos, n, 4)
 
 
-# Longest list of skips a row generates before sampling falls back to
-# hashing every (row, step) pair.
-MAX_SKIPS = 64
+# Draws are found by level: level L holds the draws in [2^-(L+1), 2^-L), the
+# last one all smaller draws.
+LEVELS = 40
+# Expected picks in one walk over steps.
+_PICKS = 32
 
 
-def sample_batches(df: DataFrame, key: str, size: int, steps: int, seed, margin_sd: float = 8.0) -> DataFrame:
-    """For every step, ``min(size, n)`` distinct rows: the rows with the
-    smallest draws of that step. Draws are functions of (seed, step, key)
-    given the row count, so reruns and repartitioning give the same batches;
-    steps are independent.
+def sample_batches(df: DataFrame, key: str, size: int, steps: int, seed) -> DataFrame:
+    """For every step, ``min(size, n)`` distinct rows: those with the smallest
+    draws of that step. A draw depends on (seed, step, key) alone, so reruns
+    and repartitioning give the same batches, and rows added later can only
+    take places from rows picked before. Rows sharing a key count once.
 
-    Only pairs whose draw falls below p = (k + 8 sqrt(k) + 8) / n go on to
-    the per-step top-k, so a step keeps about k + 8 sqrt(k) candidates. A
-    step that keeps fewer than k is redone over every row, so the result is
-    exact.
-
-    Finding the candidates: on large inputs each row walks its candidate
-    steps directly, by geometric skips over steps hashed from (seed, key,
-    skip index) — an exact Bernoulli(p) choice of steps at a cost of a few
-    skips per row instead of one hash per step, so the work is
-    O(n + steps * k) rather than O(n * steps). A candidate's rank within its
-    step is a hash of (seed, step, key). When a row would need more than
-    ``MAX_SKIPS`` skips, every (row, step) pair is hashed instead; that
-    happens only below about steps * k / 40 rows, where it costs at most
-    about steps^2 * k / 40 hashes, independent of the data size."""
-    import math
-
-    from pyspark.sql.window import Window
-
-    from furrow.functions.hashing import fast_uniform
-
-    keys = df.select(key)
+    Hashing every (row, step) pair would cost n * steps. Instead each row
+    walks the steps at which its draw falls into a level by geometric gaps,
+    level by level from the smallest draws up. The row count decides only how
+    many levels are read; if a step has too few rows, one more is."""
+    keys = df.select(key).distinct()
     n = keys.count()
     k = min(size, n)
     if k == 0:
         return df.sparkSession.createDataFrame([], f"step int, {key} long")
-    p = min(1.0, (k + margin_sd * math.sqrt(k) + 8) / n)
-    skips = math.ceil(steps * p + 8 * math.sqrt(steps * p) + 8)
-
-    def draws(frame, step_col):
-        return frame.select(key, step_col.alias("step")).withColumn(
-            "_u", fast_uniform(seed, "batch", F.col("step"), F.col(key)))
-
-    if p < 1.0 and skips <= MAX_SKIPS:
-        cand = _skip_candidates(keys, key, steps, seed, p, skips).persist()
-    else:
-        cand = draws(keys, F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
-        if p < 1.0:
-            cand = cand.where(F.col("_u") < p).persist()
-    if p < 1.0:
-        enough = cand.groupBy("step").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select("step")
-        if enough.count() < steps:
-            got = {r["step"] for r in collect_bounded(enough, steps, "steps")}
-            missing = [s for s in range(steps) if s not in got]
-            redo = draws(keys, F.explode(F.array(*[F.lit(s) for s in missing])))
-            if p < 1.0 and skips <= MAX_SKIPS:
-                # Candidates keep their draw in (0, p); every other row of a
-                # redone step draws uniformly in (p, 1), so the step's order
-                # is one uniform order over all rows.
-                was = cand.where(F.col("step").isin(missing)).select(key, "step", F.lit(True).alias("_c"))
-                redo = redo.join(was, [key, "step"], "left").select(
-                    key, "step", F.when(F.col("_c"), F.col("_u") * F.lit(p)).otherwise(
-                        F.lit(p) + F.lit(1.0 - p) * fast_uniform(seed, "rest", F.col("step"), F.col(key))).alias("_u"))
-            cand = cand.where(~F.col("step").isin(missing)).unionByName(redo)
-    w = Window.partitionBy("step").orderBy("_u", key)
-    return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        F.col("step").cast("int"), key)
-
-
-def _skip_candidates(keys: DataFrame, key: str, steps: int, seed, p: float, skips: int) -> DataFrame:
-    """(key, step, _u) for the steps at which each row is a candidate: gaps
-    between candidate steps are geometric with success probability p, drawn
-    from hashes of (seed, key, skip index), and ``_u`` is p times a hash of
-    (seed, step, key). A row whose ``skips`` gaps end before the last step is
-    extended with four times as many gaps; the first gaps are the same
-    hashes, so the extension continues the same walk."""
-    from furrow.functions.hashing import fast_uniform
-
-    log_q = math.log1p(-p)
-
-    def walk(frame, length):
-        gaps = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda i: (
-            F.floor(F.log(fast_uniform(seed, "gap", F.col(key), i)) / F.lit(log_q)) + 1).cast("long"))
-        positions = F.aggregate(
-            gaps,
-            F.struct(F.lit(-1).cast("long").alias("at"), F.array().cast("array<long>").alias("steps")),
-            lambda acc, g: F.struct((acc["at"] + g).alias("at"),
-                                    F.concat(acc["steps"], F.array(acc["at"] + g)).alias("steps")),
-        )
-        return frame.select(key, positions.alias("_w"))
-
-    rows = walk(keys, skips)
-    done = rows.where(F.col("_w.at") >= steps)
-    short = rows.where(F.col("_w.at") < steps).select(key)
-    length = skips
-    parts = [done]
-    while short.limit(1).count() > 0:
-        length *= 4
-        longer = walk(short, length)
-        parts.append(longer.where(F.col("_w.at") >= steps))
-        short = longer.where(F.col("_w.at") < steps).select(key)
-    walked = parts[0]
-    for extra in parts[1:]:
-        walked = walked.unionByName(extra)
-    cand = walked.select(key, F.explode(F.filter("_w.steps", lambda st: st < steps)).alias("step"))
-    return cand.withColumn("_u", F.lit(p) * fast_uniform(seed, "batch", F.col("step"), F.col(key)))
+    lowest = min(LEVELS, max(0, math.floor(math.log2(n / (k + 8 * math.sqrt(k) + 8)))))
+    while True:
+        picked = written(_smallest_draws(keys, key, k, steps, seed, lowest), "sample-batches")
+        if lowest == 0 or picked.count() == k * steps:
+            return picked
+        lowest -= 1
+
+
+def _smallest_draws(keys: DataFrame, key: str, k: int, steps: int, seed, lowest: int) -> DataFrame:
+    walks = []
+    for level in range(lowest, LEVELS + 1):
+        # The chance of a draw in this level, given that it is in no later one.
+        chance = 2.0**-LEVELS if level == LEVELS else 1 / (2.0 ** (level + 1) - 1)
+        length = math.ceil(_PICKS / chance)
+        hits = min(length, steps) * chance
+        gaps = math.ceil(hits + 8 * math.sqrt(hits) + 4)
+        log_miss = math.log1p(-chance) if chance < 1 else -math.inf
+        walks += [(level, start, min(start + length, steps), gaps, log_miss) for start in range(0, steps, length)]
+    plan = keys.sparkSession.createDataFrame(walks, "level int, start int, until int, gaps int, log_miss double")
+    # A few rows for each level; their number depends on ``steps`` only.
+    rows = keys.join(F.broadcast(plan))
+    gaps = F.transform(F.sequence(F.lit(1), F.col("gaps")), lambda i: (
+        F.floor(F.log(fast_uniform(seed, "gap", F.col(key), F.col("level"), F.col("start"), i)) / F.col("log_miss")) + 1).cast("long"))
+    at = F.aggregate(gaps, F.array((F.col("start") - 1).cast("long")), lambda got, g: F.when(
+        F.element_at(got, -1) < F.col("until"), F.concat(got, F.array(F.element_at(got, -1) + g))).otherwise(got))
+    found = rows.select(key, "level", F.explode(F.filter(F.slice(at, 2, 1 << 20), lambda s: s < F.col("until"))).alias("step"))
+    # One exchange by step serves both the choice of level and the ranking.
+    draws = found.repartition("step").groupBy("step", key).agg(F.max("level").alias("level"))
+    order = Window.partitionBy("step").orderBy(F.desc("level"), fast_uniform(seed, "batch", F.col("step"), F.col(key)), key)
+    return draws.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).select(F.col("step").cast("int"), key)
 
 
 def epoch_batches(df: DataFrame, key: str, size: int, epochs: int, seed, n_rows: int | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Fitting networks as Spark jobs: local SGD with periodic averaging.
 
 Training rows are hash-partitioned by id into shards of about
-``rows_per_shard`` rows (larger only once ``max_shards`` is reached) and
-persisted; a shard is one partition, so every task of a round trains exactly
+``rows_per_shard`` rows and persisted; a shard is one partition, so every task of a round trains exactly
 one shard and no two shards queue on one core. Each round, the current
 parameters and Adam moments travel to every shard inside the task closure;
 in ``mapInArrow`` each shard first measures the incoming parameters on its
@@ -10,8 +9,9 @@ training and validation rows, then takes ``steps_per_round`` mini-batch Adam
 steps on its own training rows, seeded by (seed, round, shard). Spark then
 averages parameters and moments over shards weighted by row count and only
 that average reaches the driver (McDonald, Hall and Mann 2010; Stich 2019).
-Training rows never leave the executors, and up to ``max_shards`` the number
-of shards grows with the data while each shard's size stays fixed.
+Training rows never leave the executors. The number of shards depends on the
+number of rows alone, so neither a shard's size nor the fitted model changes
+with the cluster.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from furrow.operators import networks as N
 from furrow.operators.scoring import list_matrix
-from furrow.session import collect_bounded
 
 
 @dataclass
@@ -42,9 +41,7 @@ class FitConfig:
     decay_rate: float = 0.96
     loss: str = "mse"
     seed: int = 7
-    rows_per_shard: int = 20000
-    min_rows_per_shard: int = 1000
-    max_shards: int = 4096
+    rows_per_shard: int = 5000
     clip: float | None = None
 
 
@@ -117,12 +114,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     n_train = examples.where(F.col("role") == "train").count()
     if n_train == 0:
         raise ValueError("no training rows")
-    # Shards hold about rows_per_shard rows up to max_shards; small inputs still spread
-    # over the cluster's cores when each shard keeps min_rows_per_shard rows.
-    parallel = examples.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_train / cfg.rows_per_shard),
-                   min(parallel, n_train // max(cfg.min_rows_per_shard, 1)))
-    n_shards = max(1, min(cfg.max_shards, n_shards))
+    n_shards = math.ceil(n_train / cfg.rows_per_shard)
     sel = ["id", "role", "x", "y"] + (["t"] if has_times else []) + (["len"] if has_mask else []) + (
         ["w"] if has_w else [])
     # Hash partitioning by id is a pure function of the rows, so a lost
@@ -154,7 +146,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
         run = _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w,
                            cfg)
         out = data.mapInArrow(run, ROUND_SCHEMA)
-        rows, avg = _average(out, n_shards, 3 * size)
+        rows, avg = _average(out, n_shards)
         params = _unflatten(avg[:size], like, names)
         state = {"m": _unflatten(avg[size:2 * size], like, names),
                  "v": _unflatten(avg[2 * size:], like, names), "t": t0 + steps_now}
@@ -245,33 +237,36 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
     return run
 
 
-def _average(out: DataFrame, n_shards: int, width: int):
+# Shard results that one task adds up.
+_FAN_IN = 32
+
+
+def _add_up(batches):
+    rows = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["shard"])
+    if not rows:
+        return
+    total = {c: sum(r[c] for r in rows) for c in ("n_train", "train_sse", "train_n", "val_sse", "val_n")}
+    vals = np.zeros(len(rows[0]["vals"]))
+    for r in rows:
+        vals += r["n_train"] * np.asarray(r["vals"], dtype=np.float64)
+    yield pa.RecordBatch.from_pydict({
+        "shard": pa.array([rows[0]["shard"]], pa.int32()), "n_train": pa.array([total["n_train"]], pa.int64()),
+        "vals": pa.array([vals / max(total["n_train"], 1)], pa.list_(pa.field("element", pa.float64()))),
+        "train_sse": pa.array([float(total["train_sse"])]), "train_n": pa.array([total["train_n"]], pa.int64()),
+        "val_sse": pa.array([float(total["val_sse"])]), "val_n": pa.array([total["val_n"]], pa.int64())})
+
+
+def _average(out: DataFrame, n_shards: int):
     """Row-count weighted mean of the shards' parameter vectors, and the
-    summed losses. Few shards are averaged on the driver (n_shards x width
-    values); many are averaged by Spark, one output row per vector slot."""
-    if n_shards <= 16:
-        # At most one row per shard partition by construction. A plain
-        # collect runs every shard at once; collecting through a limit would
-        # start the shards in growing waves.
-        rows = out.collect()
-        if len(rows) > n_shards:
-            raise ValueError(f"shard results: more than {n_shards} rows")
-        w = np.array([float(x["n_train"]) for x in rows])
-        stacked = np.stack([np.asarray(x["vals"], dtype=np.float64) for x in rows])
-        avg = (w[:, None] * stacked).sum(axis=0) / max(w.sum(), 1.0)
-        sums = (sum(x["train_sse"] for x in rows), sum(x["train_n"] for x in rows),
-                sum(x["val_sse"] for x in rows), sum(x["val_n"] for x in rows))
-        return sums, avg
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    s = collect_bounded(out.agg(F.sum("train_sse"), F.sum("train_n"), F.sum("val_sse"), F.sum("val_n")), 1, "losses")[0]
-    slots = out.select("n_train", F.posexplode("vals").alias("pos", "val")).groupBy("pos").agg(
-        (F.sum(F.col("n_train") * F.col("val")) / F.sum("n_train")).alias("val"))
-    got = collect_bounded(slots, width, "parameter slots")
-    avg = np.zeros(width)
-    for r in got:
-        avg[int(r["pos"])] = float(r["val"])
-    out.unpersist()
-    return (float(s[0] or 0), int(s[1] or 0), float(s[2] or 0), int(s[3] or 0)), avg
+    summed losses, added up in a tree of tasks; one row reaches the driver."""
+    parts = n_shards
+    while True:
+        parts = math.ceil(parts / _FAN_IN)
+        out = out.repartitionById(parts, F.col("shard") % parts).mapInArrow(_add_up, ROUND_SCHEMA)
+        if parts == 1:
+            break
+    row = out.collect()[0]
+    return (row["train_sse"], row["train_n"], row["val_sse"], row["val_n"]), np.asarray(row["vals"], dtype=np.float64)
 
 
 def _run_forward(p, spec, X, tm, ln, b, train=False, rng=None):

@@ -93,17 +93,16 @@ def line_sgd_cyclic(spark: SparkSession, data_dir: str, size: int = 10, steps: i
 def line_adam_fit(spark: SparkSession, data_dir: str, size: int = 120, steps: int = 10000, lr: float = 0.01,
                   seed: int = 7, log_table: str | None = None, checkpoint_table: str | None = None) -> DataFrame:
     """Adam from zero on random mini-batches of 'noisy_line'; one row with
-    the steps, the final weight and bias, and their MSE over all rows."""
+    the steps, the final weight and bias, and their MSE over all rows. The
+    parameters and the cost of every step are written too."""
     pts = experiment(spark, data_dir, "noisy_line")
     b = sample_batches(pts, "obs_id", size, steps, seed).join(pts.select("obs_id", "x", "y1"), "obs_id")
     stats = lin.ordered_statistics(lin.batch_statistics(b, "x", "y1"), steps)
     state, trace = lin.adam_steps(stats, lin.LineState(), lr)
-    if log_table:
-        lin.trace_frame(spark, trace).withColumn("run", F.lit("line_adam_fit")).write.mode("append").parquet(log_table)
-    if checkpoint_table:
-        import numpy as np
-        ck.write_checkpoint(ck.params_frame(spark, {"weight": np.array([state.weight]), "bias": np.array([state.bias])},
-                                            9106, "line_fit", state.step), checkpoint_table)
+    out = run_dir(spark, "line-adam-fit")
+    lin.trace_frame(spark, trace).withColumn("run", F.lit("line_adam_fit")).write.mode("append").parquet(log_table or f"{out}/log")
+    ck.write_checkpoint(ck.params_frame(spark, {"weight": np.array([state.weight]), "bias": np.array([state.bias])},
+                                        9106, "line_fit", state.step), checkpoint_table or f"{out}/params")
     full = lin.full_statistics(pts, "x", "y1")
     mse = lin.line_cost(state.weight, state.bias, full)
     return spark.createDataFrame([(int(state.step), float(state.weight), float(state.bias), float(mse))],
@@ -126,10 +125,8 @@ def resume_line_fit(spark: SparkSession, data_dir: str, steps: int = 100, lr: fl
     full = lin.full_statistics(experiment(spark, data_dir, "noisy_line"), "x", "y1")
     stats = [dict(full, step=s + i + 1) for i in range(steps)]
     state, _ = lin.sgd_steps(stats, lin.LineState(w, b, s), lr)
-    if checkpoint_table:
-        import numpy as np
-        ck.write_checkpoint(ck.params_frame(spark, {"weight": np.array([state.weight]), "bias": np.array([state.bias])},
-                                            LINE_RUN, "line_fit", state.step), checkpoint_table)
+    ck.write_checkpoint(ck.params_frame(spark, {"weight": np.array([state.weight]), "bias": np.array([state.bias])},
+                                        LINE_RUN, "line_fit", state.step), checkpoint_table or f"{run_dir(spark, 'resumed-line')}/params")
     mse = lin.line_cost(state.weight, state.bias, full)
     return spark.createDataFrame([(int(state.step), float(state.weight), float(state.bias), float(mse))],
                                  "step long, weight double, bias double, mse double")
@@ -282,7 +279,8 @@ def curve_mlp_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     preds = spark.read.parquet(f"{out_dir}/predictions_raw")
     n = preds.count()
     ranked = global_rank(with_quantile_bucket(preds, "x", bucket_count(n)), [F.col("x"), F.col("obs_id")], F.col("_qb"))
-    ranked.select((F.col(RANK) + 1).alias("rank"), "obs_id", "split", "x", "y1", "prediction").write.mode(
+    ranked.select((F.col(RANK) + 1).alias("rank"), "obs_id", "split", "x", "y1", "prediction").repartitionByRange(
+        "x", "obs_id").sortWithinPartitions("x", "obs_id").write.mode(
         "overwrite").parquet(f"{out_dir}/predictions_sorted")
     ex.unpersist()
     return report

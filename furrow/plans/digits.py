@@ -23,19 +23,9 @@ def raw_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images")
 
 
-def ingest_digit_images(spark: SparkSession, data_dir: str, quarantine_table: str | None = None,
-                        out_table: str | None = None) -> DataFrame:
-    """Valid images decoded to 784 floats in [0, 1]. When tables are given,
-    invalid images are written to the quarantine with the failed check and
-    the decoded table is written and read back."""
-    raw = raw_images(spark, data_dir)
-    if quarantine_table:
-        digits.quarantine_images(raw).write.mode("append").parquet(quarantine_table)
-    decoded = digits.decode_images(raw)
-    if out_table:
-        decoded.write.mode("overwrite").parquet(out_table)
-        return spark.read.parquet(out_table)
-    return decoded
+def ingest_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid images decoded to 784 floats in [0, 1]."""
+    return digits.decode_images(raw_images(spark, data_dir))
 
 
 def digit_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +118,7 @@ MINMAX_SCALED_SQL = "WITH dummy AS (SELECT 1)" + DECODED_IMAGES_CTE + """
 , e AS (SELECT i, features[i + 1]::DOUBLE AS v FROM dec, range(784) r(i) WHERE subset = 'train')
 , s AS (SELECT list(lo ORDER BY i) AS lo, list(hi ORDER BY i) AS hi FROM (SELECT i, min(v) AS lo, max(v) AS hi FROM e GROUP BY i))
 SELECT image_id, subset, list_transform(range(784), lambda i: CASE WHEN hi[i + 1] > lo[i + 1]
-         THEN (features[i + 1]::DOUBLE - lo[i + 1]) * (1.0 / (hi[i + 1] - lo[i + 1])) ELSE 0.0 END) AS scaled
+         THEN (features[i + 1]::DOUBLE - lo[i + 1]) / (hi[i + 1] - lo[i + 1]) ELSE 0.0 END) AS scaled
 FROM dec, s"""
 
 EPOCH_BATCHES_SQL = "WITH dummy AS (SELECT 1)" + DECODED_IMAGES_CTE + """

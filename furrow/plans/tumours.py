@@ -83,8 +83,8 @@ def minmax_apply(col, lo: np.ndarray, hi: np.ndarray):
     """(v - lo) / (hi - lo) per position, 0 where hi equals lo."""
     span = np.where(hi > lo, hi - lo, 0.0)
     lo_a = F.array(*[F.lit(float(v)) for v in lo])
-    inv_a = F.array(*[F.lit(float(1.0 / s) if s > 0 else 0.0) for s in span])
-    return F.zip_with(F.zip_with(col, lo_a, lambda v, l: v - l), inv_a, lambda d, k: d * k)
+    span_a = F.array(*[F.lit(float(s)) for s in span])
+    return F.zip_with(F.zip_with(col, lo_a, lambda v, l: v - l), span_a, lambda d, s: F.when(s > 0, d / s).otherwise(F.lit(0.0)))
 
 
 def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out_dir: str | None = None) -> DataFrame:

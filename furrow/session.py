@@ -51,3 +51,10 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
         raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
     return rows
 
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back, so
+    that later steps neither recompute it nor hold it in a cache."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,10 +1,12 @@
 """Streams split into several deliveries, stopped and restarted, equal the batch jobs."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
@@ -126,3 +128,31 @@ def test_online_line_replay_is_harmless(spark, small_dir):
     b = metrics.online_line_updates(spark, src, f"{work}/log", f"{work}/ck", steps_per_batch=50).collect()
     assert sorted(a) == sorted(b) and len(a) == 1
     assert np.isfinite(a[0]["weight"])
+
+
+def test_online_line_makes_one_update_for_each_delivery(spark, small_dir):
+    log = sorted(metrics.online_linear_stream(spark, small_dir, deliveries=4).collect(), key=lambda r: r["batch_id"])
+    assert len(log) == 4 and [r["step"] for r in log] == [1, 2, 3, 4]
+    table = pq.read_table(os.path.join(small_dir, "curve_points.parquet")).to_pandas()
+    table = table[(table.experiment == "noisy_line")].drop_duplicates().dropna(subset=["x", "y1"])
+    assert sum(r["rows"] for r in log) >= np.isfinite(table.y1).sum()
+    assert all(np.isfinite(r["cost"]) for r in log) and log[-1]["cost"] < log[0]["cost"]
+
+
+def test_online_line_equals_a_plain_loop_over_a_restart(spark):
+    """Observations are made up for the test."""
+    work = tempfile.mkdtemp(prefix="furrow-online-loop-")
+    rng = np.random.default_rng(4)
+    schema = "obs_id long, experiment string, taken_at timestamp, x double, y1 double, y2 double"
+    weight = bias = 0.0
+    for k in range(4):
+        x = rng.uniform(0, 2, 30)
+        y = 3 * x + 1 + rng.normal(0, 0.1, 30)
+        spark.createDataFrame([(k * 100 + i, "noisy_line", dt.datetime(2016, 1, 1 + k), float(a), float(b), None) for i, (a, b) in enumerate(zip(x, y))],
+                              schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        log = metrics.online_line_updates(spark, f"{work}/in", f"{work}/log", f"{work}/ck", max_files=1).collect()
+        e = weight * x + bias - y
+        weight, bias = weight - 0.01 * 2 * (e * x).mean(), bias - 0.01 * 2 * e.mean()
+        last = max(log, key=lambda r: r["batch_id"])
+        assert len(log) == k + 1
+        assert np.allclose([last["weight"], last["bias"]], [weight, bias]) and np.isclose(last["cost"], ((weight * x + bias - y) ** 2).mean())

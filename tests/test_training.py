@@ -38,7 +38,7 @@ def _examples(spark, n=600):
 
 def test_fit_does_not_depend_on_partitioning(spark):
     spec = {"cells": [("gru", 4)], "readout": "last", "n_out": 1, "in_features": 1}
-    cfg = FitConfig(lr=0.01, batch=32, steps=60, steps_per_round=30, min_rows_per_shard=100)
+    cfg = FitConfig(lr=0.01, batch=32, steps=60, steps_per_round=30, rows_per_shard=100)
     ex = _examples(spark)
     a = fit_network(ex, spec, 6, cfg)
     b = fit_network(ex.repartition(5), spec, 6, cfg)
@@ -46,3 +46,16 @@ def test_fit_does_not_depend_on_partitioning(spark):
     for k in a.params:
         assert np.allclose(a.params[k], b.params[k])
     assert a.log[0][2] > a.log[-1][2]
+
+
+def test_series_without_training_windows_keep_their_windows(spark):
+    from furrow.plans.forecasts import prepare_windows
+
+    rows = [("AAA", dt.datetime(2016, 1, 1) + dt.timedelta(days=i), float(i % 5)) for i in range(60)]
+    rows += [("BBB", dt.datetime(2016, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(12)]
+    s = spark.createDataFrame(rows, "currency string, ts timestamp, v double")
+    w = sliding_windows(s, ["currency"], "ts", ["v"], 10, 1, 1)
+    got = prepare_windows(w, ["currency"], ForecastJob("short", [("lstm", 2)], L=10, A=1, split="recent", k=2))
+    per = {r["currency"]: r for r in got.groupBy("currency").agg(F.count("*").alias("n"), F.min(F.array_min("x")).alias("lo"), F.max(F.array_max("x")).alias("hi"), F.first("_mean_v").alias("mean")).collect()}
+    assert per["BBB"]["n"] == w.where("currency = 'BBB'").count() == 2
+    assert (per["BBB"]["lo"], per["BBB"]["hi"]) == (0.0, 1.0) and 0 < per["BBB"]["mean"] < 12

@@ -108,9 +108,7 @@ def test_pad_sequences(spark):
     assert r[4]["padded"][0] == [1.0, None]
 
 
-def test_sample_batches_by_skips_on_many_rows(spark):
-    from furrow.operators import splits
-
+def test_sample_batches_on_many_rows(spark):
     df = spark.range(20000).withColumnRenamed("id", "oid")
     steps, size = 150, 6
     b = sample_batches(df, "oid", size, steps, 11)
@@ -121,24 +119,32 @@ def test_sample_batches_by_skips_on_many_rows(spark):
     # Every row is equally likely: 900 picks over 20000 rows leave few repeats.
     picks = b.groupBy("oid").count()
     assert picks.where("count > 3").count() == 0 and picks.count() > 850
-    # A margin below k leaves about half the steps short, so they are redone
-    # over every row; batches stay exact.
-    short = splits.sample_batches(df, "oid", size, 20, 11, margin_sd=-3.2)
-    per = short.groupBy("step").agg(F.count(F.lit(1)).alias("c"), F.count_distinct("oid").alias("d")).collect()
-    assert len(per) == 20 and all(r["c"] == size and r["d"] == size for r in per)
 
 
-def test_skip_walk_matches_every_pair_threshold(spark):
+def test_rows_added_later_only_displace_picks(spark):
+    rows = lambda n: spark.range(n).withColumnRenamed("id", "oid")
+    before = set(map(tuple, sample_batches(rows(3000), "oid", 10, 60, 3).collect()))
+    for more in (3600, 30000):
+        after = set(map(tuple, sample_batches(rows(more), "oid", 10, 60, 3).collect()))
+        assert {(s, i) for s, i in after if i < 3000} <= before
+        assert len(after) == 600
+
+
+def test_each_level_is_drawn_with_its_chance(spark):
     from furrow.operators import splits
 
-    # The skip walk chooses each (row, step) with probability p: compare its
-    # candidate count with the expectation over many rows and steps.
-    df = spark.range(30000).withColumnRenamed("id", "oid")
-    p, steps = 0.002, 400
-    cand = splits._skip_candidates(df, "oid", steps, 5, p, 8)
-    n = cand.count()
-    expected = 30000 * steps * p
+    # All rows of all steps down to level 7 hold a share of 1/128 of the draws.
+    df = spark.range(3000).withColumnRenamed("id", "oid")
+    n = splits._smallest_draws(df, "oid", 3000, 400, 5, 7).count()
+    expected = 3000 * 400 / 128
     assert abs(n - expected) < 5 * expected ** 0.5
-    assert cand.groupBy("oid", "step").count().where("count > 1").count() == 0
-    assert cand.where((F.col("step") < 0) | (F.col("step") >= steps)).count() == 0
-    assert cand.where((F.col("_u") <= 0) | (F.col("_u") >= p)).count() == 0
+
+
+def test_step_short_of_rows_reads_another_level(spark, monkeypatch):
+    from furrow.operators import splits
+
+    monkeypatch.setattr(splits.math, "log2", lambda x: 12)
+    df = spark.range(2000).withColumnRenamed("id", "oid")
+    got = sample_batches(df, "oid", 3, 20, 1)
+    monkeypatch.undo()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sample_batches(df, "oid", 3, 20, 1).collect()))
