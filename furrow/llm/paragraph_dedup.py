@@ -170,7 +170,8 @@ def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: fl
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
                 yield pa.record_batch([pa.array([f[c] for f in found], kind) for c, kind in enumerate(kinds)], names=["root", "item", "blocks", "block", "shingles"])
 
-    texts = docs.join(wanted, "doc_id").select("wanted", "text").mapInArrow(shingles, "root long, item long, blocks int, block int, shingles binary")
+    # Both joins with texts always shuffle, so the cost grows evenly with the input.
+    texts = docs.join(wanted.hint("merge"), "doc_id").select("wanted", "text").mapInArrow(shingles, "root long, item long, blocks int, block int, shingles binary")
     linked = L.components(L.verified_links(texts, percent)).withColumnRenamed("node", "item")
     grouped = classes.join(linked, "item", "left").withColumn("root", F.coalesce("root", "item"))
     groups = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
@@ -235,6 +236,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 20, r
             kept = batch.take(pa.array(rows, pa.int64())).drop_columns(["_found"])
             yield pa.record_batch([*kept.columns, pa.array(passages, kind), pa.array(rests, pa.string())], names=[*kept.schema.names, "passages", "rest"])
 
+    found = found.hint("merge")
     joined = docs.join(found, "doc_id", "left") if all_rows else sound.join(found, "doc_id")
     return joined.select(*docs.columns, "_found").mapInArrow(
         cut, f"{schema}, passages array<struct<start: long, end: long, n_words: long, kept_doc_id: long>>, rest string")

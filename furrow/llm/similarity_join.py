@@ -163,7 +163,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
                 yield pa.record_batch([*(batch.column(c).take(rows) for c in ("root", "item", "blocks", "block")), pa.array(cut, pa.binary())],
                                       names=["root", "item", "blocks", "block", "shingles"])
 
-    texts = docs.join(members, "doc_id").select("root", "item", "blocks", "block", "text")
+    # Always by shuffle: the plan, and with it the cost, is then the same for few and many members.
+    texts = docs.join(members.hint("merge"), "doc_id").select("root", "item", "blocks", "block", "text")
     texts = texts.mapInArrow(shingles, "root long, item long, blocks int, block int, shingles binary")
     linked = L.components(L.verified_links(texts, percent)).withColumnRenamed("node", "item")
     grouped = classes.join(linked, "item", "left").select("item", "doc_id", F.coalesce("root", "item").alias("root"))
