@@ -87,7 +87,7 @@ def tail_split(pos: Column, n: Column) -> Column:
 # last one all smaller draws.
 LEVELS = 40
 # Expected picks in one walk over steps.
-_PICKS = 32
+_PICKS = 16
 
 
 def sample_batches(df: DataFrame, key: str, size: int, steps: int, seed) -> DataFrame:
@@ -125,7 +125,9 @@ def _smallest_draws(keys: DataFrame, key: str, k: int, steps: int, seed, lowest:
         walks += [(level, start, min(start + length, steps), gaps, log_miss) for start in range(0, steps, length)]
     plan = keys.sparkSession.createDataFrame(walks, "level int, start int, until int, gaps int, log_miss double")
     # A few rows for each level; their number depends on ``steps`` only.
-    rows = keys.join(F.broadcast(plan))
+    # Few keys may still have many walks, so the walks are dealt out anew.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = keys.join(F.broadcast(plan)).repartition(parts, key, "level", "start")
     gaps = F.transform(F.sequence(F.lit(1), F.col("gaps")), lambda i: (
         F.floor(F.log(fast_uniform(seed, "gap", F.col(key), F.col("level"), F.col("start"), i)) / F.col("log_miss")) + 1).cast("long"))
     at = F.aggregate(gaps, F.array((F.col("start") - 1).cast("long")), lambda got, g: F.when(
