@@ -1,36 +1,13 @@
-"""Helpers for DataFrames: written intermediate tables and skew-proof joins."""
+"""Helpers for DataFrames that the operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from furrow.session import run_dir
+from furrow.operators.joins import join_hot
+from furrow.session import written as materialize
 
-SALTS = 16
-
-
-def materialize(df: DataFrame, what: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared folder and read it back.
-
-    Later steps then survive the loss of executors without recomputing it, and
-    Spark knows the table's true size when it picks a join.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, what)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "left", spread: Column | None = None) -> DataFrame:
-    """Join on ``key`` where ``left`` may hold very many rows of one key and
-    ``right`` has one row for each: left rows of a key are dealt over several
-    tasks by ``spread``, and right rows are copied to each of them."""
-    salt = "_salt_of_join"
-    spread = F.xxhash64(*left.columns) if spread is None else spread
-    left = left.withColumn(salt, F.pmod(spread, F.lit(SALTS)).cast("int"))
-    right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return left.join(right, [key, salt], how).drop(salt)
+__all__ = ["join_hot", "materialize", "shuffle_partitions"]
 
 
 def shuffle_partitions(df: DataFrame) -> int:
