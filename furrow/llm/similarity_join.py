@@ -9,7 +9,6 @@ pair is missed; exact comparison removes the pairs that should not be there.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -27,17 +26,28 @@ def band_of(size: int, percent: int) -> int:
     return int(np.searchsorted(_band_tops(percent), size))
 
 
-@lru_cache
+#: Band limits and plans made so far; plain tables, so that they travel to tasks with the code.
+_tops: dict[int, np.ndarray] = {}
+_plans: dict[tuple[int, int], tuple] = {}
+
+
 def _band_tops(percent: int) -> np.ndarray:
-    tops = [max(1, percent // (100 - percent))]
-    while tops[-1] < 1 << 40:
-        tops.append(tops[-1] * 3 // 2 if tops[-1] > 1 else 2)
-    return np.array(tops)
+    if percent not in _tops:
+        tops = [max(1, percent // (100 - percent))]
+        while tops[-1] < 1 << 40:
+            tops.append(tops[-1] * 3 // 2 if tops[-1] > 1 else 2)
+        _tops[percent] = np.array(tops)
+    return _tops[percent]
 
 
-@lru_cache(maxsize=4096)
 def _plan(band: int, percent: int):
-    """(differences allowed, partition edges, subsets of partitions) of a band."""
+    """(differences allowed, partition edges, subsets of partitions, their codes) of a band."""
+    if (band, percent) not in _plans:
+        _plans[band, percent] = _make_plan(band, percent)
+    return _plans[band, percent]
+
+
+def _make_plan(band: int, percent: int):
     k = int(2 * _band_tops(percent)[band] * (100 - percent) // (100 + percent))
     if k <= 3:
         parts, subsets = k + 2, np.array(list(combinations(range(k + 2), 2)))
