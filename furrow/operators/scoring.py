@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -114,19 +115,22 @@ def score_network(df: DataFrame, params: dict, spec: dict, x: str, steps: int, k
     return map_batches(df, keep, fn, T.StructType([T.StructField(out, T.ArrayType(T.DoubleType(), False))]))
 
 
+def step_counts(col: pa.Array) -> np.ndarray:
+    """Steps of each sequence; a NULL has none."""
+    return np.asarray(pa.compute.list_value_length(col).fill_null(0), dtype=np.int64)
+
+
 def ragged_tensor(col: pa.Array, width: int):
     """Pad a list<list<double>> batch to (n, max_len, width), with lengths
     and a flag for rows holding a NULL step, a NULL value or a step of
     another width. Works on the Arrow buffers, without per-row Python."""
-    import pyarrow.compute as pc
-
     col = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
     n = len(col)
-    lengths = np.asarray(pc.list_value_length(col).fill_null(0), dtype=np.int64)
+    lengths = step_counts(col)
     steps = col.flatten()
     n_steps = len(steps)
     step_ok = np.asarray(steps.is_valid(), dtype=bool)
-    step_len = np.asarray(pc.list_value_length(steps).fill_null(0), dtype=np.int64)
+    step_len = step_counts(steps)
     vals = steps.flatten()
     v_ok = np.asarray(vals.is_valid(), dtype=bool)
     v = np.asarray(vals.fill_null(0.0).to_numpy(zero_copy_only=False), dtype=np.float64)
@@ -153,21 +157,21 @@ def score_ragged(df: DataFrame, params: dict, spec: dict, x: str, width: int, ke
     """Final state and prediction of a recurrent model over variable-length
     sequences; past each length the state stops changing. A sequence holding
     a NULL gives NULL outputs; an empty one gives the zero state. Rows of a
-    batch are processed in length order so that long outliers run alone."""
+    batch are padded and processed in groups of similar length, so that a long
+    outlier does not stretch the others."""
     units = spec["cells"][-1][1]
 
     def fn(b):
-        X, lengths, bad = ragged_tensor(b.column(x), width)
+        lengths = step_counts(b.column(x))
         n = len(lengths)
+        bad = np.zeros(n, dtype=bool)
         state = np.zeros((n, units))
         pred = np.zeros((n, spec["n_out"]))
         order = np.argsort(lengths, kind="stable")
         for s in range(0, n, 512):
             idx = order[s:s + 512]
-            L = int(lengths[idx].max()) if len(idx) else 0
-            Xi = X[idx, : max(L, 1)]
+            Xi, _, bad[idx] = ragged_tensor(b.column(x).take(pa.array(idx)), width)
             yhat, cache = N.forward(params, spec, Xi, lengths=lengths[idx])
-            kind, u, D, steps, _ = cache["layers"][-1]
             pred[idx] = yhat
             hT = cache["readout_in"][:, -units:]
             state[idx] = hT

@@ -43,6 +43,8 @@ class FitConfig:
     seed: int = 7
     rows_per_shard: int = 5000
     clip: float | None = None
+    #: The fitted parameters are their mean over the last round, which evens out the noise of dropout.
+    average_last: bool = False
 
 
 @dataclass
@@ -83,29 +85,46 @@ def _lr_at(cfg: FitConfig, step: int) -> float:
     return cfg.lr
 
 
-def _arrays(table: pa.Table, spec: dict, T_steps: int, has_times: bool, has_mask: bool):
+class Steps:
+    """Sequences of their own lengths, padded with zeros to the longest of
+    the rows that are taken."""
+
+    def __init__(self, column: pa.ChunkedArray, lengths: np.ndarray, width: int):
+        flat = np.asarray(column.combine_chunks().flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+        self.steps = np.vstack([flat.reshape(-1, width), np.zeros((1, width))])
+        self.lengths = lengths
+        self.starts = np.cumsum(lengths) - lengths
+        if len(self.steps) != lengths.sum() + 1:
+            raise ValueError("a sequence does not hold as many steps as its length says")
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        at = np.arange(max(int(self.lengths[rows].max()), 1))
+        inside = at < self.lengths[rows][:, None]
+        return self.steps[np.where(inside, self.starts[rows][:, None] + at, -1)]
+
+
+def _arrays(table: pa.Table, spec: dict, T_steps: int, has_times: bool, has_lengths: bool):
     width = spec["in_features"]
-    X = list_matrix(table.column("x"), T_steps * width).reshape(-1, T_steps, width)
-    Y = list_matrix(table.column("y"))
     tm = list_matrix(table.column("t"), T_steps) if has_times else None
-    ln = np.asarray(table.column("len").to_numpy(), dtype=np.int64) if has_mask else None
-    return X, Y, tm, ln
+    if not has_lengths:
+        return list_matrix(table.column("x"), T_steps * width).reshape(-1, T_steps, width), list_matrix(table.column("y")), tm, None
+    ln = np.asarray(table.column("len").to_numpy(), dtype=np.int64)
+    Y = Steps(table.column("y"), ln, spec["n_out"]) if spec["readout"] == "sequence" else list_matrix(table.column("y"))
+    return Steps(table.column("x"), ln, width), Y, tm, ln
 
 
-def _seq_targets(Y, ln, spec, T_steps):
-    if spec["readout"] != "sequence":
-        return Y, None
-    Yt = Y.reshape(len(Y), T_steps, spec["n_out"])
-    mask = (np.arange(T_steps)[None, :] < ln[:, None]).astype(np.float64)[:, :, None] * np.ones((1, 1, spec["n_out"]))
-    return Yt, mask
+def _step_mask(lengths: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """1 for every value within its sequence's length, else 0."""
+    return np.broadcast_to((np.arange(like.shape[1]) < lengths[:, None])[:, :, None], like.shape).astype(np.float64)
 
 
-def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
+def fit_network(examples: DataFrame, spec: dict, steps_len: int | None, cfg: FitConfig,
                 init: dict | None = None, init_state: dict | None = None, on_round=None) -> FitResult:
     """Fit ``spec`` on ``examples`` with columns ``id`` (long, unique),
     ``role`` ('train' or 'val'), ``x`` (flattened steps_len x features inputs),
     ``y`` (flattened targets), optional ``t`` (times per step), ``len``
-    (true lengths for masked sequences) and ``w`` (a weight per target
+    (a sequence's own length in place of ``steps_len``; ``x``, and ``y`` if there is a target
+    for each step, then hold just that many steps) and ``w`` (a weight per target
     element; with squared value spans as weights the loss on scaled values
     equals the squared error in original units)."""
     cols = set(examples.columns)
@@ -136,6 +155,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     log = []
     rounds = max(1, math.ceil(cfg.steps / cfg.steps_per_round))
     size = len(_flatten_params(params, names))
+    end = int(state["t"]) + cfg.steps
     for r in range(rounds):
         steps_now = min(cfg.steps_per_round, cfg.steps - r * cfg.steps_per_round)
         packed = np.concatenate([_flatten_params(params, names), _flatten_params(state["m"], names),
@@ -143,7 +163,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
         t0 = int(state["t"])
         like = {k: params[k] for k in names}
 
-        run = _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w,
+        run = _shard_round(packed, t0, steps_now, end, r, size, like, names, spec, steps_len, has_times, has_mask, has_w,
                            cfg)
         out = data.mapInArrow(run, ROUND_SCHEMA)
         rows, avg = _average(out, n_shards)
@@ -160,7 +180,7 @@ def fit_network(examples: DataFrame, spec: dict, steps_len: int, cfg: FitConfig,
     return FitResult(params=params, state=state, log=log, shards=n_shards)
 
 
-def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, has_times, has_mask, has_w, cfg):
+def _shard_round(packed, t0, steps_now, end, r, size, like, names, spec, steps_len, has_times, has_mask, has_w, cfg):
     """The per-shard function of one round: measure, then train."""
 
     def run(batches):
@@ -177,8 +197,7 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
         st = {"m": _unflatten(packed[size:2 * size].copy(), like, names),
               "v": _unflatten(packed[2 * size:].copy(), like, names), "t": t0}
         X, Y, tm, ln = _arrays(table, spec, steps_len, has_times, has_mask)
-        Yt, mk = _seq_targets(Y, ln, spec, steps_len)
-        Wt = list_matrix(table.column("w")).reshape(Yt.shape) if has_w else None
+        Wt = list_matrix(table.column("w")) if has_w else None
         role = np.where(np.asarray(pc.equal(table.column("role"), "train"), dtype=bool), "train", "val")
         sse = {}
         for which in ("train", "val"):
@@ -189,14 +208,13 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
             for s in range(0, len(idx), 512):
                 b = idx[s:s + 512]
                 pred, _ = _run_forward(p, spec, X, tm, ln, b)
-                if pred.ndim == 3:
-                    pred = _pad_steps(pred, Yt.shape[1])
-                diff = pred - Yt[b]
+                diff = pred - Y[b]
                 if Wt is not None:
                     diff = diff * np.sqrt(Wt[b])
-                if mk is not None:
-                    diff = diff * mk[b]
-                    cnt += int(mk[b].sum())
+                if pred.ndim == 3:
+                    inside = _step_mask(ln[b], pred)
+                    diff = diff * inside
+                    cnt += int(inside.sum())
                 else:
                     cnt += diff.size
                 total += float((diff * diff).sum())
@@ -205,6 +223,8 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
         w_scale = float(Wt[tr].mean()) if Wt is not None and len(tr) else 1.0
         by_len = None if ln is None else tr[np.argsort(ln[tr], kind="stable")]
         rng = np.random.default_rng([cfg.seed, r, shard])
+        averaged = cfg.average_last and t0 + steps_now >= end
+        mean = np.zeros(size)
         for _ in range(steps_now if len(tr) else 0):
             if by_len is None:
                 b = tr[rng.choice(len(tr), size=min(cfg.batch, len(tr)), replace=False)]
@@ -214,10 +234,8 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
                 start = int(rng.integers(0, max(len(by_len) - cfg.batch, 0) + 1))
                 b = by_len[start:start + cfg.batch]
             pred, cache = _run_forward(p, spec, X, tm, ln, b, train=True, rng=rng)
-            Tb = pred.shape[1] if pred.ndim == 3 else None
-            yb = Yt[b] if Tb is None else Yt[b][:, :Tb]
-            mb = None if mk is None else (mk[b] if Tb is None else mk[b][:, :Tb])
-            loss, d = N.mse_and_grad(pred, yb, mb)
+            yb = Y[b]
+            loss, d = N.mse_and_grad(pred, yb, _step_mask(ln[b], pred) if pred.ndim == 3 else None)
             if Wt is not None:
                 d = d * (Wt[b] / w_scale)
                 loss = float(((pred - yb) ** 2 * Wt[b]).mean() / w_scale)
@@ -225,7 +243,9 @@ def _shard_round(packed, t0, steps_now, r, size, like, names, spec, steps_len, h
                 d = d / (2.0 * math.sqrt(max(loss, 1e-12)))
             g = N.backward(p, spec, cache, d)
             N.adam_update(p, g, st, _lr_at(cfg, st["t"]), clip=cfg.clip)
-        vec = np.concatenate([_flatten_params(p, names), _flatten_params(st["m"], names),
+            if averaged:
+                mean += _flatten_params(p, names) / steps_now
+        vec = np.concatenate([mean if averaged else _flatten_params(p, names), _flatten_params(st["m"], names),
                               _flatten_params(st["v"], names)])
         yield from pa.table({
             "shard": pa.array([shard], pa.int32()), "n_train": pa.array([len(tr)], pa.int64()),
@@ -270,20 +290,9 @@ def _average(out: DataFrame, n_shards: int):
 
 
 def _run_forward(p, spec, X, tm, ln, b, train=False, rng=None):
-    """Forward pass on rows ``b``, cut to the longest true length among them."""
-    if ln is None:
-        return N.forward(p, spec, X[b], times=None if tm is None else tm[b], train=train, rng=rng)
-    Tb = max(int(ln[b].max()), 1)
-    return N.forward(p, spec, X[b][:, :Tb], times=None if tm is None else tm[b][:, :Tb],
-                     lengths=ln[b], train=train, rng=rng)
-
-
-def _pad_steps(pred, T):
-    if pred.shape[1] == T:
-        return pred
-    out = np.zeros((pred.shape[0], T, pred.shape[2]))
-    out[:, :pred.shape[1]] = pred
-    return out
+    """Forward pass on rows ``b``."""
+    return N.forward(p, spec, X[b], times=None if tm is None else tm[b], lengths=None if ln is None else ln[b],
+                     train=train, rng=rng)
 
 
 def single_thread_blas(spark) -> None:

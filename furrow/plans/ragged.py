@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.operators import networks as N
-from furrow.operators.scoring import list_array, map_batches, ragged_tensor, score_ragged
+from furrow.operators.scoring import list_array, map_batches, ragged_tensor, score_ragged, step_counts
 from furrow.operators.splits import random_split
 from furrow.operators.training import FitConfig, fit_network
 from furrow.operators.windows import pad_sequences
@@ -62,9 +60,9 @@ def ragged_variable_length_fit(spark: SparkSession, data_dir: str, max_len: int
     spec = {"cells": [("gru", units)], "readout": "last", "n_out": WIDTH, "in_features": WIDTH}
     examples = p.where(F.col("split") != "test").select(
         F.col("seq_id").alias("id"), F.when(F.col("split") == "train", "train").otherwise("val").alias("role"),
-        F.flatten("padded").alias("x"), "y", F.col("seq_len").alias("len"))
+        F.flatten(F.slice("padded", F.lit(1), F.col("seq_len"))).alias("x"), "y", F.col("seq_len").alias("len"))
     cfg = FitConfig(lr=0.01, batch=70, steps=1200, steps_per_round=400, seed=seed)
-    fit = fit_network(examples, spec, max_len, cfg)
+    fit = fit_network(examples, spec, None, cfg)
     ck.write_checkpoint(ck.params_frame(spark, fit.params, 0, "ragged_variable_length", fit.state["t"]),
                         f"{out_dir}/checkpoint")
     mean_y = collect_bounded(p.where(F.col("split") == "train").select(F.posexplode("y").alias("i", "v"))
@@ -105,25 +103,18 @@ def ragged_sequence_to_sequence(spark: SparkSession, data_dir: str, seed: int =
     raw = raw_series(spark, data_dir).where((F.size("x") > 0) & ~has_null("x") & ~F.exists("y", lambda v: v.isNull()))
     seqs = raw.select("seq_id", "x", F.concat(F.slice("x", 2, F.size("x")), F.array("y")).alias("targets"))
     seqs = random_split(seqs, "seq_id", seed).persist(StorageLevel.MEMORY_AND_DISK)
-    t_max = int(collect_bounded(seqs.agg(F.max(F.size("x")).alias("t")), 1, "length")[0]["t"] or 1)
-    zero = F.array(*[F.lit(0.0) for _ in range(WIDTH)])
-
-    def padded(c):
-        return F.flatten(F.concat(F.col(c), F.array_repeat(zero, F.lit(t_max) - F.size(c))))
-
     spec = {"cells": [("gru", units)], "readout": "sequence", "n_out": WIDTH, "in_features": WIDTH}
     examples = seqs.where(F.col("split") != "test").select(
         F.col("seq_id").alias("id"), F.when(F.col("split") == "train", "train").otherwise("val").alias("role"),
-        padded("x").alias("x"), padded("targets").alias("y"), F.size("x").alias("len"))
+        F.flatten("x").alias("x"), F.flatten("targets").alias("y"), F.size("x").alias("len"))
     cfg = FitConfig(lr=0.01, batch=70, steps=900, steps_per_round=300, seed=seed)
-    fit = fit_network(examples, spec, t_max, cfg)
+    fit = fit_network(examples, spec, None, cfg)
     ck.write_checkpoint(ck.params_frame(spark, fit.params, 0, "ragged_sequence_to_sequence", fit.state["t"]),
                         f"{out_dir}/checkpoint")
     params = fit.params
 
     def fn(b):
-        X, ln, _ = ragged_tensor(b.column("x"), WIDTH)
-        Y, _, _ = ragged_tensor(b.column("targets"), WIDTH)
+        ln = step_counts(b.column("x"))
         n = len(ln)
         sse = np.zeros(n)
         base = np.zeros(n)
@@ -132,13 +123,14 @@ def ragged_sequence_to_sequence(spark: SparkSession, data_dir: str, seed: int =
         preds = [None] * n
         for s in range(0, n, 256):
             idx = order[s:s + 256]
-            Tb = max(int(ln[idx].max()), 1)
-            pr, _ = N.forward(params, spec, X[idx, :Tb], lengths=ln[idx])
+            X, _, _ = ragged_tensor(b.column("x").take(pa.array(idx)), WIDTH)
+            Y, _, _ = ragged_tensor(b.column("targets").take(pa.array(idx)), WIDTH)
+            pr, _ = N.forward(params, spec, X, lengths=ln[idx])
             for j, i in enumerate(idx):
                 L = int(ln[i])
                 preds[i] = pr[j, :L]
-                sse[i] = float(((pr[j, :L] - Y[i, :L]) ** 2).sum())
-                base[i] = float(((X[i, :L] - Y[i, :L]) ** 2).sum())
+                sse[i] = float(((pr[j, :L] - Y[j, :L]) ** 2).sum())
+                base[i] = float(((X[j, :L] - Y[j, :L]) ** 2).sum())
         for i in range(n):
             flat.append(preds[i].reshape(-1))
         vals = np.concatenate(flat) if flat else np.zeros(0)
