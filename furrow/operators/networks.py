@@ -14,7 +14,8 @@ time. A model is a ``spec`` (plain dict) plus a dict of named arrays:
 * ``dense``: hidden layers ``(units, activation)`` with relu, tanh or linear.
 * ``n_out``: width of the linear output layer.
 * ``in_keep``, ``cell_keep``, ``dense_keep``: dropout keep probabilities used
-  only while training; survivors are scaled by 1 / keep.
+  only while training; survivors are scaled by 1 / keep. ``cell_keep`` drops
+  what a GRU or layer-normalised LSTM hands to the next layer, not its state.
 * ``l2``: penalty ``l2 * sum(w^2) / 2`` on the hidden dense kernels.
 
 Kernels of recurrent cells take the step input rows first, then the state
@@ -180,7 +181,7 @@ def _plain_lstm_backward(p, pre, u, D, cache, d_out, d_final, grads):
     return (flatZ @ Wx.T).reshape(T, B, D).transpose(1, 0, 2)
 
 
-def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
+def _lstm_forward(p, pre, kind, u, X, times, lengths):
     B, T, D = X.shape
     W = p[f"{pre}/kernel"]
     Wx, Wh = W[:D], W[D:]
@@ -204,11 +205,9 @@ def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
         else:
             z = z + bias
         i = sigmoid(z[:, :u])
-        g_raw = np.tanh(z[:, u:2 * u])
+        g = np.tanh(z[:, u:2 * u])
         f = sigmoid(z[:, 2 * u:3 * u] + 1.0)
         o = sigmoid(z[:, 3 * u:])
-        gm = _mask(rng, g_raw.shape, keep, train) if kind == "ln_lstm" else None
-        g = g_raw if gm is None else g_raw * gm
         c_new = f * c + i * g
         sc = None
         if kind == "ln_lstm":
@@ -228,7 +227,7 @@ def _lstm_forward(p, pre, kind, u, X, times, lengths, keep, rng, train):
             out[:, t, :] = m * h_new
         else:
             out[:, t, :] = h_new
-        steps.append((i, g_raw, gm, g, f, o, c, tc, k_gate, m, lnc, sc))
+        steps.append((i, g, f, o, c, tc, k_gate, m, lnc, sc))
         h, c = h_new, c_new
     return out, h, (steps, X, H_prev)
 
@@ -249,7 +248,7 @@ def _lstm_backward(p, pre, kind, u, D, cache, d_out, d_final, grads):
         dss = np.zeros(u)
         gg = p[f"{pre}/gate_gain"]
     for t in range(T - 1, -1, -1):
-        i, g_raw, gm, g, f, o, c_prev, tc, k_gate, m, lnc, sc = steps[t]
+        i, g, f, o, c_prev, tc, k_gate, m, lnc, sc = steps[t]
         dh = dh_next
         dc = dc_next
         if m is not None:
@@ -273,11 +272,8 @@ def _lstm_backward(p, pre, kind, u, D, cache, d_out, d_final, grads):
             dcs, g1, g2 = _ln_back(dcs, p[f"{pre}/state_gain"], sc)
             dsg += g1
             dss += g2
-        dg = dcs * i
-        if gm is not None:
-            dg = dg * gm
         dz = np.concatenate([
-            dcs * g * i * (1 - i), dg * (1 - g_raw * g_raw), dcs * c_prev * f * (1 - f), do * o * (1 - o)
+            dcs * g * i * (1 - i), dcs * i * (1 - g * g), dcs * c_prev * f * (1 - f), do * o * (1 - o)
         ], axis=1)
         if kind == "ln_lstm":
             dzb, a, b = _ln_back(dz.reshape(B, 4, u), gg.reshape(4, u), lnc)
@@ -470,9 +466,8 @@ def forward(p: dict, spec: dict, X, times=None, lengths=None, train=False, rng=N
         elif kind == "lstm" and lengths is None:
             out, hT, steps = _plain_lstm_forward(p, pre, u, cur)
         else:
-            out, hT, steps = _lstm_forward(p, pre, kind, u, cur, times, lengths,
-                                           spec.get("cell_keep", 1.0), rng, train)
-        om = _mask(rng, out.shape, spec.get("cell_keep", 1.0), train) if kind == "gru" else None
+            out, hT, steps = _lstm_forward(p, pre, kind, u, cur, times, lengths)
+        om = _mask(rng, out.shape, spec.get("cell_keep", 1.0), train) if kind in ("gru", "ln_lstm") else None
         if om is not None:
             if lengths is not None:
                 raise ValueError("output dropout is not supported with variable lengths")

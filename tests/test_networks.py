@@ -28,6 +28,10 @@ def test_gradients_match_finite_differences(spec, opts):
     T, B = opts.get("T", 5), 4
     p = N.init_params(spec, 1)
     rng = np.random.default_rng(3)
+    # Zero biases would put units whose inputs are all dropped on the bend of the ReLU.
+    for name in p:
+        if N.trainable(name):
+            p[name] = p[name] + rng.uniform(0.01, 0.1, p[name].shape)
     X = rng.normal(size=(B, T, spec["in_features"]))
     y = rng.normal(size=(B, T, spec["n_out"]) if opts.get("seq") else (B, spec["n_out"]))
     times = rng.uniform(-5, 5, size=(B, T)) if opts.get("times") else None
@@ -101,7 +105,7 @@ def test_plain_lstm_path_equals_general_path():
     d_out = rng.normal(size=(6, 7, 4))
     d_final = rng.normal(size=(6, 4))
     out_a, h_a, cache_a = N._plain_lstm_forward(p, "lstm_0", 4, X)
-    out_b, h_b, cache_b = N._lstm_forward(p, "lstm_0", "lstm", 4, X, None, None, 1.0, rng, False)
+    out_b, h_b, cache_b = N._lstm_forward(p, "lstm_0", "lstm", 4, X, None, None)
     np.testing.assert_allclose(out_a, out_b, rtol=1e-12, atol=1e-12)
     np.testing.assert_allclose(h_a, h_b, rtol=1e-12, atol=1e-12)
     g_a, g_b = {}, {}
