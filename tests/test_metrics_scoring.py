@@ -77,7 +77,7 @@ def _sig(z):
 
 def test_energy_scorer_matches_a_plain_loop(spark, small_dir):
     params = energy.stored_lstm(spark, small_dir)
-    got = energy.forecasts_with_windows(spark, small_dir).select("x_rows", "forecast").limit(40).collect()
+    got = energy.forecasts_with_windows(spark, small_dir, ["x_rows"]).limit(40).collect()
     W, b = params["lstm_0/kernel"], params["lstm_0/bias"]
     K, c0 = params["output/kernel"], params["output/bias"]
     for r in got:
