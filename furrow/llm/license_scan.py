@@ -1,10 +1,11 @@
 """Licence scan with a positional index of rare licence words.
 
-The index lists where each word of the licence notices stands in them. A
-text's rarest licence words are looked up; if several point to the same start
-of the same notice, the notice's mandatory phrases are checked there and the
-rest of its words are compared. Plain phrases such as "mit license" are found
-wherever their words follow each other.
+The index lists where each word of the licence notices stands in them. Texts
+with two words of a mandatory phrase at the right distance are looked at: if
+several of the phrases' rarest words point to the same start of the same
+notice, its mandatory phrases are checked there and the rest of its words are
+compared. Plain phrases such as "mit license" are found wherever their words
+follow each other.
 """
 
 from __future__ import annotations
@@ -84,12 +85,30 @@ class Index:
                 keys.append((int(at[0]), phrase))
             self.keys.append(keys)
         self.weight = weight
+        self.mandatory = [set(np.concatenate([p for _, p in keys] or [words]).tolist()) for keys, words in zip(self.keys, self.words)]
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for n, words in enumerate(self.words):
             for at, word in enumerate(words.tolist()):
                 self.postings.setdefault(word, []).append((n, at))
         self.known = np.array(sorted(self.postings), np.uint64)
 
+    def likely(self, words: np.ndarray) -> np.ndarray:
+        """Places in ``words`` where a notice can stand: those of its first
+        mandatory phrase's rarest word with the next rarest at the right
+        distance, however frequent both are."""
+        found = []
+        for keys, whole in zip(self.keys, self.words):
+            if not keys:
+                found.append(np.flatnonzero(np.isin(words, whole)))
+                continue
+            phrase = keys[0][1]
+            rarest = sorted(range(len(phrase)), key=lambda k: -self.weight[int(phrase[k])])
+            a, b = rarest[0], rarest[min(1, len(phrase) - 1)]
+            at = np.flatnonzero(words == phrase[a])
+            at = at[(at + b - a >= 0) & (at + b - a < len(words))]
+            found.append(at[words[at + b - a] == phrase[b]])
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
+
     def match(self, words: np.ndarray, at: np.ndarray) -> list[tuple[str, int, float]]:
         """(label, start, share of the notice's words in place) in one text's
         ``words``, of which ``at`` are licence words."""
@@ -97,7 +116,7 @@ class Index:
         rare: dict[int, list[int]] = {}
         for w in own:
             for n in {n for n, _ in self.postings[w]}:
-                if len(rare.setdefault(n, [])) < self.anchors:
+                if w in self.mandatory[n] and len(rare.setdefault(n, [])) < self.anchors:
                     rare[n].append(w)
         chosen = {(n, w) for n, ws in rare.items() for w in ws}
         hits: dict[tuple[int, int], set[int]] = {}
@@ -107,7 +126,7 @@ class Index:
                     hits.setdefault((n, place - where), set()).add(w)
         found = []
         for (n, start), agree in hits.items():
-            if len(agree) < min(2, len(self.words[n])):
+            if len(agree) < min(2, len(self.mandatory[n])):
                 continue
             if all(start + k >= 0 and np.array_equal(words[start + k:start + k + len(p)], p) for k, p in self.keys[n]):
                 a, b = max(0, start), min(len(words), start + len(self.words[n]))
@@ -116,7 +135,7 @@ class Index:
         return found
 
 
-def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = None, anchors: int = 6, common: float = 0.05) -> DataFrame:
+def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = None, anchors: int = 6) -> DataFrame:
     """Licence findings for every row of ``docs`` (doc_id, text; others are
     ignored).
 
@@ -124,10 +143,9 @@ def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = Non
     number, smallest and largest start of phrase places; base_labels and labels
     are sorted and joined by commas, the latter with the notices' labels;
     score is the largest share of a found notice's words that stand in place,
-    or 0. ``notices`` found are (label, start, share). Of each notice the
-    ``anchors`` rarest words that a text has are looked up. A word in more than
-    the share ``common`` of all texts doesn't make a text worth looking up on
-    its own. Null texts count as empty.
+    or 0. ``notices`` found are (label, start, share). Of each notice's
+    mandatory words the ``anchors`` rarest that a text has are looked up, so
+    what is found doesn't depend on the other texts. Null texts count as empty.
     """
     notices = NOTICES if notices is None else notices
     phrases = [(_hashes(p), label) for p, label in PHRASES.items()]
@@ -155,11 +173,10 @@ def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = Non
     rows = counted.get(-1, 0)
     often = np.array([counted.get(i, 0) for i in range(len(vocabulary))])
     index = Index(notices, {w: float(np.log((rows + 1) / (n + 1))) for w, n in zip(vocabulary.tolist(), often.tolist())}, anchors)
-    telling = often <= common * rows if rows >= 100 else np.ones(len(vocabulary), bool)
 
     def find(batches):
         for batch in batches:
-            for i, j, words, bounds, slot, hit in texts(batch):
+            for i, j, words, bounds, _, hit in texts(batch):
                 left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
                 m = j - i
                 base = [(_places(words, left, p), label) for p, label in phrases]
@@ -174,7 +191,7 @@ def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = Non
                         labels[x].add(label)
                 found = [[] for _ in range(m)]
                 owner = np.searchsorted(bounds, hit, "right") - 1
-                for x in np.unique(owner[telling[slot[hit]]]).tolist():
+                for x in np.unique(np.searchsorted(bounds, index.likely(words), "right") - 1).tolist():
                     a, b = np.searchsorted(owner, [x, x + 1])
                     found[x] = index.match(words[bounds[x]:bounds[x + 1]], hit[a:b] - bounds[x])
                 yield pa.record_batch({

@@ -48,3 +48,19 @@ def test_notices_are_found_with_small_changes(spark):
         assert label in r.labels.split(",") and (label or r.labels == "")
         assert r.score == (0 if not label else 1) or r.doc_id == 90 and 0.9 < r.score < 1
     assert license_scan.scan(df.limit(0)).collect() == []
+
+
+def test_a_footer_of_most_texts_is_found(spark):
+    rng = random.Random(8)
+    prose = lambda: " ".join(rng.choice(["river", "stone", "cloud", "field"]) for _ in range(40))
+    footer = license_scan.NOTICES["isc"][0]
+    df = spark.createDataFrame([(i, prose() + (". " + footer if i % 3 else "")) for i in range(240)], "doc_id long, text string")
+    for r in license_scan.scan(df).collect():
+        assert (r.labels, r.score) == (("isc", 1) if r.doc_id % 3 else ("", 0))
+
+
+def test_a_notice_is_found_whatever_rare_words_stand_elsewhere(spark):
+    notice, (phrase,) = license_scan.NOTICES["mit-notice"]
+    others = " ".join(w for w in notice.split() if w not in phrase.split())
+    df = spark.createDataFrame([(1, f"{others} and then {phrase}")] + [(i, phrase) for i in range(2, 50)], "doc_id long, text string")
+    assert {r.labels for r in license_scan.scan(df).collect()} == {"mit-notice"}
