@@ -126,10 +126,11 @@ def components(links: DataFrame) -> DataFrame:
     themselves; the root is a component's smallest node.
 
     Each pass merges the links of one node, then lets every node point to its
-    root's root. Rows are spread by the node, of which each has few, never by
-    the root, which may have very many.
+    root's root; the last pass is one that finds no root to be a node itself.
+    Rows are spread by the node, of which each has few, never by the root,
+    which may have very many.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"), F.lit(False).alias("moved")).where("node != root")
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"), F.lit(True).alias("moved")).where("node != root")
     while True:
         merged = materialize(edges.repartition(shuffle_partitions(links), "node").mapInArrow(_contract, "node long, root long, moved boolean"), "components")
         if merged.where("moved").first() is None:

@@ -94,6 +94,13 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(1, 301)}, **{x: 1000 for x in range(1001, 1400)}, 2001: 2000}
 
 
+def test_components_of_one_short_chain(spark):
+    # Many numberings, as the links of some meet in one partition at once.
+    for k in range(0, 60, 10):
+        chain = spark.createDataFrame([(k + 3, k + 2), (k + 2, k + 1)], "a long, b long")
+        assert {r.node: r.root for r in links.components(chain).collect()} == {k + 2: k + 1, k + 3: k + 1}
+
+
 def test_words_and_shingles_of_odd_texts():
     import pyarrow as pa
     texts = ["", None, "a", "A b", "x" * 3000, "p q r s t", "  p q r s T\n"]
