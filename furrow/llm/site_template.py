@@ -3,7 +3,8 @@
 The element trees of a host's pages are laid over each other. A branch whose
 layout and content hardly vary over the pages, by entropy, belongs to the
 site's template and is removed from each page. Elements that say what they are
-(``article``, ``nav``, ``class="ad"``) are taken at their word first.
+(``article``, ``nav``, ``class="ad"``) are taken at their word first, but a
+wrapper named after a side column doesn't hide an article that stands in it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from furrow.llm.tables import materialize
 
 #: Elements that never hold main text.
 APART = frozenset(
-    "aside button canvas datalist dialog embed footer form head iframe input label map menu meter nav noscript object option progress "
+    "aside button canvas datalist dialog embed footer head iframe input label map menu meter nav noscript object option progress "
     "script select style svg template textarea title video audio".split())
-#: Words in class, id or role that mark a branch as not part of the text.
+#: Words in class, id or role that mark a branch as what readers wrote, articles included.
+COMMENTS = frozenset("comment comments disqus replies".split())
+#: Words in class, id or role that mark a branch as beside the text.
 MARKS = frozenset(
     "ad ads adbox adslot advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices "
@@ -41,7 +44,10 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>?)""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?(?=[\s/>"']|\Z)""", re.I)
 
-NOT_TEXT, NEUTRAL, MAIN, ARTICLE = -1, 0, 1, 2
+#: Roles of text; a page's highest one is its main text. ``NESTED`` and
+#: ``MARKED`` text stands below marked elements or forms, ``FOUND`` text in an
+#: article or main below one.
+NOT_TEXT, NESTED, MARKED, NEUTRAL, FOUND, MAIN, ARTICLE = range(-3, 4)
 
 
 def blocks(html: str) -> tuple[list[tuple[int, int, str]], dict[int, list[str]]]:
@@ -49,7 +55,8 @@ def blocks(html: str) -> tuple[list[tuple[int, int, str]], dict[int, list[str]]]
     of each path. A path is a hash of the elements and classes above."""
     found: list[tuple[int, int, str]] = []
     children: dict[int, list[str]] = {}
-    stack = [("", 0, NEUTRAL)]
+    # Tag, path, role, and the role around the marked elements that it stands in.
+    stack = [("", 0, NEUTRAL, NEUTRAL)]
     text: list[str] = []
 
     def flush():
@@ -60,7 +67,7 @@ def blocks(html: str) -> tuple[list[tuple[int, int, str]], dict[int, list[str]]]
             text.clear()
 
     def close(depth: int):
-        if any(tag not in INLINE for tag, _, _ in stack[depth:]):
+        if any(tag not in INLINE for tag, *_ in stack[depth:]):
             flush()
         del stack[depth:]
 
@@ -107,23 +114,33 @@ def blocks(html: str) -> tuple[list[tuple[int, int, str]], dict[int, list[str]]]
                     break
                 if stack[depth][0] in _IMPLIED[tag]:
                     break
-        role, name = stack[-1][2], tag
+        role, around, name = *stack[-1][2:], tag
         if role != NOT_TEXT:
             marks = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _ATTRIBUTE.finditer(token[3])} if len(token[3]) > 3 else {}
             words = set(re.split(r"[^a-z0-9]+", " ".join(marks.get(k, "") for k in ("class", "id", "role"))))
             name += "." + marks.get("class", "")
-            if tag in APART or "hidden" in marks or (words & MARKS and tag not in ("html", "body")) or tag == "header" and role < ARTICLE:
+            if tag in ("html", "body"):
+                words = set()
+            body = "articlebody" in marks.get("itemprop", "")
+            if tag in APART or "hidden" in marks or words & COMMENTS or (
+                    tag == "header" and role < ARTICLE and all(above != "article" for above, *_ in stack)):
                 role = NOT_TEXT
-            elif tag == "article" or "articlebody" in marks.get("itemprop", ""):
-                role = ARTICLE
-            elif tag == "main" or marks.get("role") == "main":
-                role = max(role, MAIN)
+            else:
+                if tag == "form" or words & MARKS:
+                    role = MARKED if role >= NEUTRAL else NESTED
+                if tag == "article" or body or tag == "main" or marks.get("role") == "main":
+                    if role in (NEUTRAL, MAIN):
+                        role = ARTICLE if tag == "article" or body else MAIN
+                    elif role < NEUTRAL and (around < ARTICLE or tag != "article"):
+                        role = max(around, FOUND)
+                if role >= NEUTRAL:
+                    around = role
         path = stack[-1][1]
         if tag not in INLINE:
             if role != NOT_TEXT:
                 children.setdefault(path, []).append(tag)
             path = hash_text(f"{path}/{name}")
-        stack.append((tag, path, role))
+        stack.append((tag, path, role, around))
     flush()
     return found, children
 
@@ -153,7 +170,7 @@ def template_branches(pages: DataFrame, min_pages: int = 5, min_importance: floa
                 found, children = blocks(html or "")
                 texts: dict[int, list[str]] = {}
                 for path, role, text in found:
-                    if role == NEUTRAL:
+                    if role <= NEUTRAL:
                         texts.setdefault(path, []).append(text)
                 rows += [(host, path, hash_text("\n".join(x)), hash_text(" ".join(children.get(path, [])))) for path, x in texts.items()]
             yield pa.record_batch({k: pa.array([r[i] for r in rows], t) for i, (k, t) in enumerate(
@@ -176,8 +193,10 @@ def main_text(pages: DataFrame, min_pages: int = 5, min_importance: float = 0.2)
 
     Blocks are joined by a line feed in page order; white space in a block
     becomes one space. If a page has an ``article``, its text is the main text,
-    else that of ``main``, else all that isn't marked as something else or part
-    of the site's template. Null html counts as empty; pages without a host
+    else that of ``main``, else that of an ``article`` or ``main`` below an
+    element marked as something else, comments excepted. Other pages give all
+    that isn't marked or part of the site's template, or if there is nothing
+    else, what marked wrappers and forms hold beside the template. Null html counts as empty; pages without a host
     form one site.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
@@ -189,9 +208,10 @@ def main_text(pages: DataFrame, min_pages: int = 5, min_importance: float = 0.2)
             texts = []
             for html, branches in zip(batch.column("html").to_pylist(), batch.column("branches").to_pylist()):
                 found, _ = blocks(html or "")
-                best = max((role for _, role, _ in found), default=NEUTRAL)
                 low = set(branches or ())
-                texts.append("\n".join(t for path, role, t in found if role == best and (role != NEUTRAL or path not in low)))
+                own = [(role, t) for path, role, t in found if role > NEUTRAL or path not in low]
+                best = max((role for role, _ in own), default=NEUTRAL)
+                texts.append("\n".join(t for role, t in own if role == best))
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 

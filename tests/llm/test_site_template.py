@@ -20,6 +20,18 @@ def test_marked_pages():
     assert text(page) == "Title & more!\nBold text a b\n2 < 3 cd\none\ntwo\nx\ny"
 
 
+def test_articles_in_marked_wrappers():
+    story = "<article><header><h1>T</h1></header><p>story</p><div class=share>x</div></article>"
+    for wrapper in ("div class=content-sidebar-wrap", "form id=page", "div class=search-on"):
+        tag = wrapper.split()[0]
+        assert text(f"<p>Home</p><{wrapper}>{story}</{tag}>") == "T\nstory"
+        assert text(f"<p>Home</p><{wrapper}><main>{story}</main></{tag}>") == "T\nstory"
+        assert text(f"<main><{wrapper}>{story}</{tag}></main>") == "T\nstory"
+        assert text(f"{story}<{wrapper}><article>teaser</article></{tag}>") == "T\nstory"
+        assert text(f"<{wrapper}><p>story</p><div class=ad>x</div></{tag}>") == "story"
+    assert text(f"<p>Home</p><div class=comments>{story}</div>") == "Home"
+
+
 def test_odd_markup():
     assert text("") == "" and text("plain  text") == "plain text"
     assert text("a < b <") == "a < b <"
