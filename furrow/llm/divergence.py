@@ -2,7 +2,8 @@
 
 A text's character classes and common words are compared with the averages of
 all documents of its language by Jensen-Shannon distance, after plain rules on
-length and repetition. Everything is built-in DataFrame functions.
+length and repetition. How far common words may be off follows from how far
+they are in the language's other texts. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ COMMON_WORDS = {
 }
 SPACE = r"\x20\x09-\x0D"
 CLASSES = 5
+#: Interquartile range of distance * sqrt(words) if chance alone picks the words.
+CHANCE_SPREAD = 0.4
 
 
 def bound(value: Column, use) -> Column:
@@ -89,14 +92,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
         _count(text, r"[^\p{N}]+").alias("n_digits"), hits.alias("hits"))
 
 
-def judge(docs: DataFrame, max_class_distance: float = 0.3, max_word_distance: float = 0.4,
+def judge(docs: DataFrame, max_class_distance: float = 0.3, max_word_spread: float = 3.0,
           min_words: int = 10, min_words_compared: int = 50, max_repeat_percent: int = 20) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang; others are ignored).
 
     A text fails the base rules with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` per cent of them in repeated five-word runs. It is
-    kept if it passes these and is no farther than the limits from the averages
-    of its language. Texts under ``min_words_compared`` words are too short
+    kept if it passes these and is near the averages of its language: by
+    character classes up to ``max_class_distance``, by common words up to the
+    language's mean distance or, if that is more, ``max_word_spread``
+    interquartile ranges above the upper quartile. As chance takes short texts
+    farther from the average, quartiles are those of distance * sqrt(words). Texts under ``min_words_compared`` words are too short
     for histograms and are judged by the base rules alone. Null texts count as
     empty. Rows without a language listed in ``COMMON_WORDS`` are compared
     with each other by character classes only.
@@ -117,8 +123,14 @@ def judge(docs: DataFrame, max_class_distance: float = 0.3, max_word_distance: f
     class_distance = F.when(long_enough, distance(F.col("classes"), F.col("usual_classes")))
     word_distance = F.when(long_enough & (F.col("known") != ""), distance(F.col("common"), F.col("usual_common")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        class_distance.alias("class_distance"), word_distance.alias("word_distance")).withColumn(
+    rows = rows.select(
+        "known", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        class_distance.alias("class_distance"), word_distance.alias("word_distance"))
+    scaled = F.col("word_distance") * F.sqrt("n_words")
+    spread = rows.groupBy("known").agg(F.avg("word_distance").alias("mean"), F.percentile_approx(scaled, [0.25, 0.75]).alias("quartiles"))
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    limits = spread.select("known", "mean", (high + max_word_spread * F.greatest(high - low, F.lit(CHANCE_SPREAD))).alias("limit"))
+    far = (F.col("word_distance") > F.col("mean")) & (scaled > F.col("limit"))
+    return rows.join(F.broadcast(limits), "known").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-        & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))
+        & ~F.coalesce(far, F.lit(False))).drop("known", "mean", "limit")

@@ -55,5 +55,15 @@ def test_unusual_text_is_dropped_and_usual_text_kept(spark):
     assert kept == set(range(60))
 
 
+def test_long_text_without_common_words_is_dropped(spark):
+    rng = random.Random(6)
+    names = [f"{a}{b}" for a in ("river", "stone", "house", "green") for b in ("side", "bed", "way", "field", "mark")]
+    prose = lambda n: " ".join(rng.choice(divergence.COMMON_WORDS["en"] if rng.random() < 0.23 else names) for _ in range(n))
+    usual = [prose(n) for n in (60, 90, 150, 300, 700, 3000) for _ in range(20)]
+    odd = [" ".join(rng.choice(names) for _ in range(n)) for n in (300, 1000)]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*usual, *odd])], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in divergence.judge(df).where("kept").collect()} == set(range(len(usual)))
+
+
 def test_empty_table(spark):
     assert divergence.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
