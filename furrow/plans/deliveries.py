@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.plans import digits as digit_jobs
 from furrow.plans import rates as rate_jobs
 from furrow.plans import tumours as tumour_jobs
-from furrow.session import run_dir
-from furrow.sources import digits, meters, rates, tumours
+from furrow.session import run_dir, written_at
+from furrow.sources import meters, rates, tumours
 from furrow.sources.tables import read_table
 from furrow.streaming.ingest import current_readings_table
 from furrow.streaming.upsert import append_batch, committed_batches
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def merge_readings(readings: DataFrame, table: str) -> DataFrame:
     """Merge one delivery of raw readings into the current readings table at
     ``table``, with a report on its shape in ``checks``."""
@@ -44,22 +39,19 @@ def load_rate_files(spark: SparkSession, data_dir: str, table: str | None = None
     ``quarantine`` and line counts in ``counts``."""
     table = table or run_dir(spark, "rate-files")
     lines = rate_jobs.raw_lines(spark, data_dir)
-    _write(rates.quarantine_lines(lines), f"{table}/quarantine")
-    _write(rates.ingest_counts(lines), f"{table}/counts")
-    return _write(rates.clean_rates(lines), f"{table}/rates")
+    written_at(rates.quarantine_lines(lines), f"{table}/quarantine")
+    written_at(rates.ingest_counts(lines), f"{table}/counts")
+    return written_at(rates.clean_rates(lines), f"{table}/rates")
 
 
 def load_tumour_samples(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Clean samples in ``samples`` and dropped rows by reason in ``dropped``."""
     table = table or run_dir(spark, "tumour-samples")
-    _write(tumours.drop_counts(read_table(spark, data_dir, "tumour_samples")), f"{table}/dropped")
-    return _write(tumour_jobs.ingest_tumour_samples(spark, data_dir), f"{table}/samples")
+    written_at(tumours.drop_counts(read_table(spark, data_dir, "tumour_samples")), f"{table}/dropped")
+    return written_at(tumour_jobs.ingest_tumour_samples(spark, data_dir), f"{table}/samples")
 
 
 def load_digit_images(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Decoded images in ``images`` and invalid ones with the failed check in
     ``quarantine``."""
-    table = table or run_dir(spark, "digit-images")
-    raw = digit_jobs.raw_images(spark, data_dir)
-    _write(digits.quarantine_images(raw), f"{table}/quarantine")
-    return _write(digits.decode_images(raw), f"{table}/images")
+    return digit_jobs.load_images(digit_jobs.raw_images(spark, data_dir), table or run_dir(spark, "digit-images"))

@@ -11,7 +11,7 @@ from furrow.operators.scoring import score_affine
 from furrow.operators.splits import epoch_batches
 from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
 from furrow.plans.tumours import minmax_apply, minmax_fit, stored_weights
-from furrow.session import run_dir
+from furrow.session import run_dir, written_at
 from furrow.sources import checkpoints as ck
 from furrow.sources import digits
 from furrow.sources.tables import read_table
@@ -28,6 +28,13 @@ def ingest_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return digits.decode_images(raw_images(spark, data_dir))
 
 
+def load_images(raw: DataFrame, table: str) -> DataFrame:
+    """Write decoded images to ``images`` and invalid ones, with the check they
+    failed, to ``quarantine`` below ``table``; returns the decoded ones."""
+    written_at(digits.quarantine_images(raw), f"{table}/quarantine")
+    return written_at(digits.decode_images(raw), f"{table}/images")
+
+
 def digit_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel position scaled with min and max of the training subset."""
     d = ingest_digit_images(spark, data_dir).withColumn("features", F.col("features").cast("array<double>"))
@@ -74,8 +81,7 @@ def digit_softmax_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     from pyspark.ml.functions import array_to_vector
 
     out_dir = out_dir or run_dir(spark, "digit_softmax_job")
-    d = ingest_digit_images(spark, data_dir, quarantine_table=f"{out_dir}/quarantine",
-                            out_table=f"{out_dir}/decoded")
+    d = load_images(raw_images(spark, data_dir), out_dir)
     train = d.where(F.col("subset") == "train").select(
         array_to_vector(F.col("features").cast("array<double>")).alias("fv"), "label")
     lr = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial", maxIter=100,

@@ -33,7 +33,7 @@ def rate_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.ingest_counts(raw_lines(spark, data_dir))
 
 
-def rate_align_series(spark: SparkSession, data_dir: str, left: str = "USD", right: str = "GBP") -> DataFrame:
+def rate_align_series(spark: SparkSession, data_dir: str, left: str = "HKD", right: str = "HUF") -> DataFrame:
     """Dates on which both currencies have a clean rate, with both rates."""
     c = ingest_rate_files(spark, data_dir).where(F.col("currency").isin(left, right))
     g = c.groupBy("rate_date").agg(
@@ -101,7 +101,7 @@ def joint_series(clean: DataFrame, currencies: list[str]) -> DataFrame:
     return g.where(ok).withColumn("series", F.lit(0))
 
 
-def rate_multivariate_windows(spark: SparkSession, data_dir: str, currencies=("USD", "GBP"),
+def rate_multivariate_windows(spark: SparkSession, data_dir: str, currencies=("HKD", "HUF"),
                               L: int = 7, H: int = 1, A: int = 4) -> DataFrame:
     """Windows over the common dates of several currencies, one feature each."""
     cur = list(currencies)
@@ -161,7 +161,7 @@ FROM p WHERE d IS NULL OR r IS NULL
 
 ALIGNED_RATES_SQL = CLEAN_RATES_CTE + """
 SELECT a.rate_date, a.rate AS left_rate, b.rate AS right_rate
-FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency = 'USD' AND b.currency = 'GBP'
+FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency = 'HKD' AND b.currency = 'HUF'
 """
 
 TIME_FEATURES_SQL = CLEAN_RATES_CTE + """
@@ -226,7 +226,7 @@ FROM sp GROUP BY split
 
 MULTIVARIATE_WINDOWS_SQL = CLEAN_RATES_CTE + """
 , j AS (SELECT a.rate_date, [a.rate, b.rate] AS v FROM clean a JOIN clean b
-        ON a.rate_date = b.rate_date AND a.currency = 'USD' AND b.currency = 'GBP')
+        ON a.rate_date = b.rate_date AND a.currency = 'HKD' AND b.currency = 'HUF')
 , w AS (SELECT rate_date AS anchor_date,
     list(v ORDER BY rate_date) OVER (ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS x,
     list(v ORDER BY rate_date) OVER (ORDER BY rate_date ROWS BETWEEN 4 FOLLOWING AND 4 FOLLOWING) AS y FROM j)

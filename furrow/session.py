@@ -52,9 +52,13 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+def written_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back, so
     that later steps neither recompute it nor hold it in a cache."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written_at(df, run_dir(df.sparkSession, job))

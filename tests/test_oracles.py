@@ -73,4 +73,6 @@ def _con(data_dir):
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     df = job(spark, data_dir)
-    assert_same_rows(rows_of_spark(df), rows_of_duckdb(_con(data_dir), sql, df.columns))
+    found = rows_of_spark(df)
+    assert found or which == "odd_dir", "a comparison without rows shows nothing"
+    assert_same_rows(found, rows_of_duckdb(_con(data_dir), sql, df.columns))
