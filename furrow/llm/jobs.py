@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, similarity_join, site_template, sliced_index
+from furrow.llm import collocations, divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, similarity_join, site_template, sliced_index
 from furrow.sources.tables import read_table
 
 #: Two thirds of the tokens come from curated sources and a third from the crawl; half of each is English.
@@ -89,3 +89,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
     return pieces.encode_texts(read_table(spark, data_dir, "documents"), piece_model())
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language in the documents."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

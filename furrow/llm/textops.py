@@ -1,8 +1,9 @@
 """NumPy kernels over the UTF-8 bytes of an Arrow string column.
 
 Words are maximal runs of bytes that are not white space (space, tab to
-carriage return). Everything works on chunks of about a megabyte of text, so
-memory does not grow with a batch; one very long text is a chunk of its own.
+carriage return). Everything works on chunks of a quarter of a megabyte of text,
+so memory does not grow with a batch. A longer text is a chunk of its own, of
+which only the places and hashes of its words are held whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -25,14 +26,17 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < n."""
-    if len(_powers["up"]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    """base**i and base**-i modulo 2**64 for i < n; only short tables are kept."""
+    if n <= len(_powers["up"]):
+        return _powers["up"][:n], _powers["down"][:n]
+    made = {}
+    for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+        steps = np.full(max(n, 2 * CHUNK_BYTES + 1), base, np.uint64)
+        steps[0] = 1
+        made[name] = np.multiply.accumulate(steps)
+    if n <= 2 * CHUNK_BYTES + 1:
+        _powers.update(made)
+    return made["up"][:n], made["down"][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -82,10 +86,31 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _IS_SP
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word; A-Z count as a-z."""
-    up, down = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        a = int(starts[i])
+        j = int(np.searchsorted(ends, a + CHUNK_BYTES, "right"))
+        if j <= i:
+            out[i] = _long_word(data[a:ends[i]])
+            i += 1
+            continue
+        up, down = _power_tables(int(ends[j - 1]) - a + 1)
+        total = np.zeros(len(up), np.uint64)
+        np.cumsum(_BYTE_CODE[data[a:ends[j - 1]]] * up[:-1], out=total[1:])
+        out[i:j] = (total[ends[i:j] - a] - total[starts[i:j] - a]) * down[starts[i:j] - a]
+        i = j
+    return mix(out)
+
+
+def _long_word(word: np.ndarray) -> int:
+    """The sum that ``word_hashes`` mixes, for a word longer than a chunk."""
+    up, _ = _power_tables(CHUNK_BYTES)
+    total = 0
+    for a in range(0, len(word), CHUNK_BYTES):
+        part = word[a:a + CHUNK_BYTES]
+        total += pow(_BASE, a, 1 << 64) * int((_BYTE_CODE[part] * up[:len(part)]).sum(dtype=np.uint64))
+    return total % (1 << 64)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +118,6 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tupl
     the units' offsets. ``bounds`` holds each unit's first word, then the end.
     A unit with fewer words gives its whole sequence as one; one without words
     gives nothing."""
-    n = len(words)
     count = np.diff(bounds)
     left = np.repeat(bounds[1:], count) - np.arange(bounds[0], bounds[-1])
     words = words[bounds[0]:bounds[-1]]
@@ -105,7 +129,6 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tupl
     short = (count > 0) & (count < size)
     keep[(bounds[:-1] - bounds[0])[short]] = True
     made = np.where(count >= size, count - size + 1, (count > 0).astype(count.dtype))
-    del n
     return mix(h[keep]), np.concatenate([[0], np.cumsum(made)])
 
 
