@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import collocations, divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, similarity_join, site_template, sliced_index
+from furrow.llm import collocations, divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, similarity_join, site_template, sliced_index, token_alignment
 from furrow.sources.tables import read_table
 
 #: Two thirds of the tokens come from curated sources and a third from the crawl; half of each is English.
@@ -24,6 +24,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def tokenizer_pair() -> token_alignment.Pair:
+    """A byte-level and a SentencePiece vocabulary in the same folder."""
+    return token_alignment.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model())
+
+
 def identify_documents(docs: DataFrame) -> DataFrame:
     """Documents declare a language and have a source in place of a host."""
     return language_id.identify(docs, F.col("lang"), F.col("source"), F.lit(None).cast("string"))
@@ -94,3 +99,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of every language in the documents."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document."""
+    return token_alignment.align(read_table(spark, data_dir, "documents"), tokenizer_pair())

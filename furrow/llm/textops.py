@@ -16,8 +16,9 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
-_BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
+EXACT = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FOLDED = EXACT.copy()
+FOLDED[ord("A"):ord("Z") + 1] = EXACT[ord("a"):ord("z") + 1]
 _POSITION_CODE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, bool)
@@ -62,11 +63,12 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def chunks(data: np.ndarray, offsets: np.ndarray, size: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first text, last text + 1, bytes, offsets) of runs of whole texts."""
+    size = size or CHUNK_BYTES
     i, n = 0, len(offsets) - 1
     while i < n:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + CHUNK_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         j = min(j, n)
         yield i, j, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         i = j
@@ -84,32 +86,32 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _IS_SP
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word; A-Z count as a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, code: np.ndarray = FOLDED) -> np.ndarray:
+    """A 64-bit hash of each word; A-Z count as a-z unless ``code`` is EXACT."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         a = int(starts[i])
         j = int(np.searchsorted(ends, a + CHUNK_BYTES, "right"))
         if j <= i:
-            out[i] = _long_word(data[a:ends[i]])
+            out[i] = _long_word(data[a:ends[i]], code)
             i += 1
             continue
         up, down = _power_tables(int(ends[j - 1]) - a + 1)
         total = np.zeros(len(up), np.uint64)
-        np.cumsum(_BYTE_CODE[data[a:ends[j - 1]]] * up[:-1], out=total[1:])
+        np.cumsum(code[data[a:ends[j - 1]]] * up[:-1], out=total[1:])
         out[i:j] = (total[ends[i:j] - a] - total[starts[i:j] - a]) * down[starts[i:j] - a]
         i = j
     return mix(out)
 
 
-def _long_word(word: np.ndarray) -> int:
+def _long_word(word: np.ndarray, code: np.ndarray) -> int:
     """The sum that ``word_hashes`` mixes, for a word longer than a chunk."""
     up, _ = _power_tables(CHUNK_BYTES)
     total = 0
     for a in range(0, len(word), CHUNK_BYTES):
         part = word[a:a + CHUNK_BYTES]
-        total += pow(_BASE, a, 1 << 64) * int((_BYTE_CODE[part] * up[:len(part)]).sum(dtype=np.uint64))
+        total += pow(_BASE, a, 1 << 64) * int((code[part] * up[:len(part)]).sum(dtype=np.uint64))
     return total % (1 << 64)
 
 
@@ -146,6 +148,12 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values[keep], kept[offsets]
 
 
+def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions of runs with given starts and lengths, one after the other."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of each unit's values modulo 2**64."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
