@@ -1,10 +1,9 @@
 """Phrases whose words stand together more often than chance explains.
 
-Each task counts word sequences in a shallow trie: a node for a phrase's first
-words, and under it containers that hash whole phrases to counts. A container
-that fills up bursts into smaller ones, and when memory runs short the fullest
-leave the task as sorted runs. Spark brings the runs of a node together and adds
-them up.
+Phrases form a trie: each is a node, the phrase without its last word, and that
+word. A task counts such steps in containers that hash them to counts, spread by
+node. A container that fills up bursts into smaller ones, and when memory runs
+short the fullest leave the task as sorted runs, which Spark adds up.
 
 Longer phrases can only be frequent where every pair of neighbouring words is,
 so pairs are counted first and the others only between frequent pairs.
@@ -14,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,65 +35,74 @@ _BREAK = _GAP.copy()
 _BREAK[[9, 32]] = False
 
 
+#: Nodes, words, and phrases as 64-bit hashes, and counts.
+Run = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def below(node: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The phrases that words give below their nodes."""
+    return X.mix(node + X.mix(word + np.uint64(0x2545F4914F6CDD1D)))
+
+
 class PhraseTrie:
-    """Counts of phrases in one task, about ``room`` of them at once at most.
-    A phrase is a 64-bit hash under a node number of 32 bits."""
+    """Counts of phrases in one task, about ``room`` of them at once at most."""
 
-    bits = 4  # of the node number, which one level of the trie looks at
+    bits = 4  # of the node, which one level of containers looks at
 
     def __init__(self, room: int = 1_500_000, container: int = 200_000):
         self.room, self.container = room, container
         self.burst = {(0, 0)}
-        self.held: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        self.new: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.held: dict[tuple[int, int], Run] = {}
+        self.new: list[Run] = []
         self.waiting = 0
 
-    def add(self, node: np.ndarray, phrase: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def add(self, *run: np.ndarray) -> Iterator[Run]:
         """Count phrases; gives the runs that have to leave."""
-        self.new.append((node, phrase, n))
-        self.waiting += len(node)
+        self.new.append(run)
+        self.waiting += len(run[0])
         if self.waiting >= self.room // 2:
             yield from self._settle()
 
-    def _settle(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _settle(self) -> Iterator[Run]:
         if self.new:
             new, self.new, self.waiting = self.new, [], 0
-            self._place(*(np.concatenate(x) for x in zip(*new)), 0, 0)
-        while sum(len(x[1]) for x in self.held.values()) > self.room // 2:
-            yield self.held.pop(max(self.held, key=lambda k: len(self.held[k][1])))
+            self._place(tuple(np.concatenate(x) for x in zip(*new)), 0, 0)
+        while sum(len(x[0]) for x in self.held.values()) > self.room // 2:
+            yield self.held.pop(max(self.held, key=lambda k: len(self.held[k][0])))
 
-    def _place(self, node: np.ndarray, phrase: np.ndarray, n: np.ndarray, depth: int, at: int) -> None:
+    def _place(self, run: Run, depth: int, at: int) -> None:
         """Put rows below the place ``at`` of a level."""
-        if not len(node):
+        if not len(run[0]):
             return
         if (depth, at) not in self.burst:
-            node, phrase, n = _merge(self.held.pop((depth, at), None), node, phrase, n)
-            if len(node) <= self.container or depth == 32 // self.bits:
-                self.held[depth, at] = node, phrase, n
+            run = _merged(self.held.pop((depth, at), None), run)
+            if len(run[0]) <= self.container or depth == 32 // self.bits:
+                self.held[depth, at] = run
                 return
             self.burst.add((depth, at))
         width = 1 << self.bits
-        child = ((node >> np.uint32(32 - self.bits * (depth + 1))) & np.uint32(width - 1)).astype(np.uint8)
+        child = ((run[0] >> np.uint64(64 - self.bits * (depth + 1))) & np.uint64(width - 1)).astype(np.uint8)
         order = np.argsort(child, kind="stable")
         edges = np.searchsorted(child[order], np.arange(width + 1))
         for c in range(width):
             part = order[edges[c]:edges[c + 1]]
-            self._place(node[part], phrase[part], n[part], depth + 1, at << self.bits | c)
+            self._place(tuple(x[part] for x in run), depth + 1, at << self.bits | c)
 
-    def finish(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def finish(self) -> Iterator[Run]:
         yield from self._settle()
         yield from self.held.values()
         self.held = {}
 
 
-def _merge(held, node, phrase, n):
+def _merged(held: Run | None, run: Run) -> Run:
     """Rows of a container with new ones, sorted by phrase and added up."""
     if held is not None:
-        node, phrase, n = (np.concatenate(x) for x in zip(held, (node, phrase, n)))
+        run = tuple(np.concatenate(x) for x in zip(held, run))
+    node, word, phrase, n = run
     order = np.argsort(phrase)
     phrase = phrase[order]
     first = np.flatnonzero(np.concatenate([[True], phrase[1:] != phrase[:-1]]))
-    return node[order[first]], phrase[first], np.add.reduceat(n[order], first)
+    return node[order[first]], word[order[first]], phrase[first], np.add.reduceat(n[order], first)
 
 
 def _language_key(lang: str) -> int:
@@ -112,14 +121,15 @@ class Pieces:
         breaks = np.concatenate([[0], np.cumsum(_BREAK[data])])
         self.piece = breaks[self.starts] + np.repeat(np.arange(len(n)), n)
 
+        self.phrases = [below(np.zeros(1, np.uint64), self.lang)]
+
     def hashes(self, size: int) -> np.ndarray:
-        """Hash of the ``size`` words from each place on; 0 words give the
-        language itself."""
-        count = max(0, len(self.words) - size + 1) if size else len(self.words)
-        total = self.lang[:count] + np.uint64(size)
-        for j in range(size):
-            total = total + self.words[j:j + count] * X._POSITION_CODE[j]
-        return X.mix(total)
+        """The phrase of ``size`` words from each place on; that of no words is
+        the language's."""
+        while len(self.phrases) <= size:
+            k = len(self.phrases)
+            self.phrases.append(below(self.phrases[-1][:max(0, len(self.words) - k + 1)], self.words[k - 1:]))
+        return self.phrases[size]
 
     def together(self, size: int) -> np.ndarray:
         """Whether ``size`` words from each place on stand in one piece."""
@@ -154,89 +164,100 @@ def _marks(phrases: DataFrame) -> np.ndarray:
     return marks
 
 
-def _counted(docs: DataFrame, phrases, least: int) -> DataFrame:
-    """(phrase, n) of all phrases that occur ``least`` times or more.
-    ``phrases`` gives arrays of nodes, phrases and counts for some pieces."""
-    def count(batches):
-        trie = PhraseTrie()
-
-        def run(x):
-            return pa.record_batch({"node": pa.array(x[0].view(np.int32)), "phrase": pa.array(x[1].view(np.int64)), "n": pa.array(x[2])})
-
-        for batch in batches:
-            for pieces, _ in _pieces(batch):
-                for node, phrase, n in phrases(pieces):
-                    yield from map(run, trie.add(node, phrase, n))
-        yield from map(run, trie.finish())
-
-    runs = docs.mapInArrow(count, "node int, phrase long, n long").repartition("node")
-    return materialize(runs.groupBy("node", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase", "n"), "phrase-counts")
+class Seen:
+    """Remembers hashes; sometimes forgets one."""
 
+    def __init__(self, bits: int = 20):
+        self.slots = np.zeros(1 << bits, np.uint64)
 
-def _node(h: np.ndarray) -> np.ndarray:
-    return (h >> np.uint64(32)).astype(np.uint32)
+    def first(self, keys: np.ndarray) -> np.ndarray:
+        """Places of the keys that are new."""
+        _, at = np.unique(keys, return_index=True)
+        slot = (keys[at] & np.uint64(len(self.slots) - 1)).astype(np.int64)
+        at, slot = (x[self.slots[slot] != keys[at]] for x in (at, slot))
+        self.slots[slot] = keys[at]
+        return at
 
 
-def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(phrase, n) for every phrase of up to five words that ``docs`` (lang,
-    text) hold ``least`` times or more, and for every language with so many
-    words, counted as its phrase of no words. Phrases are 64-bit hashes."""
-    def short(p: Pieces):
-        lang, n = np.unique(p.hashes(0), return_counts=True)
-        yield _node(lang), lang, n
-        for h in (p.hashes(1), p.hashes(2)[p.together(2)]):
-            yield _node(h), h, np.ones(len(h), np.int64)
+def _keyed(steps: DataFrame) -> DataFrame:
+    """Add each step's ``phrase``."""
+    def key(batches):
+        for batch in batches:
+            node, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("node", "word"))
+            yield batch.append_column("phrase", pa.array(below(node, word).view(np.int64)))
 
-    few = _counted(docs, short, least)
-    marks = _marks(few)
+    return steps.mapInArrow(key, "node long, word long, n long, phrase long")
 
-    def long(p: Pieces):
-        pair = p.together(2)
-        pair[pair] = _is_in(marks, p.hashes(2)[pair])
-        good = pair
-        node = _node(p.hashes(3))
-        for size in range(3, LONGEST + 1):
-            good = good[:-1] & pair[size - 2:]
-            at = np.flatnonzero(good)
-            yield node[at], p.hashes(size)[at], np.ones(len(at), np.int64)
 
-    return few.unionByName(_counted(docs, long, least))
+def _steps(run: Run) -> pa.RecordBatch:
+    node, word, _, n = run
+    return pa.record_batch({"node": pa.array(node.view(np.int64)), "word": pa.array(word.view(np.int64)), "n": pa.array(n), "text": pa.nulls(len(n), pa.string())})
 
 
-def _spelled(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(phrase, lang, root, words, size, cuts) for at least every phrase of two
-    words or more in ``counts``; each cut holds the hashes of both its parts."""
-    marks = _marks(counts)
-    cuts_type = pa.list_(pa.struct([("left", pa.int64()), ("right", pa.int64())]))
+def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """(node, word, n, phrase) for every phrase of up to five words that
+    ``docs`` (lang, text) hold ``least`` times or more, and (word, text) for at
+    least their words. A language is a step from node 0 that counts its words."""
+    form = "node long, word long, n long, text string"
 
-    def spell(batches):
-        seen = np.zeros(0, np.uint64)
+    def count_short(batches):
+        trie = PhraseTrie()
+        for batch in batches:
+            for p, _ in _pieces(batch):
+                lang, n = np.unique(p.lang, return_counts=True)
+                root = np.zeros(len(lang), np.uint64)
+                pair = np.flatnonzero(p.together(2))
+                for run in ((root, lang, below(root, lang), n), (p.hashes(0), p.words, p.hashes(1), np.ones(len(p.words), np.int64)),
+                            (p.hashes(1)[pair], p.words[pair + 1], p.hashes(2)[pair], np.ones(len(pair), np.int64))):
+                    yield from map(_steps, trie.add(*run))
+        yield from map(_steps, trie.finish())
+
+    def frequent(steps):
+        return steps.groupBy("node", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+    # Both keys of a step spread it, so a word that very many phrases begin with is no burden. Runs are summed already, so they go out as they are.
+    short = docs.mapInArrow(count_short, form).select("node", "word", "n").repartition("node", "word")
+    short = materialize(_keyed(frequent(short)), "short-phrases")
+    marks = _marks(short)
+
+    def count_long(batches):
+        trie, seen = PhraseTrie(), Seen()
         for batch in batches:
             for p, called in _pieces(batch):
-                h = [p.hashes(k) for k in range(LONGEST + 1)]
-                good = p.together(2)
-                good[good] = _is_in(marks, h[2][good])
-                pair = good
-                for size in range(2, LONGEST + 1):
-                    if size > 2:
-                        good = good[:-1] & pair[size - 2:]
+                known = np.flatnonzero(_is_in(marks, p.hashes(1)))
+                new = known[seen.first(p.words[known])]
+                names = [p.data[a:b].tobytes().lower().decode() for a, b in zip(p.starts[new].tolist(), p.ends[new].tolist())]
+                langs = np.array(list(called), np.uint64)
+                langs = langs[seen.first(langs)]
+                words = np.concatenate([p.words[new], langs])
+                yield pa.record_batch({"node": pa.nulls(len(words), pa.int64()), "word": pa.array(words.view(np.int64)), "n": pa.nulls(len(words), pa.int64()),
+                                       "text": pa.array(names + [called[k] for k in langs.tolist()], pa.string())})
+                pair = p.together(2)
+                pair[pair] = _is_in(marks, p.hashes(2)[pair])
+                good = pair
+                for size in range(3, LONGEST + 1):
+                    good = good[:-1] & pair[size - 2:]
                     at = np.flatnonzero(good)
-                    at = at[_is_in(marks, h[size][at])]
-                    keys, first = np.unique(h[size][at], return_index=True)
-                    new = ~np.isin(keys, seen)
-                    keys, at = keys[new], at[first[new]]
-                    if not len(at):
-                        continue
-                    seen = np.union1d(seen if len(seen) < 1 << 20 else seen[:0], keys)
-                    words = [b" ".join(p.data[a:b].tobytes() for a, b in zip(p.starts[i:i + size].tolist(), p.ends[i:i + size].tolist())).lower().decode() for i in at.tolist()]
-                    left = np.stack([h[k][at] for k in range(1, size)], 1).view(np.int64)
-                    right = np.stack([h[size - k][at + k] for k in range(1, size)], 1).view(np.int64)
-                    pairs = pa.StructArray.from_arrays([pa.array(left.ravel()), pa.array(right.ravel())], ["left", "right"])
-                    yield pa.record_batch({
-                        "phrase": pa.array(keys.view(np.int64)), "lang": pa.array([called[k] for k in p.lang[at].tolist()], pa.string()), "root": pa.array(h[0][at].view(np.int64)), "words": pa.array(words, pa.string()), "size": pa.array(np.full(len(at), size, np.int32)),
-                        "cuts": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * (size - 1)), pairs).cast(cuts_type)})
-
-    return docs.mapInArrow(spell, "phrase long, lang string, root long, words string, size int, cuts array<struct<left: long, right: long>>").dropDuplicates(["phrase"])
+                    yield from map(_steps, trie.add(p.hashes(size - 1)[at], p.words[at + size - 1], p.hashes(size)[at], np.ones(len(at), np.int64)))
+        yield from map(_steps, trie.finish())
+
+    long = materialize(docs.mapInArrow(count_long, form), "long-phrase-runs")
+    words = materialize(long.where("text is not null").groupBy("word").agg(F.min("text").alias("text")), "phrase-words")
+    steps = _keyed(frequent(long.where("text is null").select("node", "word", "n").repartition("node", "word")))
+    return materialize(short.unionByName(steps), "frequent-phrases"), words
+
+
+def spelled(steps: DataFrame, words: DataFrame) -> DataFrame:
+    """(lang, n, size, phrase, a) for the phrases of ``frequent_phrases``."""
+    steps = steps.withColumnRenamed("n", "a")
+    level = steps.where("node = 0").join(words, "word").select(F.col("phrase").alias("node"), F.col("text").alias("lang"), F.col("a").alias("n"), F.lit(None).cast("string").alias("before"))
+    levels = []
+    for size in range(1, LONGEST + 1):
+        found = join_hot(join_hot(steps, level, "node", "inner"), words, "word", "inner")
+        found = materialize(found.select(F.col("phrase").alias("node"), "lang", "n", F.concat_ws(" ", "before", "text").alias("before"), "a"), "spelled-phrases")
+        levels.append(found.select("lang", "n", F.lit(size).alias("size"), F.col("before").alias("phrase"), "a"))
+        level = found.drop("a")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _exact(count: str) -> Column:
@@ -260,19 +281,23 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorb_perc
 
     Phrases are told apart by 64-bit hashes.
     """
-    docs = docs.select("lang", "text")
-    counts = phrase_counts(docs, least)
-    found = materialize(_spelled(docs, counts).join(counts.withColumnRenamed("n", "a"), "phrase"), "phrases")
+    phrases = spelled(*frequent_phrases(docs.select("lang", "text"), least))
+    words = F.split("phrase", " ")
 
-    # Of all longer phrases around a phrase, one with a single word more occurs most often.
-    inner = found.where("size > 2").select(F.explode(F.array(F.element_at("cuts", -1)["left"], F.element_at("cuts", 1)["right"])).alias("phrase"), F.col("a").alias("around"))
-    absorbed = inner.groupBy("phrase").agg(F.max("around").alias("around"))
-    found = found.join(absorbed, "phrase", "left").where(F.expr(f"around is null or 100 * around < {absorb_percent} * a"))
+    def part(first, length) -> Column:
+        return F.array_join(F.slice(words, first, length), " ")
 
-    cuts = found.select("phrase", "lang", "root", "words", "a", F.posexplode("cuts").alias("k", "cut")).select("*", "cut.*")
-    for part, name in (("left", "l"), ("right", "r"), ("root", "n")):
-        cuts = join_hot(cuts, counts.select(F.col("phrase").alias(part), F.col("n").alias(name)), part, "inner")
+    # Of all longer phrases around a phrase, one with a single word more occurs most often.
+    size = F.col("size")
+    inner = phrases.where("size > 2").select("lang", F.explode(F.array(part(1, size - 1), part(2, size - 1))).alias("phrase"), F.col("a").alias("around"))
+    absorbed = inner.groupBy("lang", "phrase").agg(F.max("around").alias("around"))
+    found = phrases.where("size > 1").join(absorbed, ["lang", "phrase"], "left").where(F.expr(f"around is null or 100 * around < {absorb_percent} * a"))
+
+    cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
+    cuts = cuts.select("lang", "n", "phrase", "a", "k", part(1, F.col("k")).alias("left"), part(F.col("k") + 1, size - F.col("k")).alias("right"))
+    for side, count in (("left", "l"), ("right", "r")):
+        cuts = join_hot(cuts, phrases.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side], "inner")
     cuts = cuts.withColumns({"above": _exact("a") * F.lit(1000).cast("decimal(4,0)") * _exact("n"), "below": _exact("l") * _exact("r")})
-    best = cuts.groupBy("phrase", "lang", "words", "a", "n").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("cut"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "words"))).where(F.col("rank") <= top)
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), F.col("words").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
+    best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("cut"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")))
+    return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

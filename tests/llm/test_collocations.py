@@ -66,10 +66,10 @@ def test_trie_counts_whatever_its_room(room, container):
     trie, got = C.PhraseTrie(room, container), Counter()
     runs = []
     for part in np.array_split(phrase, 37):
-        h = C.X.mix(part)
-        runs += trie.add(C._node(h), h, np.ones(len(h), np.int64))
+        node = C.X.mix(part % np.uint64(50))
+        runs += trie.add(node, part, C.below(node, part), np.ones(len(part), np.int64))
     runs += trie.finish()
-    for node, keys, n in runs:
-        assert (np.diff(keys.astype(object)) > 0).all() and (C._node(keys) == node).all()
-        got.update(dict(zip(keys.tolist(), n.tolist())))
-    assert got == Counter(C.X.mix(phrase).tolist())
+    for node, word, keys, n in runs:
+        assert (np.diff(keys.astype(object)) > 0).all() and (C.below(node, word) == keys).all()
+        got.update(dict(zip(word.tolist(), n.tolist())))
+    assert got == Counter(phrase.tolist())
