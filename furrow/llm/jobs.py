@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import collocations, divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, similarity_join, site_template, sliced_index, token_alignment
+from furrow.llm import collocations, divergence, language_id, license_scan, mixing, paragraph_dedup, pieces, secret_scan, similarity_join, site_template, sliced_index, token_alignment
 from furrow.sources.tables import read_table
 
 #: Two thirds of the tokens come from curated sources and a third from the crawl; half of each is English.
@@ -104,3 +104,16 @@ def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens match in every document."""
     return token_alignment.align(read_table(spark, data_dir, "documents"), tokenizer_pair())
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of what patterns found, and
+    all spans as ``kind:start:end``."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    named = F.filter("spans", lambda s: s["kind"] != "model")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined(named), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -227,41 +226,59 @@ class Chunk:
         return [hashlib.sha256(b"".join([text[i] for i in seg[x:y]])[1:]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
 
 
-def _chunks(batch: pa.RecordBatch, pair: Pair, encoders) -> Iterator[tuple[int, int, Chunk]]:
-    data, offsets = X.utf8(batch.column("text"))
-    for i, j, part, at in X.chunks(data, offsets, _CHUNK):
-        yield i, j, Chunk(part, at, pair, encoders)
+FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def pair_counts(docs: DataFrame, pair: Pair) -> tuple[np.ndarray, DataFrame]:
-    """In how many texts each A id is linked with the B id of the same bytes,
-    and (a, b, n) for all other linked pairs."""
+def _aligned(docs: DataFrame, pair: Pair) -> DataFrame:
+    """A row for every text with its figures and links (A id times B's size plus
+    B id), and rows with the task's counts: ``pairs`` with ``n``, the texts that
+    hold each, and slices of the ``vector`` of pairs with the same bytes."""
     n_a, n_b = len(pair.a.size), len(pair.b.size)
+    kind = "int" if n_a * n_b < 1 << 31 else "long"
+    number = pa.int32() if kind == "int" else pa.int64()
+    form = f"doc_id long, {', '.join(f'{c} long' for c in FIGURES)}, groups_sha256 string, links array<{kind}>, pairs array<long>, n array<long>, slice int, vector binary"
+    schema = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in FIGURES), ("groups_sha256", pa.string()), ("links", pa.list_(number)),
+                        ("pairs", pa.list_(pa.int64())), ("n", pa.list_(pa.int64())), ("slice", pa.int32()), ("vector", pa.binary())])
+
+    def rows(size, **columns):
+        return pa.record_batch([columns[f.name] if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
-    def count(batches):
+    def run(batches):
         encoders = pair.encoders()
         same = np.zeros(n_a, np.int64)
         keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-        def rows():
-            return pa.record_batch({"slice": pa.nulls(len(keys), pa.int32()), "vector": pa.nulls(len(keys), pa.binary()),
-                                    "a": pa.array((keys // n_b).astype(np.int32)), "b": pa.array((keys % n_b).astype(np.int32)), "n": pa.array(n)})
+        def counts():
+            at = np.append(np.arange(0, len(keys), 10_000), len(keys)).astype(np.int32)
+            return rows(len(at) - 1, pairs=pa.ListArray.from_arrays(pa.array(at), pa.array(keys)), n=pa.ListArray.from_arrays(pa.array(at), pa.array(n)))
 
         for batch in batches:
-            for _, _, chunk in _chunks(batch, pair, encoders):
+            data, offsets = X.utf8(batch.column("text"))
+            for i, j, part, at in X.chunks(data, offsets, _CHUNK):
+                chunk = Chunk(part, at, pair, encoders)
+                d = chunk.distinct
+                size = chunk.sum(d.n_links)
+                links = d.links[X.gather(d.link_at[chunk.seg], d.n_links[chunk.seg])].astype(number.to_pandas_dtype())
+                until = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+                yield rows(j - i, doc_id=batch.column("doc_id")[i:j], **{c: pa.array(chunk.sum(getattr(d, c))) for c in FIGURES},
+                           groups_sha256=pa.array(chunk.digests(), pa.string()), links=pa.ListArray.from_arrays(until, pa.array(links)))
                 pairs, held = chunk.held()
                 plain = pair.same[pairs // n_b] == pairs % n_b
                 same[pairs[plain] // n_b] += held[plain]
                 keys, at = np.unique(np.concatenate([keys, pairs[~plain]]), return_inverse=True)
                 n = np.bincount(at, np.concatenate([n, held[~plain]]), minlength=len(keys)).astype(np.int64)
                 if len(keys) > 1_000_000:
-                    yield rows()
+                    yield counts()
                     keys, n = keys[:0], n[:0]
-        yield rows()
-        parts = np.array_split(same, _SLICES)
-        none = pa.nulls(_SLICES, pa.int32())
-        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "vector": pa.array([x.tobytes() for x in parts], pa.binary()), "a": none, "b": none, "n": pa.nulls(_SLICES, pa.int64())})
+        yield counts()
+        yield rows(_SLICES, slice=pa.array(range(_SLICES), pa.int32()), vector=pa.array([x.tobytes() for x in np.array_split(same, _SLICES)], pa.binary()))
+
+    return materialize(docs.mapInArrow(run, form), "aligned-texts")
+
 
+def _pair_counts(aligned: DataFrame, n_a: int, n_b: int) -> tuple[np.ndarray, DataFrame]:
+    """In how many texts each A id is linked with the B id of the same bytes,
+    and (a, pair, n) for all other linked pairs."""
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -270,12 +287,11 @@ def pair_counts(docs: DataFrame, pair: Pair) -> tuple[np.ndarray, DataFrame]:
         for k, v in total.items():
             yield pa.record_batch({"slice": pa.array([k], pa.int32()), "vector": pa.array([v.tobytes()], pa.binary())})
 
-    counted = materialize(docs.mapInArrow(count, "slice int, vector binary, a int, b int, n long"), "token-pairs")
-    vectors = counted.where("slice is not null").select("slice", "vector").repartitionById(_SLICES, "slice").mapInArrow(add, "slice int, vector binary").collect()
-    same = np.zeros(n_a, np.int64)
-    for r, part in ((r, np.array_split(same, _SLICES)[r["slice"]]) for r in vectors):
-        part[:] = np.frombuffer(r["vector"], np.int64)
-    return same, materialize(counted.where("slice is null").groupBy("a", "b").agg(F.sum("n").alias("n")), "token-pair-counts")
+    vectors = aligned.where("slice is not null").select("slice", "vector").repartitionById(_SLICES, "slice").mapInArrow(add, "slice int, vector binary").collect()
+    parts = {r["slice"]: np.frombuffer(r["vector"], np.int64) for r in vectors}
+    same = np.concatenate([parts[k] for k in range(_SLICES)]) if parts else np.zeros(n_a, np.int64)
+    others = aligned.where("pairs is not null").select(F.inline(F.arrays_zip("pairs", "n"))).groupBy(F.col("pairs").alias("pair")).agg(F.sum("n").alias("n"))
+    return same, materialize(others.select(F.expr(f"cast(pair div {n_b} as int)").alias("a"), "pair", "n"), "token-pair-counts")
 
 
 def _ranges(counts: DataFrame, n_a: int) -> list[tuple[int, int]]:
@@ -289,7 +305,7 @@ def _ranges(counts: DataFrame, n_a: int) -> list[tuple[int, int]]:
 
 
 def align(docs: DataFrame, pair: Pair) -> DataFrame:
-    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256)
+    """(doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best, count_sum)
     for every row of ``docs`` (doc_id, text; others are ignored).
 
     A text with a space before it is encoded by both tokenizers, special tokens
@@ -301,48 +317,46 @@ def align(docs: DataFrame, pair: Pair) -> DataFrame:
     tokens don't give their bytes back, have zeros and an empty digest. Repeated
     rows, and rows without doc_id, each count and keep their own row.
 
-    Counts of at most PAIRS_AT_ONCE pairs are sent to the tasks at once. There
-    are more only for large vocabularies; then the texts are read several times.
+    Counts of at most PAIRS_AT_ONCE pairs travel to the tasks at once; if large
+    vocabularies have more, links are looked up in several rounds.
     """
-    docs = docs.select("doc_id", "text")
-    same, counts = pair_counts(docs, pair)
-    n_b = len(pair.b.size)
+    n_a, n_b = len(pair.a.size), len(pair.b.size)
+    aligned = _aligned(docs.select("doc_id", "text"), pair)
+    same, counts = _pair_counts(aligned, n_a, n_b)
+    texts = aligned.where("links is not null").select("doc_id", *FIGURES, "groups_sha256", "links", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    form = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema)
 
-    def scored(first: int, last: int) -> DataFrame:
+    def look_up(first: int, last: int):
         part = counts.where((F.col("a") >= first) & (F.col("a") < last)).toArrow()
-        a, b, n = (part.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
         own = np.arange(first, last)[same[first:last] > 0]
-        keys, n = np.concatenate([a * n_b + b, own * n_b + pair.same[own]]), np.concatenate([n, same[own]])
+        keys = np.concatenate([part.column("pair").to_numpy(), own * n_b + pair.same[own]])
+        n = np.concatenate([part.column("n").to_numpy(), same[own]])
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
-        top = np.zeros(len(same), np.int64)
+        top = np.zeros(n_a, np.int64)
         np.maximum.at(top, keys // n_b, n)
-
-        def score(batches):
-            encoders = pair.encoders()
-            for batch in batches:
-                for i, j, chunk in _chunks(batch, pair, encoders):
-                    d = chunk.distinct
-                    at = np.minimum(np.searchsorted(keys, d.links), max(0, len(keys) - 1))
-                    count = np.where(keys[at] == d.links, n[at], 0) if len(keys) else np.zeros(len(d.links), np.int64)
-                    best = (count > 0) & (count == top[d.links // n_b])
-                    of = np.repeat(np.arange(len(d.n_a)), d.n_links)
-                    total = np.zeros(len(d.n_a), np.int64)
-                    np.add.at(total, of, count)
-                    columns = {"n_a": d.n_a, "n_b": d.n_b, "n_groups": d.n_groups, "n_links": d.n_links, "n_best": np.bincount(of[best], minlength=len(d.n_a)), "count_sum": total}
-                    yield pa.record_batch({"doc_id": batch.column("doc_id")[i:j], **{k: pa.array(chunk.sum(v)) for k, v in columns.items()}, "groups_sha256": pa.array(chunk.digests(), pa.string())})
-
-        return docs.mapInArrow(score, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
-
-    parts = [scored(*r) for r in _ranges(counts, len(same))]
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    # Every row is in all parts, and equal rows have equal sums.
-    fixed = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    copies = F.expr(f"count(*) div {len(parts)}")
-    summed = every.groupBy(*fixed).agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"), copies.alias("copies"))
-    each = summed.withColumns({c: F.expr(f"{c} div copies") for c in ("n_best", "count_sum")}).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return each.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+        best = n == top[keys // n_b]
+
+        def run(batches):
+            for whole in batches:
+                for batch in (whole.slice(k, 1000) for k in range(0, whole.num_rows, 1000)):
+                    links = batch.column("links")
+                    at = links.offsets.to_numpy().astype(np.int64)
+                    found, of = np.unique(links.flatten().to_numpy(), return_inverse=True)
+                    place = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
+                    hit = keys[place] == found if len(keys) else np.zeros(len(found), bool)
+                    for name, value in (("n_best", best), ("count_sum", n)):
+                        each = np.where(hit, value[place], 0).astype(np.int64) if len(keys) else np.zeros(len(found), np.int64)
+                        total = np.concatenate([[0], np.cumsum(each[of])])
+                        k = batch.schema.get_field_index(name)
+                        batch = batch.set_column(k, name, pa.array(batch.column(name).to_numpy() + np.diff(total[at - at[0]])))
+                    yield batch
+
+        return run
+
+    ranges = _ranges(counts, n_a)
+    for k, r in enumerate(ranges):
+        texts = texts.mapInArrow(look_up(*r), form)
+        if k < len(ranges) - 1:
+            texts = materialize(texts, "scored-texts")
+    return texts.drop("links")

@@ -49,12 +49,12 @@ def expected(rows, pair):
     out = []
     for (key, _), (e, links) in zip(rows, found):
         if not e:
-            out.append((key, 0, 0, 0, 0, 0, 0, ""))
+            out.append((key, 0, 0, 0, 0, "", 0, 0))
             continue
         ends = sorted({x[2] for x in e[0]} & {y[2] for y in e[1]})
         groups = [[[str(t[0]) for t in side if lo < t[2] <= hi] for side in e] for lo, hi in zip([0, *ends], ends)]
         text = ";".join("|".join(",".join(side) for side in g) for g in groups)
-        out.append((key, len(e[0]), len(e[1]), len(ends), len(links), sum(count[x] == top[x[0]] for x in links), sum(count[x] for x in links), hashlib.sha256(text.encode()).hexdigest()))
+        out.append((key, len(e[0]), len(e[1]), len(ends), len(links), hashlib.sha256(text.encode()).hexdigest(), sum(count[x] == top[x[0]] for x in links), sum(count[x] for x in links)))
     return out
 
 
