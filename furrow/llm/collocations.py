@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.llm import textops as X
+from furrow.llm.marks import marked, may_hold
 from furrow.llm.tables import join_hot, materialize
 
 LONGEST = 5
-#: Bits of the map of frequent phrases. Its size is fixed; a fuller map only lets more phrases through to the exact counts.
-MAP_BITS = 26
-_BITMAP = 32768  # bits of one of Spark's bitmaps
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32, *b".,;:!?"]] = True
@@ -148,22 +146,6 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[Pieces, dict[int, str]]]:
         yield Pieces(part, at, langs[i:j]), called
 
 
-def _is_in(marks: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    cell = (phrase >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (marks[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
-
-
-def _marks(phrases: DataFrame) -> np.ndarray:
-    """A map of fixed size in which the cells of all ``phrases`` are set."""
-    cell = F.shiftrightunsigned("phrase", 64 - MAP_BITS) + 1
-    rows = phrases.groupBy(F.bitmap_bucket_number(cell).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect()
-    marks = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for r in rows:
-        at = (r["k"] - 1) * (_BITMAP // 8)
-        marks[at:at + _BITMAP // 8] = np.frombuffer(r["bits"], np.uint8)
-    return marks
-
-
 class Seen:
     """Remembers hashes; sometimes forgets one."""
 
@@ -218,13 +200,13 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     # Both keys of a step spread it, so a word that very many phrases begin with is no burden. Runs are summed already, so they go out as they are.
     short = docs.mapInArrow(count_short, form).select("node", "word", "n").repartition("node", "word")
     short = materialize(_keyed(frequent(short)), "short-phrases")
-    marks = _marks(short)
+    marks = marked(short, "phrase")
 
     def count_long(batches):
         trie, seen = PhraseTrie(), Seen()
         for batch in batches:
             for p, called in _pieces(batch):
-                known = np.flatnonzero(_is_in(marks, p.hashes(1)))
+                known = np.flatnonzero(may_hold(marks, p.hashes(1)))
                 new = known[seen.first(p.words[known])]
                 names = [p.data[a:b].tobytes().lower().decode() for a, b in zip(p.starts[new].tolist(), p.ends[new].tolist())]
                 langs = np.array(list(called), np.uint64)
@@ -233,7 +215,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                 yield pa.record_batch({"node": pa.nulls(len(words), pa.int64()), "word": pa.array(words.view(np.int64)), "n": pa.nulls(len(words), pa.int64()),
                                        "text": pa.array(names + [called[k] for k in langs.tolist()], pa.string())})
                 pair = p.together(2)
-                pair[pair] = _is_in(marks, p.hashes(2)[pair])
+                pair[pair] = may_hold(marks, p.hashes(2)[pair])
                 good = pair
                 for size in range(3, LONGEST + 1):
                     good = good[:-1] & pair[size - 2:]

@@ -2,9 +2,10 @@
 
 Paragraphs (lines) whose sets of word shingles collide in a band of MinHash
 values are compared exactly; linked ones form components of which the first
-paragraph stays. A passage pasted into other paragraphs leaves their
-similarity low, so whole sentences that repeat are looked for too, and runs of
-them long enough to be a passage are removed as well.
+paragraph stays. A passage pasted into another paragraph leaves their
+similarity low, so runs of words that repeat are looked for too. Runs are
+compared only around short ones that several documents hold, chosen by content
+so that no long run is without one.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from furrow.llm import links as L
 from furrow.llm import textops as X
+from furrow.llm.marks import marked, may_hold
 from furrow.llm.similarity_join import set_ids
 from furrow.llm.tables import join_hot, materialize
 
 SHINGLE = 5
-_COPY = np.dtype([("sig", "u8"), ("doc", "i8"), ("at", "i4"), ("kept", "i8"), ("ready", "u1")])
+#: Words of the short runs that lead to longer ones.
+ANCHOR = 16
 
 
 def tune_bands(similarity: float, recall: float, most: int = 8) -> tuple[int, int]:
@@ -37,8 +40,7 @@ def tune_bands(similarity: float, recall: float, most: int = 8) -> tuple[int, in
 
 
 class Layout:
-    """Words of a chunk of texts with its lines and sentences; a sentence ends
-    at a line's end or after a word that ends in . ! or ?"""
+    """Words of a chunk of texts with its lines."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.starts, self.ends, self.bounds = X.word_spans(data, offsets)
@@ -46,19 +48,41 @@ class Layout:
         self.words = X.word_hashes(data, self.starts, self.ends)
         first = np.zeros(n + 1, bool)
         first[self.bounds] = True
-        lines = np.concatenate([[0], np.cumsum(data == 10)])[self.starts]
+        lines = np.concatenate([[0], np.cumsum(data == 10, dtype=np.int32)])[self.starts]
         line = first[:n].copy()
         line[1:] |= lines[1:] != lines[:-1]
-        sentence = line.copy()
-        sentence[1:] |= np.isin(data[self.ends[:-1] - 1], [33, 46, 63])
         self.lines = np.append(np.flatnonzero(line), n)
-        self.sentences = np.append(np.flatnonzero(sentence), n)
+        self.text_end = np.repeat(self.bounds[1:], np.diff(self.bounds))
 
     def place(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each unit's text and its first word within the text."""
         text = np.searchsorted(self.bounds, units[:-1], "right") - 1
         return text, (units[:-1] - self.bounds[text]).astype(np.int32)
 
+    def tags(self) -> np.ndarray:
+        """A number of 31 bits for each text's words."""
+        return (X.mix(X.sums(self.words, self.bounds)) >> np.uint64(33)).astype(np.int64)
+
+    def anchors(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of short runs, of which each run of ``min_words``
+        words in a text holds one: that with its lowest hash."""
+        h, span = X.run_hashes(self.words, ANCHOR), min_words - ANCHOR + 1
+        if len(h) < span:
+            return np.zeros(0, np.int64), h[:0]
+        low = _over(np.minimum, h, span)
+        low[np.arange(len(low)) + min_words > self.text_end[:len(low)]] = 0
+        edge = np.zeros(span - 1, np.uint64)
+        at = np.flatnonzero(_over(np.maximum, np.concatenate([edge, low, edge]), span) == h)
+        return at, h[at]
+
+
+def _over(best, values: np.ndarray, span: int) -> np.ndarray:
+    """``best`` of every ``span`` neighbouring values."""
+    done = 1
+    while 2 * done <= span:
+        values, done = best(values[:-done], values[done:]), 2 * done
+    return best(values[:len(values) - span + done], values[span - done:]) if done < span else values
+
 
 def _layouts(column: pa.Array):
     data, offsets = X.utf8(column)
@@ -72,49 +96,38 @@ def _line_ids(layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return set_ids(sets, at), sets, at
 
 
-def _sentence_ids(layout: Layout) -> np.ndarray:
-    h, at = X.shingle_hashes(layout.words, layout.sentences, SHINGLE)
-    return X.mix(X.sums(X.mix(h), at) + np.diff(at).astype(np.uint64))
-
-
-def _copies(records: np.ndarray) -> dict[str, np.ndarray]:
-    """Every sentence that stands elsewhere before, with where."""
-    ready = records[records["ready"] == 1]
-    rest = records[records["ready"] == 0]
-    rest = rest[np.lexsort((rest["at"], rest["doc"], rest["sig"]))]
-    head = np.ones(len(rest), bool)
-    head[1:] = rest["sig"][1:] != rest["sig"][:-1]
-    kept = rest["doc"][np.flatnonzero(head)][np.cumsum(head) - 1] if len(rest) else rest["doc"]
-    again = ~head
-    again[1:] &= (rest["doc"][1:] != rest["doc"][:-1]) | (rest["at"][1:] != rest["at"][:-1])
-    return {"doc_id": np.concatenate([ready["doc"], rest["doc"][again]]), "at": np.concatenate([ready["at"], rest["at"][again]]),
-            "unit": np.concatenate([ready["sig"], rest["sig"][again]]).view(np.int64), "kept_doc_id": np.concatenate([ready["kept"], kept[again]])}
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, place, kept_doc_id) for every run of ``min_words`` words that a
+    document with a smaller doc_id has too. The place is the first word's number
+    plus 2**32 times the text's tag."""
+    def list_anchors(batches):
+        for batch in batches:
+            for i, j, layout in _layouts(batch.column("text")):
+                at, h = layout.anchors(min_words)
+                text = np.searchsorted(layout.bounds, at, "right") - 1
+                yield pa.record_batch({"run": pa.array(h.view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text))})
 
+    first = F.min("doc_id").alias("kept_doc_id")
+    shared = docs.mapInArrow(list_anchors, "run long, doc_id long").groupBy("run").agg(first, F.max("doc_id").alias("last")).where("kept_doc_id < last")
+    marks = marked(shared, "run")
 
-def repeated_sentences(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, unit, kept_doc_id) for every sentence of at least five
-    words that an earlier document or place has. Of a sentence that a task
-    meets often, only the first place is compared with those of other tasks."""
-    def emit(batch):
-        ids = batch.column("doc_id").to_numpy()
-        for i, j, layout in _layouts(batch.column("text")):
-            sig = _sentence_ids(layout)
-            text, at = layout.place(layout.sentences)
-            long = np.diff(layout.sentences) >= SHINGLE
-            out = np.zeros(int(long.sum()), _COPY)
-            out["sig"], out["doc"], out["at"] = sig[long], ids[i:j][text[long]], at[long]
-            out = out[np.lexsort((out["at"], out["doc"], out["sig"]))]
-            head = np.ones(len(out), bool)
-            head[1:] = out["sig"][1:] != out["sig"][:-1]
-            if len(out):
-                out["kept"] = out["doc"][np.flatnonzero(head)][np.cumsum(head) - 1]
-            same = np.zeros(len(out), bool)
-            same[1:] = ~head[1:] & (out["doc"][1:] == out["doc"][:-1]) & (out["at"][1:] == out["at"][:-1])
-            out["ready"] = ~head
-            out["kept"][head] = 0
-            yield out[~same]
-
-    return L.exchange(docs, emit, _copies, _COPY, "doc_id long, at int, unit long, kept_doc_id long")
+    def list_runs(batches):
+        for batch in batches:
+            for i, j, layout in _layouts(batch.column("text")):
+                at, h = layout.anchors(min_words)
+                at = at[may_hold(marks, h)]
+                near = np.zeros(len(layout.words) + 1, np.int64)
+                np.add.at(near, np.maximum(at - (min_words - ANCHOR), 0), 1)
+                np.add.at(near, at + 1, -1)
+                h = X.run_hashes(layout.words, min_words)
+                at = np.flatnonzero((np.cumsum(near)[:len(h)] > 0) & (np.arange(len(h)) + min_words <= layout.text_end[:len(h)]))
+                text = np.searchsorted(layout.bounds, at, "right") - 1
+                yield pa.record_batch({"run": pa.array(h[at].view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text)),
+                                       "place": pa.array((layout.tags()[text] << 32) + at - layout.bounds[text])})
+
+    runs = materialize(docs.mapInArrow(list_runs, "run long, doc_id long, place long"), "word-runs")
+    held = runs.groupBy("run").agg(first, F.max("doc_id").alias("last")).where("kept_doc_id < last").drop("last")
+    return runs.join(held.hint("merge"), "run").where("doc_id > kept_doc_id").select("doc_id", "place", "kept_doc_id")
 
 
 def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: float) -> DataFrame:
@@ -180,93 +193,87 @@ def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: fl
         "doc_id", "at", F.col("item").alias("unit"), F.col("kept.doc_id").alias("kept_doc_id"))
 
 
-def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 20, recall: float = 0.99, all_rows: bool = False) -> DataFrame:
+def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 50, recall: float = 0.99, all_rows: bool = False,
+                      names: tuple[str, str] = ("passages", "rest")) -> DataFrame:
     """All columns of ``docs`` (doc_id, text, ...) for the rows with repeated
     passages, with ``passages`` (array of start, end, n_words, kept_doc_id;
-    places in characters) and ``rest``, the text without them.
+    places in characters) and ``rest``, the text without them. ``names`` calls
+    these two otherwise; they replace columns of the same names.
 
     A paragraph of at least ``min_words`` words is repeated if its component
-    has an earlier one by doc_id and place. So is a run of at least
-    ``min_words`` words in sentences that stand elsewhere before; sentences under
-    five words join the run they stand in. Pairs at the similarity ``percent``
-    are found with chance ``recall``, equal ones always. Rows with the same
-    doc_id count as one document. Null texts and rows without doc_id have no
-    repeated passages; with ``all_rows`` they and all others are returned too,
-    with no ``passages`` and their text as ``rest``.
+    has an earlier one by doc_id and place. So is every run of ``min_words``
+    words that a document with a smaller doc_id has too. Pairs of paragraphs at the
+    similarity ``percent`` are found with chance ``recall``, equal ones always.
+    Rows with the same doc_id count as one document. Null texts and rows without
+    doc_id have no repeated passages; with ``all_rows`` they and all others are
+    returned too, with no passages and their text as the rest.
     """
+    docs = docs.drop(*names)
     sound = docs.where("doc_id is not null and text is not null")
     narrow = sound.select("doc_id", "text")
-    found = repeated_sentences(narrow).withColumn("line", F.lit(False)).unionByName(
-        similar_paragraphs(narrow, percent, min_words, recall).withColumn("line", F.lit(True)))
-    found = materialize(found, "repeated-units").groupBy("doc_id").agg(F.collect_list(F.struct("at", "unit", "line", "kept_doc_id")).alias("_found"))
+    lines = similar_paragraphs(narrow, percent, min_words, recall).select("doc_id", F.col("at").cast("long").alias("place"), "unit", "kept_doc_id")
+    runs = repeated_runs(narrow, min_words).select("doc_id", "place", F.lit(None).cast("long").alias("unit"), "kept_doc_id")
+    found = materialize(runs.unionByName(lines), "repeated-units").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "unit", "kept_doc_id"))).alias("_found"))
+    found = found.select("doc_id", *(F.col(f"_found.{c}").alias(f"_{c}") for c in ("place", "unit", "kept_doc_id")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64()), ("kept_doc_id", pa.int64())]))
 
     def cut(batches):
-        for batch in batches:
-            texts, asked = batch.column("text"), batch.column("_found").to_pylist()
-            data, offsets = X.utf8(texts)
-            rows, passages, rests = [], [], []
-            for i, j, part, at in X.chunks(data, offsets):
-                layout = Layout(part, at)
-                units = {}
-                sought = np.array([bool(asked[t]) for t in range(i, j)])
-                for line, ids, bounds in ((True, _line_ids(layout)[0], layout.lines), (False, _sentence_ids(layout).view(np.int64), layout.sentences)):
-                    text, place = layout.place(bounds)
-                    use = sought[text]
-                    for t, p, u, a, b in zip(*(x[use].tolist() for x in (text, place, ids, bounds[:-1], bounds[1:]))):
-                        units[t, p, line] = u, a, b
-                for t in range(i, j):
-                    spans = _spans(layout, t - i, units, asked[t] or [], min_words)
-                    if not spans and all_rows:
-                        rows.append(t)
-                        passages.append([])
-                        rests.append(texts[t].as_py())
-                    elif spans:
-                        raw = part[at[t - i]:at[t - i + 1]]
-                        chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-                        keep, made = np.ones(len(raw), bool), []
-                        for a, b, kept in spans:
-                            x, y = int(layout.starts[a] - at[t - i]), int(layout.ends[b - 1] - at[t - i])
-                            keep[x:y] = False
-                            made.append({"start": int(chars[x]), "end": int(chars[y]), "n_words": b - a, "kept_doc_id": kept})
-                        rows.append(t)
-                        passages.append(made)
-                        rests.append(raw[keep].tobytes().decode())
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64()), ("kept_doc_id", pa.int64())]))
-            kept = batch.take(pa.array(rows, pa.int64())).drop_columns(["_found"])
-            yield pa.record_batch([*kept.columns, pa.array(passages, kind), pa.array(rests, pa.string())], names=[*kept.schema.names, "passages", "rest"])
+        for whole in batches:
+            for batch in (whole.slice(k, 1000) for k in range(0, whole.num_rows, 1000)):
+                texts, (places, units, kept) = batch.column("text"), (batch.column(c) for c in ("_place", "_unit", "_kept_doc_id"))
+                data, offsets = X.utf8(texts)
+                rows, passages, rests = [], [], []
+                for i, j, part, at in X.chunks(data, offsets):
+                    sought = [places[t].is_valid for t in range(i, j)]
+                    layout = Layout(part, at) if any(sought) else None
+                    if layout:
+                        ids, tags = _line_ids(layout)[0], layout.tags()
+                    for t in range(i, j):
+                        spans = []
+                        if sought[t - i]:
+                            unit = units[t].values
+                            known = (places[t].values.to_numpy(), unit.fill_null(0).to_numpy(), unit.is_null().to_numpy(zero_copy_only=False), kept[t].values.to_numpy())
+                            spans = _spans(layout, t - i, ids, int(tags[t - i]), *known, min_words)
+                        if not spans and all_rows:
+                            rows.append(t)
+                            passages.append([])
+                            rests.append(texts[t].as_py())
+                        elif spans:
+                            raw = part[at[t - i]:at[t - i + 1]]
+                            chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+                            keep, made = np.ones(len(raw), bool), []
+                            for a, b, source in spans:
+                                x, y = int(layout.starts[a] - at[t - i]), int(layout.ends[b - 1] - at[t - i])
+                                keep[x:y] = False
+                                made.append({"start": int(chars[x]), "end": int(chars[y]), "n_words": b - a, "kept_doc_id": source})
+                            rows.append(t)
+                            passages.append(made)
+                            rests.append(raw[keep].tobytes().decode())
+                out = batch.take(pa.array(rows, pa.int64())).drop_columns(["_place", "_unit", "_kept_doc_id"])
+                yield pa.record_batch([*out.columns, pa.array(passages, kind), pa.array(rests, pa.string())], names=[*out.schema.names, *names])
 
     found = found.hint("merge")
     joined = docs.join(found, "doc_id", "left") if all_rows else sound.join(found, "doc_id")
-    return joined.select(*docs.columns, "_found").mapInArrow(
-        cut, f"{schema}, passages array<struct<start: long, end: long, n_words: long, kept_doc_id: long>>, rest string")
+    return joined.select(*(docs[c] for c in docs.columns), "_place", "_unit", "_kept_doc_id").mapInArrow(
+        cut, f"{schema}, `{names[0]}` array<struct<start: long, end: long, n_words: long, kept_doc_id: long>>, `{names[1]}` string")
 
 
-def _spans(layout: Layout, t: int, units: dict, found: list[dict], min_words: int) -> list[tuple[int, int, int]]:
-    """Runs of words (first, end, kept_doc_id) to remove from text ``t``."""
+def _spans(layout: Layout, t: int, ids: np.ndarray, tag: int, place: np.ndarray, unit: np.ndarray, is_run: np.ndarray, kept: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
+    """Runs of words (first, end, kept_doc_id) to remove from text ``t``. What
+    was found in another text with the same doc_id is passed over."""
     first, end = int(layout.bounds[t]), int(layout.bounds[t + 1])
-    gone = {}
-    copied = {}
-    for f in found:
-        unit = units.get((t, f["at"], f["line"]))
-        if unit and unit[0] == f["unit"]:
-            (gone if f["line"] else copied)[unit[1]] = unit[2], f["kept_doc_id"]
-    if copied:
-        a, b = np.searchsorted(layout.sentences, [first, end])
-        run = None
-        for s, e in [*zip(layout.sentences[a:b].tolist(), layout.sentences[a + 1:b + 1].tolist()), (end, end)]:
-            if s in copied:
-                run = [s, e, copied[s][1]] if run is None else [run[0], e, run[2]]
-            elif run and (e - s >= SHINGLE or s == e):
-                if run[1] - run[0] >= min_words:
-                    gone.setdefault(run[0], (run[1], run[2]))
-                    gone[run[0]] = max(gone[run[0]], (run[1], run[2]))
-                run = None
-    merged = []
-    for s in sorted(gone):
-        e, kept = gone[s]
-        if merged and s <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], e)
-        else:
-            merged.append([s, e, kept])
-    return [tuple(m) for m in merged]
+    mine = is_run & (place >> 32 == tag)
+    begins, source = first + (place[mine] & 0xFFFFFFFF), kept[mine]
+    ends = begins + min_words
+    at = first + place[~is_run]
+    k = np.minimum(np.searchsorted(layout.lines, at), len(layout.lines) - 2)
+    same = (layout.lines[k] == at) & (at < end) & (ids[k] == unit[~is_run])
+    begins, ends = np.concatenate([begins, at[same]]), np.concatenate([ends, layout.lines[k[same] + 1]])
+    source = np.concatenate([source, kept[~is_run][same]])
+    if not len(begins):
+        return []
+    order = np.argsort(begins, kind="stable")
+    begins, ends, source = begins[order], np.maximum.accumulate(ends[order]), source[order]
+    new = np.flatnonzero(np.concatenate([[True], begins[1:] > ends[:-1]]))
+    return list(zip(begins[new].tolist(), ends[np.append(new[1:], len(ends)) - 1].tolist(), source[new].tolist()))

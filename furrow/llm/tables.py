@@ -5,10 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from furrow.operators.joins import join_hot
-from furrow.session import written as materialize
+from furrow.session import written
 
 __all__ = ["join_hot", "materialize", "shuffle_partitions"]
 
+#: Texts go to Python in batches of so many rows at most, so that a task holds few of them at a time.
+BATCH_ROWS = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back."""
+    conf = df.sparkSession.conf
+    before = conf.get(_BATCH)
+    conf.set(_BATCH, min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS)
+    try:
+        return written(df, job)
+    finally:
+        conf.set(_BATCH, before)
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -134,6 +134,15 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tupl
     return mix(h[keep]), np.concatenate([[0], np.cumsum(made)])
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on, whatever text they are in."""
+    n = max(0, len(words) - size + 1)
+    up, down = _power_tables(len(words) + 1)
+    total = np.zeros(len(up), np.uint64)
+    np.cumsum(words * up[:-1], out=total[1:])
+    return mix((total[len(words) - n + 1:] - total[:n]) * down[:n] + np.uint64(size)) if n else total[:0]
+
+
 def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's distinct values in ascending order, and the new offsets."""
     values = values.copy()

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from furrow.llm import paragraph_dedup
+from furrow.llm import textops as X
 
 
 def sentence(rng, n):
@@ -33,7 +34,7 @@ def test_pasted_repeated_and_edited_passages(spark):
         texts[i] += "\n" + common
     texts[50] = texts[7]
     rows = [(i, t, "p", 2) for i, t in texts.items()] + [(60, None, "", 1), (61, "", "", 1), (None, texts[7], "", 1), (50, texts[50], "p", 2)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, passages string, at int").withColumnRenamed("passages", "kind").repartition(4)
+    df = spark.createDataFrame(rows, "doc_id long, text string, rest string, place int").repartition(4)
     got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(df).collect()}
     assert set(got) == {11, 12, 30, 20, 25, 50}
     for i in (11, 12, 30):
@@ -49,6 +50,35 @@ def test_pasted_repeated_and_edited_passages(spark):
         assert left == r.rest
 
 
+def test_every_long_run_is_found(spark, monkeypatch):
+    """Words cut are those in runs of 50 words that an earlier text has."""
+    monkeypatch.setattr(X, "CHUNK_BYTES", 900)
+    rng = random.Random(4)
+    shared = [[f"w{rng.randrange(10**6)}" for _ in range(rng.choice([49, 50, 51, 80, 300]))] for _ in range(12)]
+    texts = {}
+    for i in range(60):
+        words = []
+        for _ in range(rng.randrange(1, 4)):
+            words += [f"x{rng.randrange(10**6)}" for _ in range(rng.randrange(60))]
+            run = rng.choice(shared)
+            a = rng.randrange(len(run) // 3)
+            words += run[a:] if rng.random() < 0.4 else run
+        texts[i] = " ".join(words)
+    texts |= {70: "same " * 200, 71: "same " * 300, 72: None, 73: ""}
+    seen, want = set(), {}
+    for i, t in texts.items():
+        words = (t or "").split()
+        runs = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        gone = {p for k, r in enumerate(runs) if r in seen for p in range(k, k + 50)}
+        if gone:
+            want[i] = [w for p, w in enumerate(words) if p not in gone]
+        seen |= set(runs)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    # Paragraphs must be equal here to count as similar.
+    got = {r.doc_id: r.rest.split() for r in paragraph_dedup.repeated_passages(df, percent=99).collect()}
+    assert got == want and len(want) > 30
+
+
 def test_bands_reach_recall():
     bands, rows = paragraph_dedup.tune_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99 and bands <= 8 and rows == 3
