@@ -51,7 +51,8 @@ def share_out(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str,
 def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], tokens: Column | None = None,
         total_tokens: int | None = None, max_epochs: int = 4, seed: int = 17) -> DataFrame:
     """All columns of ``docs`` for the rows that the mixture takes, with
-    ``n_tokens`` and ``copies``, and the leaf as struct ``leaf``.
+    ``n_tokens`` and ``copies``, and the leaf as struct ``leaf``; these replace
+    columns of the same names.
 
     ``levels`` names the tree's levels from the top, each a column expression;
     null counts as "". ``weights`` gives each level's weights by value, "*" for
@@ -66,7 +67,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     names = list(levels)
     tokens = word_count(F.col("text")) if tokens is None else tokens
     leaf = F.struct(*[F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in levels.items()])
-    marked = docs.withColumns({"leaf": leaf, "n_tokens": tokens})
+    kept = [c for c in docs.columns if c not in ("leaf", "n_tokens", "copies")]
+    marked = docs.select(*kept, leaf.alias("leaf"), tokens.alias("n_tokens"))
     narrow = materialize(marked.select("doc_id", "leaf", "n_tokens").where("n_tokens > 0"), "mix-rows")
     held = materialize(narrow.groupBy("leaf").agg(F.sum("n_tokens").cast("double").alias("held")), "mix-leaves")
     if total_tokens is None:
@@ -88,6 +90,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     ends = last.withColumn("running", running).groupBy("leaf", "slice").agg(F.min(F.when(F.col("running") > F.col("rest"), F.col("rank"))).alias("end"))
     plan = materialize(plan.join(ends.select("leaf", "end"), "leaf", "left").select("leaf", "epochs", "rest", "end"), "mix-cuts")
 
+    plan = plan.select("leaf", F.struct("epochs", "rest", "end").alias("_plan"))
     taken = join_hot(marked.where("n_tokens > 0"), plan, "leaf", "inner", F.xxhash64("doc_id"))
-    partial = (F.col("rest") > 0) & F.coalesce(rank < F.col("end"), F.lit(False))
-    return taken.withColumn("copies", (F.col("epochs") + partial.cast("long")).cast("int")).where("copies > 0").select(*docs.columns, "leaf", "n_tokens", "copies")
+    rank = F.xxhash64(F.lit(seed), "_plan.epochs", "doc_id")
+    partial = (F.col("_plan.rest") > 0) & F.coalesce(rank < F.col("_plan.end"), F.lit(False))
+    return taken.withColumn("copies", (F.col("_plan.epochs") + partial.cast("long")).cast("int")).where("copies > 0").select(*kept, "leaf", "n_tokens", "copies")

@@ -1,14 +1,18 @@
 """Encoding and decoding with a SentencePiece vocabulary in NumPy batches.
 
 A word is a run of spaces and what follows up to the next space or line end.
-Each distinct word of a chunk is split into the pieces with the highest total
-score: words of equal length advance together, hashes of all their substrings
-are looked up among the sorted hashes of the pieces, and the best predecessor
-of each place is kept. Bytes that no piece covers become byte pieces.
+Each distinct word of a chunk is split once. Words of equal length advance
+together, and hashes of their substrings are looked up among the sorted hashes
+of the pieces. With a unigram vocabulary, the pieces with the highest total score
+are found by keeping the best predecessor of each place. The scores of a merge
+vocabulary (BPE) are ranks, which don't add up; there the best pair of
+neighbouring pieces is merged until none is left. Bytes that no piece covers
+become byte pieces.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from dataclasses import dataclass
 
@@ -19,9 +23,10 @@ from pyspark.sql import DataFrame
 
 from furrow.llm import textops as X
 
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 _CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 20
+_LAST = -1e8  # lower scores mark pieces to use after all others
 
 
 @dataclass
@@ -41,7 +46,10 @@ class Vocabulary:
         self.longest = max((len(self.text[i]) for i in ids.tolist()), default=1)
         self.near = np.zeros(1 << _FILTER_BITS, bool)
         self.near[(self.keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        self.byte_score = float(self.score[ids][self.score[ids] > -1e8].min(initial=0.0)) - 10.0
+        ranks = self.score[ids][self.score[ids] > _LAST]
+        self.merges = len(ids) > 1 and len(np.unique(ranks)) == len(ranks) and bool((ranks == np.round(ranks)).all())
+        self.known = {self.text[i]: (-float(self.score[i]), i) for i in ids.tolist()} if self.merges else {}
+        self.byte_score = float(self.score[ids][self.score[ids] > _LAST].min(initial=0.0)) - 10.0
         self.size = np.array([len(x) for x in self.text], np.int64)
         self.start = np.concatenate([[0], np.cumsum(self.size)])
         self.bytes = np.frombuffer(b"".join(self.text), np.uint8)
@@ -75,12 +83,6 @@ def load(path: str) -> Vocabulary:
     return Vocabulary(texts, np.array([model.get_score(i) for i in range(n)]), byte_ids, listed)
 
 
-def _gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions of runs with given starts and lengths, one after the other."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
-
-
 def best_pieces(words: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of words of one length (a matrix of bytes), word after word,
     and how many each has. Of equal scores the longer last piece wins."""
@@ -121,6 +123,108 @@ def best_pieces(words: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarra
     return out[np.arange(n) >= (n - used)[:, None]], used
 
 
+def _look_up(h: np.ndarray, v: Vocabulary) -> np.ndarray:
+    """Ids of the pieces with these hashes, or -1."""
+    ids = np.full(h.shape, -1, np.int32)
+    at = np.nonzero(v.near[(h >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+    slot = np.minimum(np.searchsorted(v.keys, h[at]), len(v.keys) - 1)
+    ids[at] = np.where(v.keys[slot] == h[at], v.ids[slot], -1)
+    return ids
+
+
+def merged_pieces(words: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``best_pieces``, for a merge vocabulary: from single characters on,
+    the pair that makes the piece with the highest score is merged, the first one
+    of equals."""
+    m, n = words.shape
+    up, down = X._power_tables(n + 1)
+    total = np.zeros((m, n + 1), np.uint64)
+    np.cumsum(_CODE[words] * up[:-1], axis=1, out=total[:, 1:])
+
+    def score(row, first, end):
+        """Of the piece between two places, if there is one."""
+        ids = _look_up(X.mix((total[row, end] - total[row, first]) * down[first]), v)
+        return np.where(ids >= 0, v.score[ids], -np.inf)
+
+    # A piece is known by its first byte; ``after`` and ``before`` lead to its neighbours.
+    start = np.ones((m, n + 1), bool)
+    start[:, 1:n] = (words[:, 1:] & 0xC0) != 0x80
+    place = np.broadcast_to(np.arange(n + 1), (m, n + 1))
+    after = np.full((m, n + 1), n)
+    after[:, :-1] = np.minimum.accumulate(np.where(start, place, n)[:, :0:-1], axis=1)[:, ::-1]
+    before = np.zeros((m, n + 1), np.int64)
+    before[:, 1:] = np.maximum.accumulate(np.where(start, place, 0)[:, :-1], axis=1)
+    gain = np.full((m, n), -np.inf)
+    row, first = np.nonzero(start[:, :-1] & (after[:, :-1] < n))
+    gain[row, first] = score(row, first, after[row, after[row, first]])
+    live = np.arange(m)
+    while len(live):
+        first = gain[live].argmax(1)
+        more = gain[live, first] > -np.inf
+        live, first = live[more], first[more]
+        gone = after[live, first]
+        end = after[live, gone]
+        start[live, gone] = False
+        gain[live, gone] = -np.inf
+        after[live, first], before[live, end] = end, first
+        gain[live, first] = -np.inf
+        k = end < n
+        gain[live[k], first[k]] = score(live[k], first[k], after[live[k], end[k]])
+        k = first > 0
+        left = before[live[k], first[k]]
+        gain[live[k], left] = score(live[k], left, end[k])
+    row, first = np.nonzero(start[:, :-1])
+    end = after[row, first]
+    ids = _look_up(X.mix((total[row, end] - total[row, first]) * down[first]), v)
+    bare = ids < 0
+    count = np.where(bare, end - first, 1)
+    at = X.gather(first, count)
+    out = np.where(np.repeat(bare, count), v.byte_ids[words[np.repeat(row, count), at]], np.repeat(ids, count))
+    return out.astype(np.int32), np.bincount(row, count, minlength=m).astype(np.int64)
+
+
+#: Longer words are merged one by one, with a heap.
+_LONG = 256
+
+
+def _merged_word(word: bytes, v: Vocabulary) -> list[int]:
+    """The same for one long word, in time that hardly grows faster than it."""
+    starts = [i for i, b in enumerate(word) if b & 0xC0 != 0x80 or i == 0]
+    after = dict(zip(starts, [*starts[1:], len(word)]))
+    before = dict(zip(starts[1:], starts))
+    heap = []
+
+    def offer(first):
+        end = after.get(after[first])
+        found = end and v.known.get(word[first:end])
+        if found:
+            heap.append((found[0], first, end)) if building else heapq.heappush(heap, (found[0], first, end))
+
+    building = True
+    for i in starts:
+        offer(i)
+    heapq.heapify(heap)
+    building = False
+    while heap:
+        _, first, end = heapq.heappop(heap)
+        gone = after.get(first)
+        if gone is None or after.get(gone) != end:
+            continue
+        del after[gone]
+        after[first] = end
+        before.pop(gone, None)
+        if end < len(word):
+            before[end] = first
+        offer(first)
+        if first in before:
+            offer(before[first])
+    out = []
+    for first in sorted(after):
+        found = v.known.get(word[first:after[first]])
+        out += [found[1]] if found else v.byte_ids[list(word[first:after[first]])].tolist()
+    return out
+
+
 def encode(column: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts and each text's offsets. A text is encoded with a
     space before it; null counts as empty and has no pieces."""
@@ -148,9 +252,7 @@ def _encode_chunk(data: np.ndarray, offsets: np.ndarray, v: Vocabulary) -> tuple
     begins[offsets[:-1]] = True
     starts = np.flatnonzero(begins[:-1])
     sizes = np.diff(np.append(starts, len(data)))
-    up, down = X._power_tables(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[data] * up[:-1], dtype=np.uint64)])
-    keys = (total[starts + sizes] - total[starts]) * down[starts]
+    keys = X.word_hashes(data, starts, starts + sizes, X.EXACT)
     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
     length = sizes[first]
     counts = np.zeros(len(first), np.int64)
@@ -160,16 +262,23 @@ def _encode_chunk(data: np.ndarray, offsets: np.ndarray, v: Vocabulary) -> tuple
     edges = np.flatnonzero(np.diff(length[order], prepend=-1))
     for group in np.split(order, edges[1:]):
         size = int(length[group[0]])
+        if v.merges and size > _LONG:
+            for part in group.tolist():
+                ids = np.array(_merged_word(data[starts[first[part]]:starts[first[part]] + size].tobytes(), v), np.int32)
+                at[part], counts[part] = filled, len(ids)
+                made.append(ids)
+                filled += len(ids)
+            continue
         step = max(1, (1 << 20) // (size * min(size, v.longest)))
         for part in (group[k:k + step] for k in range(0, len(group), step)):
             words = data[starts[first[part]][:, None] + np.arange(size)]
-            ids, used = best_pieces(words, v)
+            ids, used = (merged_pieces if v.merges else best_pieces)(words, v)
             at[part] = filled + np.cumsum(used) - used
             counts[part] = used
             made.append(ids)
             filled += len(ids)
     per_word = counts[which]
-    ids = np.concatenate(made)[_gather(at[which], per_word)]
+    ids = np.concatenate(made)[X.gather(at[which], per_word)]
     until = np.concatenate([[0], np.cumsum(per_word)])[np.searchsorted(starts, offsets)]
     return ids, np.diff(until)
 
@@ -177,7 +286,7 @@ def _encode_chunk(data: np.ndarray, offsets: np.ndarray, v: Vocabulary) -> tuple
 def decode(ids: np.ndarray, offsets: np.ndarray, v: Vocabulary) -> pa.Array:
     """The texts that ``encode`` was given."""
     size = v.size[ids]
-    data = v.bytes[_gather(v.start[ids], size)]
+    data = v.bytes[X.gather(v.start[ids], size)]
     at = np.concatenate([[0], np.cumsum(size)])[offsets]
     keep = np.ones(len(data), bool)
     full = at[1:] > at[:-1]

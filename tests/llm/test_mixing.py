@@ -37,9 +37,12 @@ def test_shortages_go_to_siblings_first(spark):
 
 def test_selected_tokens_meet_budgets(spark):
     rows = [(i, " ".join(["w"] * (i % 7)), "big" if i % 3 else "small", None) for i in range(3000)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, leaf string").drop("leaf")
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, leaf string").withColumns({c: F.lit(-1) for c in ("rest", "end", "epochs", "n_tokens", "copies", "budget")})
     args = ({"source": F.col("source")}, {"source": {"big": 1.0, "small": 1.0}})
-    got = mixing.mix(df, *args).collect()
+    mixed = mixing.mix(df, *args)
+    assert sorted(mixed.columns) == sorted(df.columns)
+    got = mixed.collect()
+    assert {(r.rest, r.end, r.epochs, r.budget) for r in got} == {(-1, -1, -1, -1)}
     tokens = Counter()
     for r in got:
         tokens[r.leaf.source] += r.n_tokens * r.copies
