@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.hashing import fast_uniform, hash_uniform
+from furrow.operators.joins import join_hot
 from furrow.session import written
 from furrow.operators.ordering import COUNT, RANK, bucket_count, global_rank, uniform_buckets
 
@@ -30,6 +31,21 @@ def chrono_split(pos: Column, m: Column, k: int = 4) -> Column:
     )
 
 
+def without_overlap(windows: DataFrame, keys: list[str], time: str, parts: tuple[str, ...] = ("train", "val", "test")) -> DataFrame:
+    """Windows (``x_rows``, ``y_rows``, ``split``) without those whose last
+    target is not earlier than the first input of a later part of their series,
+    so that no part is fitted to what a later one is judged by. Times count, not
+    rows, so uneven and equal times are safe."""
+    first = {p: F.min(F.when(F.col("split") == p, F.element_at("x_rows", 1)[time])).alias(f"_{p}") for p in parts[1:]}
+    starts = windows.groupBy(*keys).agg(*first.values())
+    last = F.element_at("y_rows", -1)[time]
+    reaches = F.lit(False)
+    for i, part in enumerate(parts[:-1]):
+        for later in parts[i + 1:]:
+            reaches = reaches | ((F.col("split") == part) & F.coalesce(last >= F.col(f"_{later}"), F.lit(False)))
+    return join_hot(windows, starts, keys, spread=F.xxhash64("anchor")).where(~reaches).select(*windows.columns)
+
+
 def recent_train_split(pos: Column, m: Column, k: int = 2) -> Column:
     """The cuts of ``chrono_split`` with roles reversed: the newest
     ``m div (k+1)`` train, the next newest ``r div (k+1)`` val, the oldest

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.arrays import add_offsets
+from furrow.operators import steps as between
+from furrow.operators.joins import join_hot
 from furrow.operators.linear import pooled_line_report
 from furrow.operators.metrics import column_summary, histogram
 from furrow.operators.ordering import COUNT, RANK, ranked_within_keys
 from furrow.operators.splits import chrono_split
 from furrow.operators.windows import M, POS, day_bucket, sliding_windows, values_of
+from furrow.session import ensure_checkpoint_dir
 from furrow.sources import meters
 from furrow.sources.tables import read_table
 
@@ -118,6 +121,32 @@ def meter_last_value_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return pooled_line_report(pairs, "last", "target")
 
 
+def series_health(current: DataFrame, houses: DataFrame, L: int = 28, H: int = 1, A: int = 14) -> DataFrame:
+    """Length and regularity of each house's appliance series: readings, the
+    usual step between them, gaps, and windows that a gap runs through. Houses
+    without readings have a row too."""
+    key = ["house_id"]
+    ensure_checkpoint_dir(current.sparkSession)
+    current = current.select("house_id", "ts", F.col("appliances_wh").isNull().alias("empty")).checkpoint()
+    counts = current.groupBy(*key).agg(F.count_if(~F.col("empty")).alias("readings"), F.count_if("empty").alias("null_readings"))
+    found = between.steps(ranked_within_keys(current.where("not empty").select("house_id", "ts"), key, ["ts"], day_bucket("ts")), key, "ts").checkpoint()
+    middle = between.middle_steps(found, key).checkpoint()
+    n = F.greatest(F.col("readings") - (L + H + A - 2), F.lit(0))
+    gaps = join_hot(between.gaps(found, middle, key), counts.select("house_id", n.alias("_windows")), key).checkpoint()
+    long = gaps.groupBy(*key).agg(F.count("*").alias("gaps"), (F.max("step") / 1e6).alias("longest_gap_s"))
+    over = between.windows_over_gaps(gaps, key, L + H + A - 2)
+    every = houses.select("house_id").union(current.select("house_id")).distinct()
+    for part in (counts, middle, long, over):
+        every = every.join(part, "house_id", "left")
+    every = every.fillna(0, ["readings", "null_readings", "gaps", "gap_windows"])
+    return every.select("house_id", "readings", "null_readings", (F.col("twice") / 2e6).alias("usual_s"), "gaps", "longest_gap_s", n.alias("windows"), "gap_windows")
+
+
+def meter_series_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which houses' readings are fit for forecasting."""
+    return series_health(ingest_meter_readings(spark, data_dir), read_table(spark, data_dir, "houses"))
+
+
 # Reference SQL (DuckDB) restating what the jobs above return.
 
 CURRENT_READING_VERSIONS_SQL = """
@@ -138,6 +167,22 @@ APPLIANCE_SERIES_SQL = CURRENT_READING_VERSIONS_SQL + """
 """
 
 
+SERIES_HEALTH_SQL = APPLIANCE_SERIES_SQL + """
+, r AS (SELECT house_id, row_number() OVER s - 1 AS k, count(*) OVER (PARTITION BY house_id) AS n,
+               epoch_us(lead(ts) OVER s) - epoch_us(ts) AS step FROM cur WINDOW s AS (PARTITION BY house_id ORDER BY ts))
+, m AS (SELECT house_id, median(step) AS usual FROM r GROUP BY house_id)
+, g AS (SELECT r.*, coalesce(step > 1.5 * usual, false) AS gap FROM r JOIN m USING (house_id))
+, w AS (SELECT *, bool_or(gap) OVER (PARTITION BY house_id ORDER BY k ROWS BETWEEN CURRENT ROW AND 40 FOLLOWING) AS bridged FROM g)
+, c AS (SELECT house_id, count(*) AS readings, count(*) FILTER (gap) AS gaps, max(step) FILTER (gap) / 1e6 AS longest,
+               count(*) FILTER (k < n - 41) AS windows, count(*) FILTER (k < n - 41 AND bridged) AS gap_windows FROM w GROUP BY house_id)
+, e AS (SELECT house_id, count(*) AS empty FROM v WHERE rn = 1 AND appliances_wh IS NULL GROUP BY house_id)
+SELECT h.house_id, coalesce(readings, 0) AS readings, coalesce(empty, 0) AS null_readings, usual / 1e6 AS usual_s, coalesce(gaps, 0) AS gaps,
+       longest AS longest_gap_s, coalesce(windows, 0) AS windows, coalesce(gap_windows, 0) AS gap_windows
+FROM (SELECT house_id FROM houses UNION SELECT house_id FROM meter_readings) h
+LEFT JOIN c USING (house_id) LEFT JOIN m USING (house_id) LEFT JOIN e USING (house_id)
+"""
+
+
 def _windows_sql(L: int, H: int, A: int, timed: bool = False) -> str:
     extra = ""
     if timed:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.linear import pooled_line_report
-from furrow.operators.splits import chrono_split, expanding_folds, recent_train_split
+from furrow.operators.splits import chrono_split, expanding_folds, recent_train_split, without_overlap
 from furrow.operators.windows import M, POS, sliding_windows, values_of, vectors_of, year_bucket
 from furrow.sources import rates
 from furrow.sources.tables import read_table
@@ -33,6 +33,11 @@ def rate_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.ingest_counts(raw_lines(spark, data_dir))
 
 
+def rate_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean rates each revision file changed, and by how much."""
+    return rates.revision_audit(raw_lines(spark, data_dir))
+
+
 def rate_align_series(spark: SparkSession, data_dir: str, left: str = "HKD", right: str = "HUF") -> DataFrame:
     """Dates on which both currencies have a clean rate, with both rates."""
     c = ingest_rate_files(spark, data_dir).where(F.col("currency").isin(left, right))
@@ -70,10 +75,12 @@ def rate_windows(spark: SparkSession, data_dir: str, L: int = 28, H: int = 1, A:
     return sliding_windows(c, ["currency"], "rate_date", ["rate"], L, H, A, bucket=year_bucket("rate_date"))
 
 
-def rate_chrono_split(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Chronological train/val/test label of every currency's windows."""
-    w = rate_windows(spark, data_dir)
-    return w.select("currency", F.col("anchor").alias("anchor_date"), chrono_split(F.col(POS), F.col(M), k).alias("split"))
+def rate_chrono_split(spark: SparkSession, data_dir: str, k: int = 4, gap: bool = False) -> DataFrame:
+    """Chronological train/val/test label of every currency's windows; with
+    ``gap``, without windows that reach into the next part."""
+    w = rate_windows(spark, data_dir).withColumn("split", chrono_split(F.col(POS), F.col(M), k))
+    w = without_overlap(w, ["currency"], "rate_date") if gap else w
+    return w.select("currency", F.col("anchor").alias("anchor_date"), "split")
 
 
 def rate_expanding_folds(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -159,6 +166,21 @@ SELECT line_id, file_name, line_no, CASE WHEN d IS NULL THEN 'bad_date' ELSE 'ba
 FROM p WHERE d IS NULL OR r IS NULL
 """
 
+REVISION_AUDIT_SQL = CLEAN_RATES_CTE + """
+, f AS (SELECT DISTINCT file_name AS f FROM rate_lines WHERE file_name LIKE '%-rev.csv')
+, u AS (SELECT * FROM p WHERE d IS NOT NULL AND r IS NOT NULL)
+, without AS (SELECT f, currency, d, r FROM (
+    SELECT *, row_number() OVER (PARTITION BY f, currency, d ORDER BY loaded_at DESC, line_id DESC) AS rn
+    FROM f, u WHERE file_name <> f) WHERE rn = 1)
+, compared AS (SELECT f.f, c.rate, w.r, w.f IS NULL AS added FROM f CROSS JOIN clean c LEFT JOIN without w
+           ON w.f = f.f AND w.currency IS NOT DISTINCT FROM c.currency AND w.d = c.rate_date)
+, e AS (SELECT f, count(*) FILTER (rate <> r) AS changed, count(*) FILTER (added) AS added,
+               avg(abs(rate - r)) FILTER (rate <> r) AS mean_abs, max(abs(rate - r)) FILTER (rate <> r) AS max_abs FROM compared GROUP BY f)
+SELECT f.f AS file_name, (SELECT count(*) FROM (SELECT DISTINCT currency, d FROM u WHERE file_name = f.f)) AS restated,
+       coalesce(changed, 0) AS changed, coalesce(added, 0) AS added, mean_abs AS mean_abs_change, max_abs AS max_abs_change
+FROM f LEFT JOIN e USING (f)
+"""
+
 ALIGNED_RATES_SQL = CLEAN_RATES_CTE + """
 SELECT a.rate_date, a.rate AS left_rate, b.rate AS right_rate
 FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency = 'HKD' AND b.currency = 'HUF'

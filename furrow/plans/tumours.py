@@ -93,8 +93,8 @@ def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out
 
     MLlib's multinomial logistic regression fits it with distributed
     gradients (L-BFGS over ``treeAggregate``); the scaler is fitted on
-    training rows only. The model is saved as a checkpoint and per-split
-    confusion matrices are written beside it."""
+    training rows only. The model is saved with its scaling below ``model``,
+    and as a checkpoint, with per-split confusion matrices beside it."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
@@ -109,10 +109,9 @@ def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out
     model = lr.fit(train)
     kernel = model.coefficientMatrix.toArray().T
     bias = model.interceptVector.toArray()
-    ck.write_checkpoint(ck.params_frame(spark, {"dense/kernel": kernel, "dense/bias": bias,
-                                                "scale/lo": lo, "scale/hi": hi},
-                                        9101, "tumour_softmax", int(model.summary.totalIterations)),
-                        f"{out_dir}/checkpoint")
+    params, steps = {"dense/kernel": kernel, "dense/bias": bias, "scale/lo": lo, "scale/hi": hi}, int(model.summary.totalIterations)
+    ck.save_model(spark, f"{out_dir}/model", params, split.where("split = 'train'").select("sample_id", "label", "features"), 9101, "tumour_softmax", steps)
+    ck.write_checkpoint(ck.params_frame(spark, params, 9101, "tumour_softmax", steps), f"{out_dir}/checkpoint")
     scored = softmax_scores(scaled, kernel, bias, ["sample_id", "label", "split"])
     scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
@@ -124,6 +123,27 @@ def tumour_classifier_job(spark: SparkSession, data_dir: str, seed: int = 7, out
     return counts.join(auc, "split").select("split", "rows", "accuracy", "precision", "auc", "positives")
 
 
+def diagnose(samples: DataFrame, params: dict) -> DataFrame:
+    """(sample_id, missing, prob_m, predicted) for rows of ``unlabelled_samples``
+    by a saved model with its scaling. Samples with a missing measurement get
+    no probability."""
+    whole = F.col("missing") == 0
+    scaled = minmax_apply(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))), params["scale/lo"], params["scale/hi"])
+    s = softmax_scores(samples.withColumn("features", scaled), params["dense/kernel"], params["dense/bias"], ["sample_id", "missing"])
+    return s.select("sample_id", "missing", F.when(whole, F.col("prob_m")).alias("prob_m"),
+                    F.when(whole, F.when(F.col("prob_m") > 0.5, "M").otherwise("B")).alias("predicted"))
+
+
+def tumour_diagnose_unlabelled(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Diagnosis of the samples that have none, by the model saved at ``model``;
+    without one, the classifier is fitted on the diagnosed samples first."""
+    if model is None:
+        out_dir = run_dir(spark, "tumour_diagnose_unlabelled")
+        tumour_classifier_job(spark, data_dir, out_dir=out_dir)
+        model = f"{out_dir}/model"
+    return diagnose(tumours.unlabelled_samples(read_table(spark, data_dir, "tumour_samples")), ck.load_model(spark, model))
+
+
 # Reference SQL (DuckDB) restating what the jobs above return.
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.functions.arrays import shape_product
+from furrow.sources import store
 from furrow.session import collect_bounded
 
 PARAM_SCHEMA = T.StructType([
@@ -127,3 +128,23 @@ def with_new_run(checkpoint: DataFrame, run_id: int) -> DataFrame:
         "model", "step", "name", "shape", "vals",
         F.current_timestamp().alias("saved_at"),
     )
+
+
+def save_model(spark: SparkSession, table: str, params: dict[str, np.ndarray], fitted_on: DataFrame, run_id: int, model: str, step: int) -> int:
+    """Commit weights, scaling and a fingerprint of the training rows as one new
+    version of the model at ``table``; returns its number. Readers see all of
+    them or none."""
+    mark = F.xxhash64(*fitted_on.columns)
+    seen = fitted_on.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.pmod(mark, F.lit(1 << 31))), F.lit(0)).alias("mark")).first()
+    version = (store.latest_version(spark, table) or 0) + 1
+    fingerprint = {"data/fingerprint": np.array([seen["rows"], seen["mark"] % (1 << 53)])}
+    store.commit(params_frame(spark, params | fingerprint, run_id, model, step), table, version)
+    return version
+
+
+def load_model(spark: SparkSession, table: str) -> dict[str, np.ndarray]:
+    """The parameters of the newest model committed whole."""
+    rows = store.read_latest(spark, table)
+    if rows is None:
+        raise FileNotFoundError(f"no model at {table}")
+    return load_params(rows)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from furrow.functions.parsing import parse_decimal, parse_ymd
 
@@ -98,3 +99,28 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
         F.lit("rates_kept").alias("measure"), "value"
     )
     return line_counts.unionByName(kept)
+
+
+def revision_audit(lines: DataFrame, suffix: str = "-rev.csv") -> DataFrame:
+    """What each revision file changes: the clean rates against those that
+    would stand without its lines.
+
+    For every currency and date the best line of the best two files is enough to
+    tell this for all files at once: only the winner's file matters, and without
+    it the runner-up stands. One row per file whose name ends in ``suffix``."""
+    w = F.struct("loaded_at", "line_id", F.col("parsed_rate").alias("rate"))
+    usable = parsed_lines(lines).where(F.col("reason").isNull())
+    per_file = usable.groupBy("currency", F.col("parsed_date").alias("rate_date"), "file_name").agg(F.max(w).alias("w"))
+    place = F.row_number().over(Window.partitionBy("currency", "rate_date").orderBy(F.desc("w")))
+    best = per_file.withColumn("place", place).where("place <= 2").groupBy("currency", "rate_date").agg(
+        F.max(F.when(F.col("place") == 1, F.struct("file_name", "w.rate"))).alias("won"),
+        F.max(F.when(F.col("place") == 2, F.struct("w.rate"))).alias("next"))
+    change = F.when(F.col("won.rate") != F.col("next.rate"), F.abs(F.col("won.rate") - F.col("next.rate")))
+    effects = best.select("won.file_name", change.alias("change"), F.col("next").isNull().alias("added"))
+    revision = F.col("file_name").endswith(suffix)
+    effects = effects.where(revision).groupBy("file_name").agg(
+        F.count("change").alias("changed"), F.count_if("added").alias("added"), F.avg("change").alias("mean_abs_change"), F.max("change").alias("max_abs_change"))
+    restated = per_file.where(revision).groupBy("file_name").agg(F.count("*").alias("restated"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("restated", "changed", "added")]
+    return lines.where(revision).select("file_name").distinct().join(restated, "file_name", "left").join(effects, "file_name", "left").select(
+        "file_name", *counts, "mean_abs_change", "max_abs_change")

@@ -70,3 +70,14 @@ def drop_counts(raw: DataFrame) -> DataFrame:
         F.struct(F.lit("missing_value").alias("reason"), F.col("missing_value").alias("rows")),
     )))
     return by_row.unionByName(by_id)
+
+
+def unlabelled_samples(raw: DataFrame) -> DataFrame:
+    """(sample_id, missing, features) for samples that no row gives a diagnosis.
+    ``missing`` counts measurements that are null or NaN. Of different rows of a
+    sample, that with the fewest missing counts. Rows without id are left out."""
+    values = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in FEATURES]
+    missing = sum((v.isNull().cast("int") for v in values[1:]), values[0].isNull().cast("int"))
+    labelled = F.coalesce(F.upper(F.trim("diagnosis")).isin("B", "M"), F.lit(False))
+    rows = raw.where("sample_id is not null").select("sample_id", labelled.alias("labelled"), F.struct(missing.alias("missing"), F.array(*values).alias("features")).alias("row"))
+    return rows.groupBy("sample_id").agg(F.bool_or("labelled").alias("labelled"), F.min("row").alias("row")).where("not labelled").select("sample_id", "row.*")

@@ -39,6 +39,11 @@ def mid_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")

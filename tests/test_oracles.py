@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 from furrow.plans import checkpoints, curves, digits, meters, rates, tumours
 
-TABLES = ["meter_readings", "rate_lines", "tumour_samples", "digit_images", "curve_points", "model_params"]
+TABLES = ["meter_readings", "houses", "rate_lines", "tumour_samples", "digit_images", "curve_points", "model_params"]
 
 CASES = [
     (meters.ingest_meter_readings, meters.CURRENT_READINGS_SQL),
@@ -21,6 +21,8 @@ CASES = [
     (meters.meter_last_value_regression, meters.LAST_VALUE_REGRESSION_SQL),
     (rates.ingest_rate_files, rates.CLEAN_RATES_SQL),
     (rates.quarantine_rate_lines, rates.QUARANTINED_LINES_SQL),
+    (meters.meter_series_health, meters.SERIES_HEALTH_SQL),
+    (rates.rate_revision_audit, rates.REVISION_AUDIT_SQL),
     (rates.rate_align_series, rates.ALIGNED_RATES_SQL),
     (rates.rate_time_features, rates.TIME_FEATURES_SQL),
     (rates.rate_summary_by_currency, rates.RATE_SUMMARY_SQL),
@@ -59,6 +61,9 @@ CASES = [
     (digits.digit_confusion_matrix, digits.DIGIT_CONFUSION_SQL),
 ]
 
+#: Jobs that find nothing in the smallest tables.
+NEEDS_MORE_ROWS = [rates.rate_revision_audit]
+
 
 def _con(data_dir):
     con = duckdb.connect()
@@ -71,7 +76,7 @@ def _con(data_dir):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, which, job, sql):
-    data_dir = request.getfixturevalue(which)
+    data_dir = request.getfixturevalue("large_dir" if which == "small_dir" and job in NEEDS_MORE_ROWS else which)
     df = job(spark, data_dir)
     found = rows_of_spark(df)
     assert found or which == "odd_dir", "a comparison without rows shows nothing"

@@ -134,3 +134,32 @@ def test_labeled_csv_feeds_the_sample_cleaning(spark):
     padded = raw.select("*", *[F.lit(0.0).alias(f"rv_{i}") for i in range(4, n + 1)])
     got = {r["sample_id"]: (r["label"], r["features"][:3]) for r in tumours.clean_samples(padded).collect()}
     assert got == {1: (1, [1.0, 2.0, 3.0]), 2: (0, [0.5, 0.25, 0.125])}
+
+
+def test_revision_audit_equals_leaving_each_file_out(spark):
+    import itertools
+    import random
+
+    rng = random.Random(3)
+    files = ["a.csv", "b.csv", "a-rev.csv", "b-rev.csv", "c-rev.csv", "d-rev.csv"]
+    t0 = dt.datetime(2018, 1, 1)
+    lines = [(i, rng.choice(files[:5]), 1, rng.choice(["USD/EUR", "GBP/EUR"]), f"2017-1-{rng.randrange(1, 12)}", rng.choice(["1.1", "1.10", "1.2", "1.3", "N/A"]),
+              t0 + dt.timedelta(hours=rng.randrange(6))) for i in range(60)] + [(99, "d-rev.csv", 1, "USD/EUR", "end", None, t0)]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, column_name string, rate_date string, rate_text string, loaded_at timestamp")
+
+    def clean(without):
+        best = {}
+        for line, name, _, column, day, rate, at in lines:
+            if name != without and rate not in (None, "N/A"):
+                best[column, day] = max(best.get((column, day), (t0, -1, 0)), (at, line, float(rate)))
+        return {k: v[2] for k, v in best.items()}
+
+    got = {r.file_name: tuple(r)[1:] for r in rates.revision_audit(df).collect()}
+    assert set(got) == set(files[2:])
+    for name in got:
+        mine, other = clean(None), clean(name)
+        change = [abs(mine[k] - other[k]) for k in other if mine[k] != other[k]]
+        restated = len({(x[3], x[4]) for x in lines if x[1] == name and x[5] not in (None, "N/A")})
+        want = (restated, len(change), len(mine) - len(other), sum(change) / len(change) if change else None, max(change, default=None))
+        assert all(a == b or abs(a - b) < 1e-12 for a, b in itertools.zip_longest(got[name], want))
+    assert sum(g[1] for g in got.values()) > 0

@@ -148,3 +148,23 @@ def test_step_short_of_rows_reads_another_level(spark, monkeypatch):
     got = sample_batches(df, "oid", 3, 20, 1)
     monkeypatch.undo()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sample_batches(df, "oid", 3, 20, 1).collect()))
+
+
+def test_parts_with_a_gap_share_no_times(spark):
+    from pyspark.sql import functions as F
+
+    from furrow.operators.splits import chrono_split, without_overlap
+    from furrow.operators.windows import M, POS, sliding_windows
+
+    rows = [(k, dt.date(2020, 1, 1) + dt.timedelta(days=i * (i % 3 + 1)), float(i)) for k, n in (("a", 90), ("b", 40), ("c", 11)) for i in range(n)]
+    df = spark.createDataFrame(rows, "key string, day date, v double").dropDuplicates(["key", "day"])
+    w = sliding_windows(df, ["key"], "day", ["v"], 5, 2, 3).withColumn("split", chrono_split(F.col(POS), F.col(M)))
+    kept = without_overlap(w, ["key"], "day").collect()
+    parts = {}
+    for r in kept:
+        parts.setdefault((r.key, r.split), []).append((r.x_rows[0].day, r.y_rows[-1].day))
+    for (key, part), spans in parts.items():
+        for later in {"train": ["val", "test"], "val": ["test"], "test": []}[part]:
+            assert all(end < start for _, end in spans for start, _ in parts.get((key, later), []))
+    assert ("a", "train") in parts and sum(r.split == "test" for r in kept) == w.where("split = 'test'").count()
+    assert {r.anchor for r in kept if r.key == "a"} < {r.anchor for r in w.where("key = 'a'").collect()}
