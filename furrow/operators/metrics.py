@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from furrow.functions.arrays import sum_squared_error
 from furrow.operators.ordering import bucket_count, with_quantile_bucket
-from furrow.session import collect_bounded
+from furrow.session import collect_bounded, written
 
 
 def column_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -112,16 +112,20 @@ def classification_counts(df: DataFrame, label: str, pred: str, by: Sequence[str
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Area under the ROC curve per group: the chance a random positive
     (label 1) scores above a random negative, equal scores counting one half.
-    NULL when a group lacks either class.
+    NULL when a group lacks either class."""
+    return auc_of_counts(df.groupBy(*by, F.col(score).alias("_s")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")), by)
 
-    Rows collapse to one per distinct score first; the running count of
-    negatives below each score is then computed in score-range buckets plus
-    the negatives of the earlier buckets, never in one task.
+
+def auc_of_counts(per_score: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` from one row per group and distinct score ``_s``, with its
+    numbers of positives ``_pos`` and negatives ``_neg``.
+
+    The running count of negatives below each score is computed in score-range
+    buckets plus the negatives of the earlier buckets, never in one task.
     """
     by = list(by)
-    per_score = df.groupBy(*by, F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-    ).cache()
+    per_score = written(per_score, "score-counts")
     n_scores = per_score.count()
     b = with_quantile_bucket(per_score, "_s", bucket_count(n_scores, 500_000), "_b")
     tot = b.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
