@@ -6,8 +6,8 @@ key moves a whole series into one task, which fails when one series holds a
 large share of all rows. Both helpers here cut the order into buckets first:
 rows are counted per bucket (a small table), the counts become offsets, and
 rows are ranked inside their bucket only. Without series keys the bucket
-table has one row per bucket, a bound the caller sets, so it is broadcast;
-with keys it grows with the keys and is joined like any table.
+table has one row per bucket, so Spark sends it to every task if it is small
+and joins it like any table otherwise, as it does with keys.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def with_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_q
     bounds = []
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        row = collect_bounded(df.select(F.percentile_approx(col, probs, 10_000).alias("q")), 1, "quantiles")
+        row = collect_bounded(df.select(F.percentile_approx(col, probs, max(10_000, 4 * n_buckets)).alias("q")), 1, "quantiles")
         bounds = sorted(set(float(v) for v in (row[0]["q"] or []) if v is not None))
     if not bounds:
         return df.withColumn(out, F.lit(0))
@@ -90,18 +90,18 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
             F.sum("_bn").over(Window.partitionBy(*keys)).alias(COUNT),
         )
     else:
-        # The bucket table has one row per bucket, bounded by the caller.
+        # One short row per bucket of many thousand rows.
         wg = Window.orderBy("_bucket")
         offsets = counts.select(
             "_bucket",
             F.coalesce(F.sum("_bn").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
             F.sum("_bn").over(Window.partitionBy(F.lit(0))).alias(COUNT),
         )
-    joined = b.join(offsets if keys else F.broadcast(offsets), [*keys, "_bucket"])
+    joined = b.join(offsets, [*keys, "_bucket"])
     wr = Window.partitionBy(*keys, "_bucket").orderBy(*_ordered(order))
     return joined.withColumn(RANK, F.col("_off") + F.row_number().over(wr) - 1).drop("_off", "_bucket")
 
 
 def bucket_count(n_rows_hint: int, rows_per_bucket: int = 200_000) -> int:
-    """Buckets for about ``rows_per_bucket`` rows each."""
-    return max(1, min(100_000, -(-n_rows_hint // rows_per_bucket)))
+    """Buckets for about ``rows_per_bucket`` rows each, however many rows there are."""
+    return max(1, -(-n_rows_hint // rows_per_bucket))

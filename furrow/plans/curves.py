@@ -150,24 +150,27 @@ def with_tail_split(df: DataFrame, key: str = "obs_id") -> DataFrame:
     return r.withColumn("split", chrono_split(F.col(RANK), F.col(COUNT), 4)).drop(RANK, COUNT)
 
 
+def line_losses(points: DataFrame, lines: DataFrame, by: list[str]) -> DataFrame:
+    """Mean squared error on (x, y1) of every line (w, b) for each value of
+    ``by``. Means, variances and the covariance tell it for any line, so the
+    points are read once, however many lines there are."""
+    moments = points.groupBy(*by).agg(
+        F.count("*").alias("rows"), F.avg("x").alias("_x"), F.avg("y1").alias("_y"), F.var_pop("x").alias("_xx"),
+        F.var_pop("y1").alias("_yy"), F.covar_pop("x", "y1").alias("_xy"))
+    w, off = F.col("w"), F.col("w") * F.col("_x") + F.col("b") - F.col("_y")
+    mse = F.greatest(F.lit(0.0), F.col("_yy") - 2 * w * F.col("_xy") + w * w * F.col("_xx")) + off * off
+    return lines.crossJoin(moments).select(*lines.columns, *by, "rows", mse.alias("mse"))
+
+
 def line_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss per split of the stored line at each complete checkpoint."""
     cps = ck.checkpoint_steps(read_table(spark, data_dir, "model_params"), LINE_RUN)
-    wb = cps.groupBy("step").agg(
+    lines = cps.groupBy("step").agg(
         F.max(F.when(F.col("name") == "weight", F.element_at("vals", 1))).alias("w"),
         F.max(F.when(F.col("name") == "bias", F.element_at("vals", 1))).alias("b"),
     )
-    steps = ck.collect_bounded(wb.orderBy("step"), 100_000, "checkpoint steps")
-    pts = with_tail_split(experiment(spark, data_dir, "noisy_line"))
-    # Each checkpoint is two numbers; the data is scanned once for all of them.
-    cols = [F.struct(F.lit(int(r["step"])).alias("step"), F.lit(float(r["w"])).alias("w"), F.lit(float(r["b"])).alias("b"))
-            for r in steps]
-    if not cols:
-        return spark.createDataFrame([], "step long, split string, rows long, mse double")
-    e = pts.select("split", "x", "y1", F.explode(F.array(*cols)).alias("c"))
-    err = F.col("c.w") * F.col("x") + F.col("c.b") - F.col("y1")
-    return e.groupBy(F.col("c.step").cast("long").alias("step"), "split").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(err * err).alias("mse"))
+    points = with_tail_split(experiment(spark, data_dir, "noisy_line"))
+    return line_losses(points, lines, ["split"]).select("step", "split", "rows", "mse")
 
 
 def line_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
