@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.session import run_dir
+from furrow.session import run_dir, written
 from furrow.sources import checkpoints as ck
+from furrow.sources import logs
 from furrow.sources.tables import read_table
 
 # Default name map: the curve network's first hidden layer seeds an encoder.
@@ -43,6 +46,35 @@ def energy_checkpoint_roundtrip(spark: SparkSession, data_dir: str, source_run:
     return back.select("name", "shape", "vals")
 
 
+LOG_KEY = ["run_id", "step", "name", "metric"]
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """One entry per run, step, parameter and metric: the one saved last."""
+    last = F.max(F.struct("saved_at", "param_id", "value")).alias("last")
+    return entries.groupBy(*LOG_KEY).agg(last).select(*LOG_KEY, "last.value", "last.saved_at", "last.param_id")
+
+
+def training_log_compaction(spark: SparkSession, data_dir: str, log: str | None = None, merge_every: int = 8) -> DataFrame:
+    """Append the summaries of every saved checkpoint to a training log in the
+    order of saving, one small part each, while a second thread merges the
+    parts written so far. Returns the whole log."""
+    log = log or run_dir(spark, "training_log")
+    entries = written(ck.value_summaries(model_params(spark, data_dir)), "parameter_summaries")
+    delivery = ["saved_at", "run_id", "step"]
+    with ThreadPoolExecutor(1) as merger:
+        merges = []
+        for i, d in enumerate(entries.select(*delivery).distinct().orderBy(*delivery).toLocalIterator(), 1):
+            rows = entries.where((F.col("saved_at") == F.lit(d.saved_at)) & (F.col("run_id") == d.run_id) & (F.col("step") == d.step))
+            logs.append(rows.coalesce(1), log, f"{d.saved_at:%Y%m%dT%H%M%S%f}-{d.run_id}-{d.step}")
+            if i % merge_every == 0:
+                merges.append(merger.submit(logs.merge, spark, log, latest_entries))
+        for done in merges:
+            done.result()
+    logs.merge(spark, log, latest_entries)
+    return logs.read(spark, log, latest_entries).select(*LOG_KEY, "value")
+
+
 # Reference SQL (DuckDB) restating what the jobs above return.
 
 LATEST_CHECKPOINT_CTE = """
@@ -66,3 +98,15 @@ FROM lc JOIN (VALUES ('hidden_0/kernel', 'encoder/kernel'), ('hidden_0/bias', 'e
 """
 
 ROUNDTRIP_CHECKPOINT_SQL = LATEST_CHECKPOINT_CTE + "SELECT name, shape, vals FROM lc WHERE run_id = 5103"
+
+PARAMETER_LOG_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, step, name ORDER BY saved_at DESC, param_id DESC) AS rn
+  FROM model_params
+  WHERE len(vals) > 0 AND len(list_filter(vals, lambda v: v IS NULL OR isnan(v))) = 0
+    AND len(vals) = list_product(shape))
+SELECT run_id, step, name, m.metric, m.value
+FROM e, (SELECT 'mean' AS metric, list_avg(e.vals) AS value UNION ALL SELECT 'stddev', list_stddev_pop(e.vals)
+         UNION ALL SELECT 'max', list_max(e.vals) UNION ALL SELECT 'min', list_min(e.vals)) m
+WHERE rn = 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.arrays import add_offsets
+from furrow.operators import distributions
 from furrow.operators import steps as between
 from furrow.operators.joins import join_hot
 from furrow.operators.linear import pooled_line_report
@@ -147,6 +148,37 @@ def meter_series_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_health(ingest_meter_readings(spark, data_dir), read_table(spark, data_dir, "houses"))
 
 
+def drift(series: DataFrame, L: int = 28, H: int = 1, A: int = 14, k: int = 4) -> DataFrame:
+    """How far each month's new readings of a house lie from those that its
+    forecaster was trained on: all up to the target of the last training window.
+    ``shift`` is the largest difference between the two shares of readings not
+    above a value, from 0 to 1, and off by less than 0.01."""
+    ensure_checkpoint_dir(series.sparkSession)
+    ranked = ranked_within_keys(series.select("house_id", "ts", "appliances_wh"), ["house_id"], ["ts"], day_bucket("ts"))
+    windows = F.col(COUNT) - (L + H + A - 2)
+    rest = windows - F.floor(windows / (k + 1))
+    train_windows = rest - F.floor(rest / (k + 1))
+    readings = ranked.where(windows > 0).select(
+        "house_id", F.trunc("ts", "month").alias("month"), "appliances_wh", (F.col(RANK) >= train_windows + L + H + A - 2).alias("new")).checkpoint()
+    key = ["house_id", "month"]
+    months = distributions.summaries(readings, [*key, "new"], "appliances_wh").checkpoint()
+    trained = distributions.merged(months.where("not new"), ["house_id"])
+    ranges = trained.select("house_id", F.col("low").alias("_low"), F.col("high").alias("_high"))
+    value = F.col("appliances_wh")
+    outside = join_hot(readings.where("new"), ranges, "house_id").groupBy(*key).agg(
+        F.count_if((value < F.col("_low")) | (value > F.col("_high"))).alias("outside"))
+    new = months.where("new").select(*key, F.struct("n", "numbers", "sketch").alias("now"))
+    old = trained.select("house_id", F.struct("n", "numbers", "sketch").alias("then"))
+    return new.join(old, "house_id").join(outside, key).select(
+        *key, F.col("now.n").alias("readings"), "outside", distributions.largest_difference("now", "then").alias("shift"))
+
+
+def meter_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far each house's energy use has moved away from the
+    readings its forecaster was trained on."""
+    return drift(appliance_series(spark, data_dir))
+
+
 # Reference SQL (DuckDB) restating what the jobs above return.
 
 CURRENT_READING_VERSIONS_SQL = """
@@ -183,6 +215,22 @@ LEFT JOIN c USING (house_id) LEFT JOIN m USING (house_id) LEFT JOIN e USING (hou
 """
 
 
+#: Exact shift; the job's may be off by 0.01.
+DRIFT_SQL = APPLIANCE_SERIES_SQL + """
+, r AS (SELECT house_id, date_trunc('month', ts)::DATE AS month, appliances_wh AS a, row_number() OVER (PARTITION BY house_id ORDER BY ts) - 1 AS k,
+               count(*) OVER (PARTITION BY house_id) - 41 AS w FROM cur)
+, s AS (SELECT *, k >= (w - w // 5) - (w - w // 5) // 5 + 41 AS new FROM r WHERE w > 0)
+, t AS (SELECT house_id, min(a) AS low, max(a) AS high, count(*) AS n FROM s WHERE NOT new GROUP BY house_id)
+, m AS (SELECT house_id, month, count(*) AS readings, count(*) FILTER (a < low OR a > high) AS outside, any_value(n) AS n
+        FROM s JOIN t USING (house_id) WHERE new GROUP BY house_id, month)
+, e AS (SELECT house_id, month, a, 1 / readings AS d FROM s JOIN m USING (house_id, month) WHERE new
+        UNION ALL SELECT house_id, m.month, a, -1 / n FROM s JOIN m USING (house_id) WHERE NOT new)
+, c AS (SELECT house_id, month, sum(d) OVER (PARTITION BY house_id, month ORDER BY a) AS apart FROM e)
+, x AS (SELECT house_id, month, max(abs(apart)) AS shift FROM c GROUP BY house_id, month)
+SELECT house_id, month, readings, outside, shift FROM m JOIN x USING (house_id, month)
+"""
+
+
 def _windows_sql(L: int, H: int, A: int, timed: bool = False) -> str:
     extra = ""
     if timed:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.linear import pooled_line_report
 from furrow.operators.splits import chrono_split, expanding_folds, recent_train_split, without_overlap
 from furrow.operators.windows import M, POS, sliding_windows, values_of, vectors_of, year_bucket
+from furrow.session import written
 from furrow.sources import rates
 from furrow.sources.tables import read_table
 
@@ -119,6 +120,31 @@ def rate_multivariate_windows(spark: SparkSession, data_dir: str, currencies=("H
                     vectors_of("y_rows", fields).alias("y"))
 
 
+def currency_pairs(clean: DataFrame, L: int = 7, H: int = 1, A: int = 4) -> DataFrame:
+    """Every two currencies with a common date: their common dates, the joint
+    forecasting windows these give, and the correlation of the changes from one
+    common date to the next. A date has one row per currency, so the join makes
+    at most half the square of the number of currencies from each."""
+    clean = written(clean.select("currency", "rate_date", "rate"), "clean_rates")
+    left = clean.withColumnsRenamed({"currency": "left_currency", "rate": "left_rate"})
+    right = clean.withColumnsRenamed({"currency": "right_currency", "rate": "right_rate"})
+    pair = ["left_currency", "right_currency"]
+    both = left.join(right, "rate_date").where("left_currency < right_currency")
+    before = Window.partitionBy(*pair).orderBy("rate_date")
+    change = {s: F.round(F.col(f"{s}_rate") - F.lag(f"{s}_rate").over(before), 6).alias(s) for s in ("left", "right")}
+    n = F.count("*")
+    moves = (F.min("left") < F.max("left")) & (F.min("right") < F.max("right"))
+    return both.select(*pair, *change.values()).groupBy(*pair).agg(
+        n.alias("common_dates"), F.greatest(n - (L + H + A - 2), F.lit(0)).cast("long").alias("windows"),
+        F.when(moves, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("left", "right")))).alias("correlation"))
+
+
+def rate_currency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which currencies share enough dates, and move together closely enough,
+    to be forecast jointly."""
+    return currency_pairs(ingest_rate_files(spark, data_dir))
+
+
 def rate_last_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pooled line from a currency's latest rate to the rate 14 business
     days later, fitted on training windows; RMSE per split."""
@@ -186,6 +212,15 @@ SELECT a.rate_date, a.rate AS left_rate, b.rate AS right_rate
 FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency = 'HKD' AND b.currency = 'HUF'
 """
 
+CURRENCY_PAIRS_SQL = CLEAN_RATES_CTE + """
+, moves AS (SELECT a.currency AS left_currency, b.currency AS right_currency, round(a.rate - lag(a.rate) OVER w, 6) AS dl, round(b.rate - lag(b.rate) OVER w, 6) AS dr
+        FROM clean a JOIN clean b ON a.rate_date = b.rate_date AND a.currency < b.currency
+        WINDOW w AS (PARTITION BY a.currency, b.currency ORDER BY a.rate_date))
+SELECT left_currency, right_currency, count(*) AS common_dates, greatest(count(*) - 10, 0) AS windows,
+       CASE WHEN min(dl) < max(dl) AND min(dr) < max(dr) THEN corr(dl, dr) END AS correlation
+FROM moves GROUP BY left_currency, right_currency
+"""
+
 TIME_FEATURES_SQL = CLEAN_RATES_CTE + """
 SELECT currency, rate_date, rate, (rate_date - DATE '1970-01-01') / (DATE '2019-01-01' - DATE '1970-01-01') AS t,
        sin(100 * ((rate_date - DATE '1970-01-01') / (DATE '2019-01-01' - DATE '1970-01-01'))) AS signal

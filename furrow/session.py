@@ -35,9 +35,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def run_name() -> str:
+    """A name that no other run has."""
+    return uuid.uuid4().hex
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/furrow/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/furrow/{job}/{run_name()}"
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

@@ -46,6 +46,20 @@ def latest_saves(params: DataFrame) -> DataFrame:
     ).withColumn("complete", F.size("vals").cast("long") == shape_product(F.col("shape")))
 
 
+def value_summaries(params: DataFrame) -> DataFrame:
+    """Mean, population standard deviation, largest and smallest value of every
+    saved parameter, one row each. Parameters without values, with a null or NaN
+    among them, or with fewer or more than their shape needs give no rows."""
+    vals = F.col("vals")
+    usable = (F.size(vals) > 0) & ~F.exists(vals, lambda v: v.isNull() | F.isnan(v)) & (F.size(vals) == shape_product(F.col("shape")))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+    means = params.where(usable).withColumn("_mean", total(vals) / F.size(vals))
+    spread = F.sqrt(total(F.transform(vals, lambda v: (v - F.col("_mean")) * (v - F.col("_mean")))) / F.size(vals))
+    metrics = {"mean": F.col("_mean"), "stddev": spread, "max": F.array_max(vals), "min": F.array_min(vals)}
+    rows = F.inline(F.array(*(F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in metrics.items())))
+    return means.select("run_id", "step", "name", "saved_at", "param_id", rows)
+
+
 def complete_steps(params: DataFrame) -> DataFrame:
     """Steps of each run at which every saved parameter is complete."""
     s = latest_saves(params)

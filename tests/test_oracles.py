@@ -23,6 +23,7 @@ CASES = [
     (rates.quarantine_rate_lines, rates.QUARANTINED_LINES_SQL),
     (meters.meter_series_health, meters.SERIES_HEALTH_SQL),
     (rates.rate_revision_audit, rates.REVISION_AUDIT_SQL),
+    (rates.rate_currency_pairs, rates.CURRENCY_PAIRS_SQL),
     (rates.rate_align_series, rates.ALIGNED_RATES_SQL),
     (rates.rate_time_features, rates.TIME_FEATURES_SQL),
     (rates.rate_summary_by_currency, rates.RATE_SUMMARY_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (checkpoints.latest_checkpoint, checkpoints.LATEST_CHECKPOINT_SQL),
     (checkpoints.rename_checkpoint_params, checkpoints.RENAMED_PARAMS_SQL),
     (checkpoints.energy_checkpoint_roundtrip, checkpoints.ROUNDTRIP_CHECKPOINT_SQL),
+    (checkpoints.training_log_compaction, checkpoints.PARAMETER_LOG_SQL),
     (tumours.ingest_tumour_samples, tumours.CLEAN_SAMPLES_SQL),
     (tumours.tumour_random_split, tumours.RANDOM_SPLIT_SQL),
     (tumours.score_tumour_softmax, tumours.TUMOUR_SCORES_SQL),
