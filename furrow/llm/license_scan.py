@@ -2,9 +2,10 @@
 
 The index lists where each word of the licence notices stands in them. Texts
 with two words of a mandatory phrase at the right distance are looked at: if
-several of the phrases' rarest words point to the same start of the same
-notice, its mandatory phrases are checked there and the rest of its words are
-compared. Plain phrases such as "mit license" are found wherever their words
+two of the phrases' rarest words point to nearly the same start of the same
+notice, its mandatory phrases are checked near there, each at a place of its
+own as words may have been added or left out between them, and the rest of its
+words are compared. Plain phrases such as "mit license" are found wherever their words
 follow each other.
 """
 
@@ -16,36 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import textops as X
+from furrow.llm.notices import LICENSES, STATEMENTS
 
 #: Label of each phrase.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices by label, each with the phrases that must be there.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", ["apache license version 2 0"]),
-    "apache-2.0-header": (
-        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
-        "you may obtain a copy of the license at", ["except in compliance with the license"]),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
-        "conditions are met", ["redistribution and use in source and binary forms"]),
-    "cc-by": ("licensed under cc by 4 0", ["cc by 4 0"]),
-    "cc-by-nc": ("licensed under cc by nc 4 0", ["cc by nc 4 0"]),
-    "cc-by-sa": ("licensed under cc by sa 4 0", ["cc by sa 4 0"]),
-    "gpl-3.0": ("this work is licensed under the gnu general public license version 3", ["gnu general public license version 3"]),
-    "gpl-notice": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-        "as published by the free software foundation", ["gnu general public license", "free software foundation"]),
-    "isc": (
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-        ["with or without fee is hereby granted"]),
-    "mit-notice": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
-        "files the software to deal in the software without restriction", ["free of charge to any person obtaining a copy"]),
-    "mit-statement": ("released under the mit license", ["the mit license"]),
-    "mpl-2.0": (
-        "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license v 2 0"]),
-}
+#: Licences and notices by label, each with the phrases that must be there.
+NOTICES = LICENSES | STATEMENTS
 
 _APART = np.ones(256, bool)
 _APART[128:] = False
@@ -74,6 +52,8 @@ class Index:
     def __init__(self, notices: dict[str, tuple[str, list[str]]], weight: dict[int, float], anchors: int):
         self.labels = list(notices)
         self.words = [_hashes(text) for text, _ in notices.values()]
+        #: How many words may be added or missing between a notice's phrases.
+        self.slack = [8 + len(words) // 8 for words in self.words]
         self.anchors = anchors
         self.keys = []
         for label, (text, phrases) in notices.items():
@@ -119,21 +99,65 @@ class Index:
                 if w in self.mandatory[n] and len(rare.setdefault(n, [])) < self.anchors:
                     rare[n].append(w)
         chosen = {(n, w) for n, ws in rare.items() for w in ws}
-        hits: dict[tuple[int, int], set[int]] = {}
+        hits: dict[int, list[tuple[int, int]]] = {}
         for place, w in zip(at.tolist(), words[at].tolist()):
             for n, where in self.postings[w]:
                 if (n, w) in chosen:
-                    hits.setdefault((n, place - where), set()).add(w)
+                    hits.setdefault(n, []).append((place - where, w))
         found = []
-        for (n, start), agree in hits.items():
-            if len(agree) < min(2, len(self.mandatory[n])):
-                continue
-            if all(start + k >= 0 and np.array_equal(words[start + k:start + k + len(p)], p) for k, p in self.keys[n]):
-                a, b = max(0, start), min(len(words), start + len(self.words[n]))
-                same = np.count_nonzero(words[a:b] == self.words[n][a - start:b - start])
-                found.append((self.labels[n], a, same / len(self.words[n])))
+        left = np.arange(len(words), 0, -1)
+        for n, votes in hits.items():
+            starts, slack = self._starts(n, votes), self.slack[n]
+            keys = [(k, _places(words, left, phrase)) for k, phrase in self.keys[n]]
+            # Where each phrase puts the notice's first word.
+            shifts = [places - k for k, places in keys]
+            for start in (shifts[0] if shifts else starts).tolist():
+                if not _near(starts, start, slack):
+                    continue
+                near = [_nearest(x, start) for x in shifts] or [start]
+                if all(x is not None and abs(x - start) <= slack for x in near):
+                    found.append((self.labels[n], max(0, start), self._share(n, words, near)))
         return found
 
+    def _starts(self, n: int, votes: list[tuple[int, int]]) -> np.ndarray:
+        """Starts of notice ``n`` that two of its rarest words agree on, give or
+        take the slack, in order."""
+        votes.sort()
+        start, word = np.array([s for s, _ in votes], np.int64), np.array([w for _, w in votes], np.uint64)
+        if len(self.mandatory[n]) < 2:
+            return start
+        # The nearest vote of another word, on either side, ends the run of equal words that a vote is in.
+        change = np.flatnonzero(word[1:] != word[:-1])
+        run = np.searchsorted(change, np.arange(len(word)))
+        edges = np.concatenate([[-1], change, [len(word) - 1]])
+        before, after = edges[run], edges[run + 1] + 1
+        close = np.zeros(len(word), bool)
+        ok = before >= 0
+        close[ok] |= start[ok] - start[before[ok]] <= self.slack[n]
+        ok = after < len(word)
+        close[ok] |= start[after[ok]] - start[ok] <= self.slack[n]
+        return start[close]
+
+    def _share(self, n: int, words: np.ndarray, shifts: list[int]) -> float:
+        """Share of the notice's words that stand where one of its phrases puts them."""
+        whole = self.words[n]
+        same = np.zeros(len(whole), bool)
+        for shift in set(shifts):
+            a, b = max(0, shift), min(len(words), shift + len(whole))
+            same[a - shift:b - shift] |= words[a:b] == whole[a - shift:b - shift]
+        return float(same.mean())
+
+
+def _nearest(places: np.ndarray, to: int) -> int | None:
+    """The one of sorted ``places`` that is nearest to ``to``."""
+    i = np.searchsorted(places, to)
+    return min((int(x) for x in places[max(0, i - 1):i + 1]), key=lambda x: abs(x - to), default=None)
+
+
+def _near(places: np.ndarray, to: int, slack: int) -> bool:
+    found = _nearest(places, to)
+    return found is not None and abs(found - to) <= slack
+
 
 def scan(docs: DataFrame, notices: dict[str, tuple[str, list[str]]] | None = None, anchors: int = 6) -> DataFrame:
     """Licence findings for every row of ``docs`` (doc_id, text; others are

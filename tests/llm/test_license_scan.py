@@ -64,3 +64,19 @@ def test_a_notice_is_found_whatever_rare_words_stand_elsewhere(spark):
     others = " ".join(w for w in notice.split() if w not in phrase.split())
     df = spark.createDataFrame([(1, f"{others} and then {phrase}")] + [(i, phrase) for i in range(2, 50)], "doc_id long, text string")
     assert {r.labels for r in license_scan.scan(df).collect()} == {"mit-notice"}
+
+
+def test_words_between_phrases_may_be_added_or_missing(spark):
+    gpl = license_scan.NOTICES["gpl-notice"][0].replace("as\npublished by", "in the form published by")
+    mit = license_scan.NOTICES["mit-license"][0].replace("the authors or copyright holders", "Example Works of Anytown")
+    far = license_scan.NOTICES["gpl-notice"][0].replace("as\npublished by", "word " * 60)
+    df = spark.createDataFrame([(1, "intro " + gpl), (2, mit), (3, far)], "doc_id long, text string")
+    found = {r.doc_id: r for r in license_scan.scan(df).collect()}
+    assert found[1].labels == "gpl,gpl-notice" and 0.9 < found[1].score < 1 and found[1].notices[0].start == 1
+    assert found[2].labels == "mit-license,mit-notice" and min(n.share for n in found[2].notices if n.label == "mit-license") > 0.9
+    assert found[3].labels == "gpl"
+
+
+def test_clauses_tell_licences_apart(spark):
+    df = spark.createDataFrame([(i, license_scan.NOTICES[k][0]) for i, k in enumerate(["bsd-2-clause", "bsd-3-clause"])], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan(df).collect()} == {0: "bsd,bsd-2-clause", 1: "bsd,bsd-3-clause"}
