@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from furrow.operators.scoring import score_affine
 from furrow.operators.splits import epoch_batches
 from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
 from furrow.plans.tumours import minmax_apply, minmax_fit, stored_weights
-from furrow.session import run_dir, written_at
+from furrow.session import run_dir, written, written_at
 from furrow.sources import checkpoints as ck
 from furrow.sources import digits
 from furrow.sources.tables import read_table
@@ -73,29 +74,35 @@ def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(s, "label", "pred", digits.N_CLASSES)
 
 
-def digit_softmax_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit multinomial logistic regression on the training subset (MLlib,
-    distributed L-BFGS) and report images, accuracy and mean cross-entropy
-    per subset; writes the quarantine, checkpoint and test confusion matrix."""
+def fit_softmax(images: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Kernel, bias and number of iterations of a multinomial logistic
+    regression of ``label`` on ``features``. Digits that no image has get
+    hardly any probability; without images all digits are equally likely."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    out_dir = out_dir or run_dir(spark, "digit_softmax_job")
-    d = load_images(raw_images(spark, data_dir), out_dir)
-    train = d.where(F.col("subset") == "train").select(
-        array_to_vector(F.col("features").cast("array<double>")).alias("fv"), "label")
+    if images.isEmpty():
+        return np.zeros((digits.WIDTH, digits.N_CLASSES)), np.zeros(digits.N_CLASSES), 0
+    train = images.select(array_to_vector(F.col("features").cast("array<double>")).alias("fv"), "label")
     lr = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial", maxIter=100,
                             regParam=1e-3, standardization=False)
     model = lr.fit(train)
     kernel = model.coefficientMatrix.toArray().T
-    import numpy as np
-    bias = model.interceptVector.toArray()
-    if kernel.shape[1] < digits.N_CLASSES:
-        pad = digits.N_CLASSES - kernel.shape[1]
-        kernel = np.hstack([kernel, np.zeros((kernel.shape[0], pad))])
-        bias = np.concatenate([bias, np.full(pad, -1e9)])
+    # With a single digit MLlib gives it an infinite bias.
+    bias = np.nan_to_num(model.interceptVector.toArray(), posinf=1e9, neginf=-1e9)
+    pad = digits.N_CLASSES - kernel.shape[1]
+    return np.pad(kernel, ((0, 0), (0, pad))), np.pad(bias, (0, pad), constant_values=-1e9), int(model.summary.totalIterations)
+
+
+def digit_softmax_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit multinomial logistic regression on the training subset (MLlib,
+    distributed L-BFGS) and report images, accuracy and mean cross-entropy
+    per subset; writes the quarantine, checkpoint and test confusion matrix."""
+    out_dir = out_dir or run_dir(spark, "digit_softmax_job")
+    d = load_images(raw_images(spark, data_dir), out_dir)
+    kernel, bias, iterations = fit_softmax(d.where(F.col("subset") == "train"))
     ck.write_checkpoint(ck.params_frame(spark, {"dense/kernel": kernel, "dense/bias": bias}, 9104,
-                                        "digits_softmax", int(model.summary.totalIterations)), f"{out_dir}/checkpoint")
+                                        "digits_softmax", iterations), f"{out_dir}/checkpoint")
     s = digit_scores(d, kernel, bias)
     s.write.mode("overwrite").parquet(f"{out_dir}/scores")
     s = spark.read.parquet(f"{out_dir}/scores")
@@ -108,6 +115,27 @@ def digit_softmax_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def label_suspects(images: DataFrame, folds: int = 5) -> DataFrame:
+    """Each image judged by a model fitted on the other folds only. A hash of
+    the pixels sets the fold, so copies of an image share it and never vouch
+    for each other's labels; labels play no part in it."""
+    fold = F.pmod(F.xxhash64("features"), F.lit(folds)).cast("int")
+    images = written(images.select("image_id", "label", "features", fold.alias("fold")), "label_suspects")
+    fits = [fit_softmax(images.where(F.col("fold") != k)) for k in range(folds)]
+    # One pass scores all models side by side; each image takes its own fold's.
+    every = score_affine(images.withColumn("features", F.col("features").cast("array<double>")), "features",
+                         np.hstack([f[0] for f in fits]), np.concatenate([f[1] for f in fits]), ["image_id", "label", "fold"])
+    own = every.withColumn("logits", F.slice("logits", F.col("fold") * digits.N_CLASSES + 1, digits.N_CLASSES))
+    return own.withColumn("predicted", argmax_first(F.col("logits"))).select(
+        "image_id", "fold", "label", "predicted", F.exp(-softmax_cross_entropy(F.col("logits"), F.col("label"))).alias("prob_label"),
+        (F.col("predicted") != F.col("label")).alias("suspect"))
+
+
+def digit_label_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images that probably carry a wrong label."""
+    return label_suspects(ingest_digit_images(spark, data_dir))
+
+
 # Reference SQL (DuckDB) restating what the jobs above return.
 
 DECODED_IMAGES_CTE = """
