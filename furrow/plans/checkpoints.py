@@ -85,7 +85,8 @@ WITH lc_s AS (
                   len(vals) = list_reduce(list_transform(shape, lambda d: d::BIGINT), lambda a, b: a * b) AS complete
            FROM lc_s WHERE rn = 1)
 , lc_best AS (SELECT run_id, max(step) AS step FROM (
-    SELECT run_id, step FROM lc_w GROUP BY run_id, step HAVING bool_and(complete)) GROUP BY run_id)
+    SELECT run_id, step FROM model_params GROUP BY run_id, step
+    HAVING bool_and(len(vals) = list_reduce(list_transform(shape, lambda d: d::BIGINT), lambda a, b: a * b))) GROUP BY run_id)
 , lc AS (SELECT w.run_id, w.name, w.model, w.step, w.shape, w.vals FROM lc_w w JOIN lc_best USING (run_id, step))
 """
 

@@ -11,7 +11,7 @@ from furrow.operators.metrics import classification_counts, confusion_matrix, ro
 from furrow.operators.scoring import score_affine
 from furrow.operators.splits import random_split
 from furrow.plans.checkpoints import LATEST_CHECKPOINT_CTE
-from furrow.session import collect_bounded, run_dir
+from furrow.session import run_dir
 from furrow.sources import checkpoints as ck
 from furrow.sources import tumours
 from furrow.sources.tables import read_table
@@ -71,12 +71,14 @@ def tumour_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_fit(df: DataFrame, col: str, width: int, fit_filter) -> tuple[np.ndarray, np.ndarray]:
     """Per-position min and max of an array column over the fitting rows."""
-    pos = df.where(fit_filter).select(F.posexplode(col).alias("i", "v"))
-    rows = collect_bounded(pos.groupBy("i").agg(F.min("v").alias("lo"), F.max("v").alias("hi")), width, "scaler")
-    lo, hi = np.zeros(width), np.zeros(width)
-    for r in rows:
-        lo[int(r["i"])], hi[int(r["i"])] = r["lo"], r["hi"]
-    return lo, hi
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    rows = df.where(fit_filter)
+    if rows.isEmpty():
+        return np.zeros(width), np.zeros(width)
+    found = rows.select(Summarizer.metrics("min", "max").summary(array_to_vector(F.col(col))).alias("s")).first()["s"]
+    return found["min"].toArray(), found["max"].toArray()
 
 
 def minmax_apply(col, lo: np.ndarray, hi: np.ndarray):

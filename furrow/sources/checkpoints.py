@@ -60,16 +60,12 @@ def value_summaries(params: DataFrame) -> DataFrame:
     return means.select("run_id", "step", "name", "saved_at", "param_id", rows)
 
 
-def complete_steps(params: DataFrame) -> DataFrame:
-    """Steps of each run at which every saved parameter is complete."""
-    s = latest_saves(params)
-    return s.groupBy("run_id", "step").agg(F.bool_and("complete").alias("ok")).where("ok").select("run_id", "step")
-
-
 def latest_checkpoint(params: DataFrame) -> DataFrame:
-    """The newest complete checkpoint of every run, one row per parameter."""
+    """The newest checkpoint of every run of which no save is incomplete, one
+    row per parameter."""
     s = latest_saves(params)
-    steps = s.groupBy("run_id", "step").agg(F.bool_and("complete").alias("ok"))
+    complete = F.coalesce(F.size("vals").cast("long") == shape_product(F.col("shape")), F.lit(False))
+    steps = params.groupBy("run_id", "step").agg(F.bool_and(complete).alias("ok"))
     best = steps.where("ok").groupBy("run_id").agg(F.max("step").alias("step"))
     return s.join(best, ["run_id", "step"]).select("run_id", "name", "model", "step", "shape", "vals")
 

@@ -163,3 +163,12 @@ def test_revision_audit_equals_leaving_each_file_out(spark):
         want = (restated, len(change), len(mine) - len(other), sum(change) / len(change) if change else None, max(change, default=None))
         assert all(a == b or abs(a - b) < 1e-12 for a, b in itertools.zip_longest(got[name], want))
     assert sum(g[1] for g in got.values()) > 0
+
+
+def test_a_step_with_an_incomplete_save_is_no_checkpoint(spark):
+    from furrow.sources.checkpoints import latest_checkpoint
+
+    saves = [(1, 1, 10, [1], [0.5], 1), (2, 1, 20, [2], [1.0], 1), (3, 1, 20, [2], [1.0, 2.0], 2), (4, 2, 10, [2], [1.0], 1)]
+    rows = spark.createDataFrame(saves, "param_id long, run_id long, step long, shape array<int>, vals array<double>, s long").selectExpr(
+        "*", "'m' AS model", "'w' AS name", "timestamp_seconds(s) AS saved_at")
+    assert [(r.run_id, r.step, r.vals) for r in latest_checkpoint(rows).collect()] == [(1, 10, [0.5])]
