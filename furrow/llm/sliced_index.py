@@ -119,19 +119,24 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     rows = vectors.withColumn("_query", F.coalesce(is_query, F.lit(False))).where(F.coalesce(sound, F.lit(False))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"), "_query")
     rows = materialize(rows, "sliced-rows")
-    size = rows.agg(F.count("*"), F.sum(F.col("_query").cast("long")), F.max(F.size("v"))).first()
+    size = rows.agg(F.count("*"), F.sum(F.col("_query").cast("long")), F.max(F.size("v")), F.min(F.array_min("v")), F.max(F.array_max("v"))).first()
     blocks, chunks, width = max(1, -(-size[0] // BLOCK_ROWS)), max(1, -(-(size[1] or 0) // QUERY_ROWS)), size[2] or 0
+    # Numbers travel in as few bytes as all of them fit in.
+    kind = np.min_scalar_type(min(size[3] or 0, -1 - (size[4] or 0), -1))
 
     def pack(batches):
         ids, values = {}, {}
         for batch in batches:
             for group, i, v in zip(*(batch.column(c).to_pylist() for c in ("part", "vec_id", "v"))):
                 ids.setdefault(group, []).append(i)
-                values.setdefault(group, []).append(np.pad(np.array(v, np.int64), (0, width - len(v))))
+                values.setdefault(group, []).append(np.pad(np.array(v, kind), (0, width - len(v))))
         for group in ids:
             yield pa.record_batch({"part": pa.array([group], pa.int32()), "ids": pa.array([np.array(ids[group], np.int64).tobytes()], pa.binary()),
                                    "v": pa.array([np.concatenate(values[group]).tobytes()], pa.binary())})
 
+    def unpack(cell, count):
+        return np.frombuffer(cell.as_buffer(), kind).astype(np.int64).reshape(count, width)
+
     def packed(df, parts):
         df = df.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), "vec_id", "v")
         return df.repartition(min(parts, shuffle_partitions(df)), "part").mapInArrow(pack, "part int, ids binary, v binary")
@@ -148,13 +153,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
                 name = batch.column("block")[i].as_py()
                 if name != held:
                     ids = np.frombuffer(batch.column("block_ids")[i].as_buffer(), np.int64)
-                    held, block = name, Block(ids, np.frombuffer(batch.column("block_v")[i].as_buffer(), np.int64).reshape(len(ids), width))
+                    held, block = name, Block(ids, unpack(batch.column("block_v")[i], len(ids)))
                 asks = np.frombuffer(batch.column("ids")[i].as_buffer(), np.int64)
-                values = np.frombuffer(batch.column("v")[i].as_buffer(), np.int64).reshape(len(asks), width)
+                values = unpack(batch.column("v")[i], len(asks))
                 found = [block.top(a, v, k) for a, v in zip(asks.tolist(), values)]
                 yield pa.record_batch({"query_id": pa.array(np.repeat(asks, [len(x) for x, _ in found])),
                                        "vec_id": pa.array(np.concatenate([x for x, _ in found])), "score": pa.array(np.concatenate([s for _, s in found]))})
 
-    best = stored.join(asked, ["block", "lane"]).select("block", "block_ids", "block_v", "ids", "v").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Every block gets all queries, which are far more rows than Spark expects here: it would send them through the driver.
+    best = stored.join(asked.hint("merge"), ["block", "lane"]).select("block", "block_ids", "block_v", "ids", "v").mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

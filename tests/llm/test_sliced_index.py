@@ -34,3 +34,12 @@ def test_few_and_no_rows(spark):
     got = sliced_index.top_k(df, F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 256 * 512)]
     assert sliced_index.top_k(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_queries_are_not_sent_through_the_driver(spark, capsys):
+    """Each block of rows gets a copy of all queries, so they are many."""
+    df = spark.createDataFrame([(i, [float(i % 7), -300.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    top = sliced_index.top_k(df, F.col("vec_id") % 20 == 0, k=1)
+    top.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted((r.query_id, r.vec_id) for r in top.collect()) == [(0, 1), (20, 6), (40, 6)]
