@@ -1,6 +1,9 @@
 """Joins of operators whose both sides grow with the data."""
 
+from pyspark.sql import functions as F
+
 from furrow.llm import links
+from furrow.llm.marks import rows_among
 
 COPIES = "_salt_of_join"
 
@@ -11,3 +14,9 @@ def test_blocks_of_groups_without_copied_rows(spark, capsys):
     got.explain()
     assert COPIES not in capsys.readouterr().out
     assert {(r.item, r.root, r.blocks) for r in got.collect()} == {(i, i % 3, 3) for i in range(9)}
+
+
+def test_rows_among_keeps_all_wanted_and_few_others(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
+    got = {r.doc_id for r in rows_among(df, "doc_id", df.where("doc_id % 100 = 0")).collect()}
+    assert set(range(100, 20_000, 100)) <= got and len(got) < 250
