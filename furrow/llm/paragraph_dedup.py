@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from furrow.llm import links as L
 from furrow.llm import textops as X
-from furrow.llm.marks import marked, may_hold
+from furrow.llm.marks import marked, may_hold, rows_among
 from furrow.llm.similarity_join import set_ids
-from furrow.llm.tables import join_hot, materialize
+from furrow.llm.tables import join_large, materialize
 
 SHINGLE = 5
 #: Words of the short runs that lead to longer ones.
@@ -107,8 +108,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
                 text = np.searchsorted(layout.bounds, at, "right") - 1
                 yield pa.record_batch({"run": pa.array(h.view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text))})
 
-    first = F.min("doc_id").alias("kept_doc_id")
-    shared = docs.mapInArrow(list_anchors, "run long, doc_id long").groupBy("run").agg(first, F.max("doc_id").alias("last")).where("kept_doc_id < last")
+    shared = docs.mapInArrow(list_anchors, "run long, doc_id long").groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     marks = marked(shared, "run")
 
     def list_runs(batches):
@@ -125,9 +125,9 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
                 yield pa.record_batch({"run": pa.array(h[at].view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text)),
                                        "place": pa.array((layout.tags()[text] << 32) + at - layout.bounds[text])})
 
-    runs = materialize(docs.mapInArrow(list_runs, "run long, doc_id long, place long"), "word-runs")
-    held = runs.groupBy("run").agg(first, F.max("doc_id").alias("last")).where("kept_doc_id < last").drop("last")
-    return runs.join(held.hint("merge"), "run").where("doc_id > kept_doc_id").select("doc_id", "place", "kept_doc_id")
+    # A window needs each run's rows together once; a join with the runs' first documents would shuffle them twice.
+    runs = docs.mapInArrow(list_runs, "run long, doc_id long, place long").withColumn("kept_doc_id", F.min("doc_id").over(Window.partitionBy("run")))
+    return runs.where("doc_id > kept_doc_id").select("doc_id", "place", "kept_doc_id")
 
 
 def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: float) -> DataFrame:
@@ -184,12 +184,12 @@ def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: fl
                 yield pa.record_batch([pa.array([f[c] for f in found], kind) for c, kind in enumerate(kinds)], names=["root", "item", "blocks", "block", "shingles"])
 
     # Both joins with texts always shuffle, so the cost grows evenly with the input.
-    texts = docs.join(wanted.hint("merge"), "doc_id").select("wanted", "text").mapInArrow(shingles, "root long, item long, blocks int, block int, shingles binary")
+    texts = rows_among(docs, "doc_id", wanted).join(wanted.hint("merge"), "doc_id").select("wanted", "text").mapInArrow(shingles, "root long, item long, blocks int, block int, shingles binary")
     linked = L.components(L.verified_links(texts, percent)).withColumnRenamed("node", "item")
     grouped = classes.join(linked, "item", "left").withColumn("root", F.coalesce("root", "item"))
     groups = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
-    labels = join_hot(grouped.select("item", "root"), groups, "root", "inner").select("item", "kept")
-    return join_hot(paragraphs, labels, "item", "inner").where("struct(doc_id, at) != kept").select(
+    labels = join_large(grouped.select("item", "root"), groups, "root", "inner").select("item", "kept")
+    return join_large(paragraphs, labels, "item", "inner").where("struct(doc_id, at) != kept").select(
         "doc_id", "at", F.col("item").alias("unit"), F.col("kept.doc_id").alias("kept_doc_id"))
 
 
@@ -213,7 +213,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 50, r
     narrow = sound.select("doc_id", "text")
     lines = similar_paragraphs(narrow, percent, min_words, recall).select("doc_id", F.col("at").cast("long").alias("place"), "unit", "kept_doc_id")
     runs = repeated_runs(narrow, min_words).select("doc_id", "place", F.lit(None).cast("long").alias("unit"), "kept_doc_id")
-    found = materialize(runs.unionByName(lines), "repeated-units").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "unit", "kept_doc_id"))).alias("_found"))
+    units = materialize(runs.unionByName(lines), "repeated-units")
+    found = units.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "unit", "kept_doc_id"))).alias("_found"))
     found = found.select("doc_id", *(F.col(f"_found.{c}").alias(f"_{c}") for c in ("place", "unit", "kept_doc_id")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64()), ("kept_doc_id", pa.int64())]))
@@ -254,8 +255,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 50, r
                 yield pa.record_batch([*out.columns, pa.array(passages, kind), pa.array(rests, pa.string())], names=[*out.schema.names, *names])
 
     found = found.hint("merge")
-    joined = docs.join(found, "doc_id", "left") if all_rows else sound.join(found, "doc_id")
-    return joined.select(*(docs[c] for c in docs.columns), "_place", "_unit", "_kept_doc_id").mapInArrow(
+    joined = docs.join(found, "doc_id", "left") if all_rows else rows_among(sound, "doc_id", units).join(found, "doc_id")
+    return joined.select(*docs.columns, "_place", "_unit", "_kept_doc_id").mapInArrow(
         cut, f"{schema}, `{names[0]}` array<struct<start: long, end: long, n_words: long, kept_doc_id: long>>, `{names[1]}` string")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from furrow.llm import links
+from furrow.llm import links, paragraph_dedup
 from furrow.llm.marks import rows_among
 
 COPIES = "_salt_of_join"
@@ -16,6 +16,15 @@ def test_blocks_of_groups_without_copied_rows(spark, capsys):
     assert {(r.item, r.root, r.blocks) for r in got.collect()} == {(i, i % 3, 3) for i in range(9)}
 
 
+def test_paragraphs_without_copied_rows(spark, capsys):
+    line = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, line), (2, line), (3, "other")], "doc_id long, text string")
+    got = paragraph_dedup.similar_paragraphs(docs, 80, 50, 0.99)
+    got.explain()
+    assert COPIES not in capsys.readouterr().out
+    assert [(r.doc_id, r.at, r.kept_doc_id) for r in got.collect()] == [(2, 0, 1)]
+
+
 def test_rows_among_keeps_all_wanted_and_few_others(spark):
     df = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
     got = {r.doc_id for r in rows_among(df, "doc_id", df.where("doc_id % 100 = 0")).collect()}
