@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from furrow.llm import textops as X
 from furrow.llm.marks import marked, may_hold
-from furrow.llm.tables import join_hot, materialize
+from furrow.llm.tables import materialize
 
 LONGEST = 5
 
@@ -235,7 +235,7 @@ def spelled(steps: DataFrame, words: DataFrame) -> DataFrame:
     level = steps.where("node = 0").join(words, "word").select(F.col("phrase").alias("node"), F.col("text").alias("lang"), F.col("a").alias("n"), F.lit(None).cast("string").alias("before"))
     levels = []
     for size in range(1, LONGEST + 1):
-        found = join_hot(join_hot(steps, level, "node", "inner"), words, "word", "inner")
+        found = steps.join(level, "node").join(words, "word")
         found = materialize(found.select(F.col("phrase").alias("node"), "lang", "n", F.concat_ws(" ", "before", "text").alias("before"), "a"), "spelled-phrases")
         levels.append(found.select("lang", "n", F.lit(size).alias("size"), F.col("before").alias("phrase"), "a"))
         level = found.drop("a")
@@ -278,7 +278,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorb_perc
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
     cuts = cuts.select("lang", "n", "phrase", "a", "k", part(1, F.col("k")).alias("left"), part(F.col("k") + 1, size - F.col("k")).alias("right"))
     for side, count in (("left", "l"), ("right", "r")):
-        cuts = join_hot(cuts, phrases.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side], "inner")
+        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
     cuts = cuts.withColumns({"above": _exact("a") * F.lit(1000).cast("decimal(4,0)") * _exact("n"), "below": _exact("l") * _exact("r")})
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("cut"))
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from furrow.llm import links, paragraph_dedup
+from furrow.llm import collocations, links, paragraph_dedup
 from furrow.llm.marks import rows_among
 
 COPIES = "_salt_of_join"
@@ -25,6 +25,13 @@ def test_paragraphs_without_copied_rows(spark, capsys):
     assert [(r.doc_id, r.at, r.kept_doc_id) for r in got.collect()] == [(2, 0, 1)]
 
 
+def test_phrases_without_copied_rows(spark, capsys):
+    got = collocations.collocations(spark.createDataFrame([("en", "new york")] * 4, "lang string, text string"), least=3)
+    got.explain()
+    assert COPIES not in capsys.readouterr().out
+    assert [(r.phrase, r.a, r.l, r.r, r.n) for r in got.collect()] == [("new york", 4, 4, 4, 8)]
+
+
 def test_rows_among_keeps_all_wanted_and_few_others(spark):
     df = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
     got = {r.doc_id for r in rows_among(df, "doc_id", df.where("doc_id % 100 = 0")).collect()}
