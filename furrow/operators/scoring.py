@@ -8,7 +8,7 @@ is a few vector operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,17 @@ def _to_arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def by_length(order: np.ndarray, lengths: np.ndarray, most_rows: int, most_steps: int = 50_000) -> Iterator[np.ndarray]:
+    """Cut ``order``, rows by rising length, into parts of few enough steps
+    once padded, so that a few very long sequences don't stretch many others."""
+    while len(order):
+        part = order[:most_rows]
+        fit = np.count_nonzero(np.arange(1, len(part) + 1) * lengths[part] <= most_steps)
+        part = part[:max(1, fit)]
+        yield part
+        order = order[len(part):]
+
+
 def map_batches(df: DataFrame, keep: list[str], fn: Callable[[pa.RecordBatch], dict],
                 added: T.StructType) -> DataFrame:
     """Run ``fn`` on every Arrow batch; it returns new columns as arrays.
@@ -167,9 +178,7 @@ def score_ragged(df: DataFrame, params: dict, spec: dict, x: str, width: int, ke
         bad = np.zeros(n, dtype=bool)
         state = np.zeros((n, units))
         pred = np.zeros((n, spec["n_out"]))
-        order = np.argsort(lengths, kind="stable")
-        for s in range(0, n, 512):
-            idx = order[s:s + 512]
+        for idx in by_length(np.argsort(lengths, kind="stable"), lengths, 512):
             Xi, _, bad[idx] = ragged_tensor(b.column(x).take(pa.array(idx)), width)
             yhat, cache = N.forward(params, spec, Xi, lengths=lengths[idx])
             pred[idx] = yhat

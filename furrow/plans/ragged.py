@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.operators import networks as N
-from furrow.operators.scoring import list_array, map_batches, ragged_tensor, score_ragged, step_counts
+from furrow.operators.scoring import by_length, list_array, map_batches, ragged_tensor, score_ragged, step_counts
 from furrow.operators.splits import random_split
 from furrow.operators.training import FitConfig, fit_network
 from furrow.operators.windows import pad_sequences
@@ -119,10 +119,8 @@ def ragged_sequence_to_sequence(spark: SparkSession, data_dir: str, seed: int =
         sse = np.zeros(n)
         base = np.zeros(n)
         flat = []
-        order = np.argsort(ln, kind="stable")
         preds = [None] * n
-        for s in range(0, n, 256):
-            idx = order[s:s + 256]
+        for idx in by_length(np.argsort(ln, kind="stable"), ln, 256):
             X, _, _ = ragged_tensor(b.column("x").take(pa.array(idx)), WIDTH)
             Y, _, _ = ragged_tensor(b.column("targets").take(pa.array(idx)), WIDTH)
             pr, _ = N.forward(params, spec, X, lengths=ln[idx])

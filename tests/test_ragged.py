@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from furrow.operators import networks as N
-from furrow.operators.scoring import score_ragged
+from furrow.operators.scoring import by_length, score_ragged
 from furrow.operators.training import Steps
 from furrow.plans import ragged
 
@@ -37,3 +37,12 @@ def test_both_fits_beat_their_baselines(spark, mid_dir):
     for job in (ragged.ragged_variable_length_fit, ragged.ragged_sequence_to_sequence):
         got = {r["split"]: r for r in job(spark, mid_dir).collect()}
         assert got["test"]["rmse"] < got["test"]["baseline_rmse"] and got["train"]["rmse"] < got["train"]["baseline_rmse"]
+
+
+def test_long_sequences_are_padded_apart():
+    lengths = np.array([3, 1000, 5, 0, 1000, 4, 9000] + [2] * 300)
+    order = np.argsort(lengths, kind="stable")
+    parts = list(by_length(order, lengths, 256, 2000))
+    assert np.concatenate(parts).tolist() == order.tolist()
+    assert all(len(p) <= 256 and (len(p) == 1 or len(p) * lengths[p].max() <= 2000) for p in parts)
+    assert len(parts) == 4
