@@ -133,3 +133,40 @@ def test_plain_gru_path_equals_general_path():
     np.testing.assert_allclose(dx_a, dx_b, rtol=1e-10, atol=1e-12)
     for name in g_b:
         np.testing.assert_allclose(g_a[name], g_b[name], rtol=1e-10, atol=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["ln_lstm", "phased"])
+def test_plain_path_equals_general_path_for_other_lstms(kind):
+    p = N.init_params({"cells": [(kind, 4)], "readout": "last", "n_out": 1, "in_features": 3}, 5)
+    rng = np.random.default_rng(13)
+    p = {k: v + rng.uniform(0.01, 0.1, v.shape) for k, v in p.items()}
+    X, times = rng.normal(size=(6, 7, 3)), rng.uniform(-50, 0, size=(6, 7))
+    d_out, d_final = rng.normal(size=(6, 7, 4)), rng.normal(size=(6, 4))
+    out_a, h_a, cache_a = N._plain_lstm_forward(p, f"{kind}_0", 4, X, kind, times)
+    out_b, h_b, cache_b = N._lstm_forward(p, f"{kind}_0", kind, 4, X, times, None)
+    np.testing.assert_allclose(out_a, out_b, rtol=1e-12, atol=1e-12)
+    np.testing.assert_allclose(h_a, h_b, rtol=1e-12, atol=1e-12)
+    g_a, g_b = {}, {}
+    dx_a = N._plain_lstm_backward(p, f"{kind}_0", 4, 3, cache_a, d_out, d_final, g_a)
+    dx_b = N._lstm_backward(p, f"{kind}_0", kind, 4, 3, cache_b, d_out, d_final, g_b)
+    np.testing.assert_allclose(dx_a, dx_b, rtol=1e-9, atol=1e-12)
+    assert g_a.keys() == g_b.keys()
+    for name in g_b:
+        np.testing.assert_allclose(g_a[name], g_b[name], rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("spec,opts", [c for c in SPECS if "lengths" not in c[1]])
+def test_models_fitted_at_once_equal_each_alone(spec, opts):
+    rng = np.random.default_rng(4)
+    each = [N.init_params(spec, k) for k in range(3)]
+    X = rng.normal(size=(3, 5, opts.get("T", 6), spec["in_features"]))
+    times = rng.uniform(-5, 5, size=X.shape[:3]) if opts.get("times") else None
+    dy = rng.normal(size=(3, 5, spec["n_out"]))
+    joined = {k: np.stack([p[k] for p in each]) for k in each[0]}
+    pred, cache = N.forward(joined, spec, X, times=times, train=True, rng=[np.random.default_rng(k) for k in range(3)])
+    g = N.backward(joined, spec, cache, dy)
+    for k, p in enumerate(each):
+        one, cache = N.forward(p, spec, X[k], times=None if times is None else times[k], train=True, rng=np.random.default_rng(k))
+        np.testing.assert_allclose(pred[k], one, rtol=1e-10, atol=1e-12)
+        for name, slope in N.backward(p, spec, cache, dy[k]).items():
+            np.testing.assert_allclose(g[name][k], slope, rtol=1e-9, atol=1e-12)

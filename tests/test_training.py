@@ -6,6 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from furrow.operators import training
 from furrow.operators.training import FitConfig, fit_network
 from furrow.operators.windows import sliding_windows
 from furrow.plans.forecasts import ForecastJob, run_forecast
@@ -48,6 +49,26 @@ def test_fit_does_not_depend_on_partitioning(spark):
     assert a.log[0][2] > a.log[-1][2]
 
 
+def test_shards_train_the_same_alone_and_together(spark, monkeypatch):
+    spec = {"cells": [("ln_lstm", 4)], "readout": "last", "n_out": 1, "in_features": 1, "cell_keep": 0.8}
+    cfg = FitConfig(lr=0.01, batch=32, steps=40, steps_per_round=20, rows_per_shard=50, average_last=True)
+    fits = []
+    for tasks in (10, 2):
+        monkeypatch.setattr(training, "_tasks", lambda spark, n_shards: tasks)
+        fits.append(fit_network(_examples(spark), spec, 6, cfg))
+    assert fits[0].shards == 10
+    for k in fits[0].params:
+        assert np.allclose(fits[0].params[k], fits[1].params[k], rtol=1e-9)
+    assert np.allclose([row[2] for row in fits[0].log], [row[2] for row in fits[1].log])
+
+
+def test_tasks_keep_cores_busy_and_stay_small(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training._tasks(spark, 1) == 1
+    assert training._tasks(spark, 8 * cores) == cores
+    assert training._tasks(spark, 8 * cores + 1) == 2 * cores
+
+
 def test_series_without_training_windows_keep_their_windows(spark):
     from furrow.plans.forecasts import prepare_windows
 
