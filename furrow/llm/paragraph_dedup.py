@@ -97,6 +97,13 @@ def _line_ids(layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return set_ids(sets, at), sets, at
 
 
+def outermost(runs: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Places of each run's smallest and largest document."""
+    order = np.lexsort((docs, runs))
+    new = np.concatenate([[True], np.diff(runs[order]) != 0, [True]])
+    return order[new[:-1] | new[1:]] if len(runs) else order
+
+
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, place, kept_doc_id) for every run of ``min_words`` words that a
     document with a smaller doc_id has too. The place is the first word's number
@@ -105,10 +112,12 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for i, j, layout in _layouts(batch.column("text")):
                 at, h = layout.anchors(min_words)
-                text = np.searchsorted(layout.bounds, at, "right") - 1
-                yield pa.record_batch({"run": pa.array(h.view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text))})
+                ids = batch.column("doc_id").to_numpy()[i:j][np.searchsorted(layout.bounds, at, "right") - 1]
+                keep = outermost(h, ids)
+                yield pa.record_batch({"run": pa.array(h[keep].view(np.int64)), "doc_id": pa.array(ids[keep])})
 
-    shared = docs.mapInArrow(list_anchors, "run long, doc_id long").groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Few runs repeat within a task, so they are shuffled as they are: summing up first would add a second document to each.
+    shared = docs.mapInArrow(list_anchors, "run long, doc_id long").repartition("run").groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     marks = marked(shared, "run")
 
     def list_runs(batches):

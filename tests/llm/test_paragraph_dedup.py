@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from furrow.llm import paragraph_dedup
@@ -88,3 +89,11 @@ def test_nothing_to_find(spark):
     df = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert paragraph_dedup.repeated_passages(df).collect() == []
     assert paragraph_dedup.repeated_passages(df.limit(0)).collect() == []
+
+
+def test_very_common_runs_leave_a_chunk_once_or_twice():
+    runs = np.array([7, 5, 7, 7, 9, 7, 5, 2**63 + 1], np.uint64)
+    docs = np.array([4, 1, 3, 8, 2, 5, 1, 6])
+    kept = paragraph_dedup.outermost(runs, docs)
+    assert sorted(zip(runs[kept].tolist(), docs[kept].tolist())) == [(5, 1), (5, 1), (7, 3), (7, 8), (9, 2), (2**63 + 1, 6)]
+    assert len(paragraph_dedup.outermost(runs[:0], docs[:0])) == 0
