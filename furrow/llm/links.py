@@ -9,6 +9,7 @@ never gathers in one place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from furrow.llm.tables import join_large, materialize, shuffle_partitions
 
 #: Shingles that one comparison task holds for each of its two blocks.
 BLOCK_FEATURES = 1_000_000
+#: Links that one task merges where few are left, so that small tables need few tasks.
+TASK_LINKS = 50_000
 _SKETCH_BITS = 1024
 
 
@@ -131,10 +134,14 @@ def components(links: DataFrame) -> DataFrame:
     which may have very many.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"), F.lit(True).alias("moved")).where("node != root")
+    tasks = parts = shuffle_partitions(links)
     while True:
-        merged = materialize(edges.repartition(shuffle_partitions(links), "node").mapInArrow(_contract, "node long, root long, moved boolean"), "components")
-        if merged.where("moved").first() is None:
+        spread = edges.repartition(parts, "node").coalesce(tasks)
+        merged = materialize(spread.mapInArrow(_contract, "node long, root long, moved boolean"), "components")
+        left, moved = merged.agg(F.count("*"), F.max("moved")).first()
+        if not moved:
             return merged.select("node", "root")
+        tasks = min(parts, math.ceil(left / TASK_LINKS))
         above = merged.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         edges = join_large(merged.select("node", "root"), above, "root").select(
             "node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("moved"))

@@ -27,6 +27,7 @@ from furrow.llm.tables import join_large, materialize
 SHINGLE = 5
 #: Words of the short runs that lead to longer ones.
 ANCHOR = 16
+_TAG = (1 << 31) - 1
 
 
 def tune_bands(similarity: float, recall: float, most: int = 8) -> tuple[int, int]:
@@ -60,22 +61,33 @@ class Layout:
         text = np.searchsorted(self.bounds, units[:-1], "right") - 1
         return text, (units[:-1] - self.bounds[text]).astype(np.int32)
 
-    def tags(self) -> np.ndarray:
-        """A number of 31 bits for each text's words."""
-        return (X.mix(X.sums(self.words, self.bounds)) >> np.uint64(33)).astype(np.int64)
-
-    def anchors(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of short runs, of which each run of ``min_words``
-        words in a text holds one: that with its lowest hash."""
+    def lowest(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all short runs, and the lowest of them in the ``min_words``
+        words from each place on; 0 where these do not stand in one text."""
         h, span = X.run_hashes(self.words, ANCHOR), min_words - ANCHOR + 1
         if len(h) < span:
-            return np.zeros(0, np.int64), h[:0]
+            return h, h[:0]
         low = _over(np.minimum, h, span)
         low[np.arange(len(low)) + min_words > self.text_end[:len(low)]] = 0
-        edge = np.zeros(span - 1, np.uint64)
-        at = np.flatnonzero(_over(np.maximum, np.concatenate([edge, low, edge]), span) == h)
+        return h, low
+
+    def anchors(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of short runs, of which each run of ``min_words``
+        words in a text holds one: that with its lowest hash."""
+        h, low = self.lowest(min_words)
+        if not len(low):
+            return np.zeros(0, np.int64), low
+        edge = np.zeros(min_words - ANCHOR, np.uint64)
+        at = np.flatnonzero(_over(np.maximum, np.concatenate([edge, low, edge]), min_words - ANCHOR + 1) == h)
         return at, h[at]
 
+    def led_to(self, marks: np.ndarray, min_words: int) -> np.ndarray:
+        """Places of runs of ``min_words`` words whose own short run is marked."""
+        _, low = self.lowest(min_words)
+        first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]])) if len(low) else np.zeros(0, np.int64)
+        led = may_hold(marks, low[first]) & (low[first] != 0)
+        return np.flatnonzero(np.repeat(led, np.diff(np.append(first, len(low)))))
+
 
 def _over(best, values: np.ndarray, span: int) -> np.ndarray:
     """``best`` of every ``span`` neighbouring values."""
@@ -107,7 +119,7 @@ def outermost(runs: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, place, kept_doc_id) for every run of ``min_words`` words that a
     document with a smaller doc_id has too. The place is the first word's number
-    plus 2**32 times the text's tag."""
+    plus 2**32 times the last 31 bits of the run's hash."""
     def list_anchors(batches):
         for batch in batches:
             for i, j, layout in _layouts(batch.column("text")):
@@ -123,20 +135,15 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     def list_runs(batches):
         for batch in batches:
             for i, j, layout in _layouts(batch.column("text")):
-                at, h = layout.anchors(min_words)
-                at = at[may_hold(marks, h)]
-                near = np.zeros(len(layout.words) + 1, np.int64)
-                np.add.at(near, np.maximum(at - (min_words - ANCHOR), 0), 1)
-                np.add.at(near, at + 1, -1)
-                h = X.run_hashes(layout.words, min_words)
-                at = np.flatnonzero((np.cumsum(near)[:len(h)] > 0) & (np.arange(len(h)) + min_words <= layout.text_end[:len(h)]))
+                at = layout.led_to(marks, min_words)
                 text = np.searchsorted(layout.bounds, at, "right") - 1
-                yield pa.record_batch({"run": pa.array(h[at].view(np.int64)), "doc_id": batch.column("doc_id")[i:j].take(pa.array(text)),
-                                       "place": pa.array((layout.tags()[text] << 32) + at - layout.bounds[text])})
+                yield pa.record_batch({"run": pa.array(X.run_hashes(layout.words, min_words)[at].view(np.int64)),
+                                       "doc_id": batch.column("doc_id")[i:j].take(pa.array(text)), "at": pa.array((at - layout.bounds[text]).astype(np.int32))})
 
     # A window needs each run's rows together once; a join with the runs' first documents would shuffle them twice.
-    runs = docs.mapInArrow(list_runs, "run long, doc_id long, place long").withColumn("kept_doc_id", F.min("doc_id").over(Window.partitionBy("run")))
-    return runs.where("doc_id > kept_doc_id").select("doc_id", "place", "kept_doc_id")
+    runs = docs.mapInArrow(list_runs, "run long, doc_id long, at int").withColumn("kept_doc_id", F.min("doc_id").over(Window.partitionBy("run")))
+    place = F.shiftleft(F.col("run").bitwiseAND(F.lit(_TAG)), 32) + F.col("at")
+    return runs.where("doc_id > kept_doc_id").select("doc_id", place.alias("place"), "kept_doc_id")
 
 
 def similar_paragraphs(docs: DataFrame, percent: int, min_words: int, recall: float) -> DataFrame:
@@ -238,13 +245,13 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 50, r
                     sought = [places[t].is_valid for t in range(i, j)]
                     layout = Layout(part, at) if any(sought) else None
                     if layout:
-                        ids, tags = _line_ids(layout)[0], layout.tags()
+                        ids, tags = _line_ids(layout)[0], (X.run_hashes(layout.words, min_words) & np.uint64(_TAG)).astype(np.int64)
                     for t in range(i, j):
                         spans = []
                         if sought[t - i]:
                             unit = units[t].values
                             known = (places[t].values.to_numpy(), unit.fill_null(0).to_numpy(), unit.is_null().to_numpy(zero_copy_only=False), kept[t].values.to_numpy())
-                            spans = _spans(layout, t - i, ids, int(tags[t - i]), *known, min_words)
+                            spans = _spans(layout, t - i, ids, tags, *known, min_words)
                         if not spans and all_rows:
                             rows.append(t)
                             passages.append([])
@@ -269,12 +276,14 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 50, r
         cut, f"{schema}, `{names[0]}` array<struct<start: long, end: long, n_words: long, kept_doc_id: long>>, `{names[1]}` string")
 
 
-def _spans(layout: Layout, t: int, ids: np.ndarray, tag: int, place: np.ndarray, unit: np.ndarray, is_run: np.ndarray, kept: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
+def _spans(layout: Layout, t: int, ids: np.ndarray, tags: np.ndarray, place: np.ndarray, unit: np.ndarray, is_run: np.ndarray, kept: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
     """Runs of words (first, end, kept_doc_id) to remove from text ``t``. What
     was found in another text with the same doc_id is passed over."""
     first, end = int(layout.bounds[t]), int(layout.bounds[t + 1])
-    mine = is_run & (place >> 32 == tag)
-    begins, source = first + (place[mine] & 0xFFFFFFFF), kept[mine]
+    begins, tag, source = first + (place[is_run] & 0xFFFFFFFF), place[is_run] >> 32, kept[is_run]
+    mine = begins + min_words <= end
+    mine[mine] = tags[begins[mine]] == tag[mine]
+    begins, source = begins[mine], source[mine]
     ends = begins + min_words
     at = first + place[~is_run]
     k = np.minimum(np.searchsorted(layout.lines, at), len(layout.lines) - 2)

@@ -36,3 +36,10 @@ def test_rows_among_keeps_all_wanted_and_few_others(spark):
     df = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
     got = {r.doc_id for r in rows_among(df, "doc_id", df.where("doc_id % 100 = 0")).collect()}
     assert set(range(100, 20_000, 100)) <= got and len(got) < 250
+
+
+def test_few_links_are_merged_by_few_tasks(spark):
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    found = links.components(chain)
+    assert found.count() == 300 and found.where("root != 0").count() == 0
+    assert len(found.inputFiles()) == 1

@@ -7,6 +7,7 @@ import pytest
 
 from furrow.llm import paragraph_dedup
 from furrow.llm import textops as X
+from furrow.llm.marks import MAP_BITS
 
 
 def sentence(rng, n):
@@ -97,3 +98,23 @@ def test_very_common_runs_leave_a_chunk_once_or_twice():
     kept = paragraph_dedup.outermost(runs, docs)
     assert sorted(zip(runs[kept].tolist(), docs[kept].tolist())) == [(5, 1), (5, 1), (7, 3), (7, 8), (9, 2), (2**63 + 1, 6)]
     assert len(paragraph_dedup.outermost(runs[:0], docs[:0])) == 0
+
+
+def test_runs_over_the_edge_of_a_repeated_passage_mostly_stay():
+    """Only runs whose own short run others have are compared, and no repeated run is lost."""
+    rng = np.random.default_rng(3)
+    texts = [[f"w{x}" for x in rng.integers(0, 10**9, 8000)] for _ in range(2)]
+    passages = range(50, 8000, 200)
+    for k in passages:
+        texts[1][k:k + 100] = texts[0][k:k + 100]
+    columns = [np.frombuffer(" ".join(t).encode(), np.uint8) for t in texts]
+    one, two = (paragraph_dedup.Layout(c, np.array([0, len(c)])) for c in columns)
+    marks = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+    cells = (np.intersect1d(one.anchors(50)[1], two.anchors(50)[1]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    np.bitwise_or.at(marks, cells >> 3, (1 << (cells & 7)).astype(np.uint8))
+    at = two.led_to(marks, 50)
+    repeated = {k + i for k in passages for i in range(51)}
+    assert repeated <= set(at.tolist())
+    # There are up to 68 more around each passage that hold some shared short run.
+    assert len(at) < len(repeated) + 50 * len(passages)
+    assert len(paragraph_dedup.Layout(columns[0][:0], np.array([0, 0])).led_to(marks, 50)) == 0
