@@ -8,16 +8,20 @@ in the same table, and its thresholds keep a stated share of known secrets.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import textops as X
+from furrow.llm.tables import materialize
+from furrow.operators.training import ROUND_SCHEMA, average_shards
 
 KINDS = ("assign", "access", "hex", "model")
 PATTERNS = (
@@ -35,6 +39,13 @@ _DIGIT[48:58] = True
 BEFORE, INSIDE, AFTER = 24, 48, 8
 WIDTH = BEFORE + INSIDE + AFTER
 _SPAN, _VECTOR, _FILTERS = 5, 8, 32
+#: Forms of the network's weights: letters, kernel, bias and output.
+_WEIGHTS = ((256, _VECTOR), (_SPAN * _VECTOR, _FILTERS), (_FILTERS,), (_FILTERS + 1,))
+#: Windows that one task learns from, about.
+SHARD_WINDOWS = 16_000
+_DEALT = pa.schema([("window", pa.binary()), ("secret", pa.bool_()), ("held", pa.bool_()), ("shard", pa.int32())])
+#: Steps of a logit that thresholds tell apart.
+_FINE = 100
 #: Candidates have one of three shapes, each with a threshold of its own.
 SHAPES = ("hexadecimal", "letters of one case", "mixed")
 
@@ -115,28 +126,31 @@ class Model:
         return self.probability(windows) >= np.array(self.threshold)[shapes(windows)]
 
 
-def _bare(windows: np.ndarray) -> np.ndarray:
-    return np.where(windows >= 128, windows, 0).astype(np.uint8)
+def _views(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Candidates in their own context, without any, and in that of another one,
+    so that the network learns what secrets look like and not only what stands
+    before them."""
+    bare, other = np.where(windows >= 128, windows, 0), windows[rng.permutation(len(windows))]
+    return np.concatenate([windows, bare, np.where(windows >= 128, windows, np.where(other >= 128, 0, other))]).astype(np.uint8)
 
 
-def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 5) -> Model:
-    """Train on labelled windows; a fifth is kept for calibration and for the
-    thresholds, the highest that accept the share ``recall`` of secrets of a shape.
+def _model(values: np.ndarray) -> Model:
+    """A model whose weights are views of one array."""
+    ends = np.cumsum([np.prod(x) for x in _WEIGHTS])
+    return Model(*(values[end - np.prod(x):end].reshape(x) for x, end in zip(_WEIGHTS, ends)))
 
-    Every window is also shown without its context, so that the network learns
-    what secrets look like and not only what stands before them.
-    """
+
+def _train(state: np.ndarray, windows: np.ndarray, labels: np.ndarray, weights: tuple[float, float], done: int, epochs: int, seed: list[int]) -> np.ndarray:
+    """Weights and their two Adam moments after some epochs on labelled windows,
+    each counting by its label's weight; ``done`` epochs came before."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(labels))
-    held, used = np.split(order, [len(order) // 5])
-    x, y = np.concatenate([windows[used], _bare(windows[used])]), np.tile(labels[used], 2).astype(float)
-    weight = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
-    m = Model(rng.normal(0, 0.5, (256, _VECTOR)), rng.normal(0, 0.2, (_SPAN * _VECTOR, _FILTERS)), np.zeros(_FILTERS), rng.normal(0, 0.2, _FILTERS + 1))
-    values = [m.letters, m.kernel, m.bias, m.out]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    step = 0
+    x, y = _views(windows, rng), np.tile(labels, 3).astype(float)
+    weight = np.where(y > 0, weights[1], weights[0])
+    values, first, second = state = state.copy()
+    m, batches = _model(values), max(1, len(y) // 256)
+    step = done * batches
     for _ in range(epochs):
-        for part in np.array_split(rng.permutation(len(y)), max(1, len(y) // 256)):
+        for part in np.array_split(rng.permutation(len(y)), batches):
             top, at = m.pooled(x[part])
             error = (1 / (1 + np.exp(-np.clip(top @ m.out[:-1] + m.out[-1], -30, 30))) - y[part]) * weight[part] / len(part)
             back = error[:, None] * m.out[:-1] * (top > 0)
@@ -144,28 +158,35 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: i
             seen = m.letters[codes].reshape(len(part), _FILTERS, -1)
             letters = np.zeros_like(m.letters)
             np.add.at(letters, codes, (back[:, :, None] * m.kernel.T).reshape(*codes.shape, _VECTOR))
-            slopes = [letters, np.einsum("nf,nfk->kf", back, seen), back.sum(0), np.append(error @ top, error.sum())]
+            slope = np.concatenate([letters.ravel(), np.einsum("nf,nfk->kf", back, seen).ravel(), back.sum(0), error @ top, [error.sum()]])
             step += 1
-            for v, g, a, b in zip(values, slopes, first, second):
-                a += 0.1 * (g - a)
-                b += 0.001 * (g * g - b)
-                v -= 0.005 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
-    return _calibrated(m, windows[held], labels[held], recall)
+            first += 0.1 * (slope - first)
+            second += 0.001 * (slope * slope - second)
+            values -= 0.005 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    return state
+
 
+def _lowest_accepted(p: np.ndarray, n: np.ndarray, recall: float) -> float:
+    """The highest of the values ``p``, each of which occurs ``n`` times, that a
+    share ``recall`` of them reaches."""
+    order = np.argsort(p)
+    return float(p[order][np.searchsorted(np.cumsum(n[order]), int((n.sum() - 1) * (1 - recall)), "right")])
 
-def _calibrated(m: Model, windows: np.ndarray, labels: np.ndarray, recall: float) -> Model:
-    windows, labels = np.concatenate([windows, _bare(windows)]), np.tile(labels, 2)
-    s = np.stack([m.logits(windows), np.ones(len(labels))], 1)
-    target = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
+
+def _calibrated(m: Model, logits: np.ndarray, shape: np.ndarray, labels: np.ndarray, n: np.ndarray, recall: float) -> Model:
+    """Fit the model's scale and thresholds to ``n`` windows of each logit, shape and label."""
+    s = np.stack([logits, np.ones(len(labels))], 1)
+    target = np.where(labels, 1 - 1 / (n[labels].sum() + 2), 1 / (n[~labels].sum() + 2))
     w = np.array([1.0, 0.0])
     for _ in range(25):  # Newton steps of a logistic fit to the scores
         p = 1 / (1 + np.exp(-np.clip(s @ w, -30, 30)))
-        w -= np.linalg.solve((s * (p * (1 - p))[:, None]).T @ s + 1e-3 * np.eye(2), s.T @ (p - target) + 1e-3 * (w - [1, 0]))
+        w -= np.linalg.solve((s * (n * p * (1 - p))[:, None]).T @ s + 1e-3 * np.eye(2), s.T @ (n * (p - target)) + 1e-3 * (w - [1, 0]))
     m.scale = float(w[0]), float(w[1])
-    p, shape = m.probability(windows), shapes(windows)
-    known = [p[labels & (shape == k)] for k in range(len(SHAPES))]
+    p = 1 / (1 + np.exp(-np.clip(s @ w, -30, 30)))
+    known = [labels & (shape == k) for k in range(len(SHAPES))]
     # A shape without enough known secrets goes by all of them.
-    m.threshold = tuple(max(0.5, float(np.quantile(x if len(x) >= 20 else p[labels], 1 - recall, method="lower"))) for x in known)
+    known = [x if n[x].sum() >= 20 else labels for x in known]
+    m.threshold = tuple(max(0.5, _lowest_accepted(p[x], n[x], recall)) if x.any() else 0.5 for x in known)
     return m
 
 
@@ -187,9 +208,9 @@ def _covered(c: Candidates, named: list) -> np.ndarray:
     return inside[c.ends] > inside[c.starts]
 
 
-def labelled_findings(docs: DataFrame, most: int) -> DataFrame:
-    """(window, secret) for candidates of ``docs``, as labelled by the patterns:
-    up to ``most`` of each label, chosen by hash from all texts."""
+def labelled_findings(docs: DataFrame, most: int | None = None) -> DataFrame:
+    """(window, secret) for all candidates of ``docs``, as labelled by the
+    patterns; with ``most``, for so many of each label, chosen by hash."""
     def find(batches):
         for batch in batches:
             for _, _, part, at, named in _chunks(batch):
@@ -198,19 +219,69 @@ def labelled_findings(docs: DataFrame, most: int) -> DataFrame:
                 yield pa.record_batch({"window": pa.array([w.tobytes() for w in windows], pa.binary()), "secret": pa.array(_covered(c, named)[of])})
 
     found = docs.select("text").mapInArrow(find, "window binary, secret boolean").distinct()
+    if most is None:
+        return found
     halves = [found.where(F.col("secret") == x).orderBy(F.xxhash64("window"), "window").limit(most) for x in (True, False)]
     return halves[0].unionByName(halves[1])
 
 
-def learn(findings: DataFrame, least: int = 50, recall: float = 0.98) -> Model | None:
-    """A model from (window, secret); none if a label has under ``least``."""
-    table = findings.toArrow()
-    labels = table.column("secret").to_numpy().astype(bool)
-    if min(labels.sum(), (~labels).sum()) < least:
+def _windows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, WIDTH)
+
+
+def learn(findings: DataFrame, least: int = 50, recall: float = 0.98, rounds: int = 4, epochs: int = 3, seed: int = 5) -> Model | None:
+    """A model from all of (window, secret); none if a label has under ``least``.
+
+    Four fifths of the windows train the network. They are dealt into shards, of
+    which each task trains one for some epochs; then the weights are averaged
+    and the next round begins. The other fifth, scored by tasks too, gives the
+    calibration and the thresholds: the highest that accept the share ``recall``
+    of its secrets of a shape.
+    """
+    findings = materialize(findings, "labelled-windows")
+    counts = {r["secret"]: r["count"] for r in findings.groupBy("secret").count().collect()}
+    if min(counts.get(x, 0) for x in (False, True)) < least:
         return None
-    windows = np.frombuffer(b"".join(table.column("window").to_pylist()), np.uint8).reshape(-1, WIDTH)
-    order = np.lexsort(windows.T)  # whatever order the rows came in
-    return fit(windows[order], labels[order], recall)
+    total = sum(counts.values())
+    weights = total / (2 * counts[False]), total / (2 * counts[True])
+    shards = math.ceil(total / SHARD_WINDOWS)
+    place = F.xxhash64("window")
+    shard = F.pmod(F.xxhash64(place), F.lit(shards)).cast("int")
+    dealt = findings.select("window", "secret", (F.pmod(place, F.lit(5)) == 0).alias("held"), shard.alias("shard"))
+    dealt = dealt.repartitionById(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def part(batches, held):
+        """A shard's number, and its windows that are held back or not, with their labels."""
+        table = pa.Table.from_batches([b.cast(_DEALT) for b in batches], _DEALT)
+        windows, labels = _windows(table.column("window")), table.column("secret").to_numpy()
+        which = np.flatnonzero(table.column("held").to_numpy() == held)
+        which = which[np.lexsort(windows[which].T)]  # whatever order the rows came in
+        return table.column("shard")[0].as_py() if len(which) else 0, windows[which], labels[which]
+
+    rng = np.random.default_rng(seed)
+    state = np.zeros((3, sum(int(np.prod(x)) for x in _WEIGHTS)))
+    state[0] = np.concatenate([rng.normal(0, spread, np.prod(x)) for x, spread in zip(_WEIGHTS, (0.5, 0.2, 0, 0.2))])
+    for r in range(rounds):
+        def train(batches, state=state, r=r):
+            k, windows, labels = part(batches, False)
+            if len(labels):
+                done = _train(state, windows, labels, weights, r * epochs, epochs, [seed, r, k])
+                yield pa.record_batch({"shard": pa.array([k], pa.int32()), "n_train": pa.array([len(labels)]), "vals": pa.array([done.ravel()]),
+                                       "train_sse": pa.array([0.0]), "train_n": pa.array([0]), "val_sse": pa.array([0.0]), "val_n": pa.array([0])})
+
+        state = average_shards(dealt.mapInArrow(train, ROUND_SCHEMA), shards)[1].reshape(state.shape)
+    m = _model(state[0])
+
+    def score(batches):
+        k, windows, labels = part(batches, True)
+        windows = _views(windows, np.random.default_rng([seed, rounds, k]))
+        yield pa.record_batch({"logit": pa.array(np.floor(_FINE * np.clip(m.logits(windows), -30, 30)).astype(np.int32)),
+                               "shape": pa.array(shapes(windows).astype(np.int32)), "secret": pa.array(np.tile(labels, 3))})
+
+    scores = dealt.mapInArrow(score, "logit int, shape int, secret boolean").groupBy("logit", "shape", "secret").count().toArrow()
+    dealt.unpersist()
+    logit, shape, secret, n = (scores.column(c).to_numpy() for c in ("logit", "shape", "secret", "count"))
+    return _calibrated(m, logit / _FINE, shape, secret.astype(bool), n, recall)
 
 
 def scan(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -244,7 +315,6 @@ def scan(docs: DataFrame, model: Model | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
-def find_secrets(docs: DataFrame, most: int = 8000) -> DataFrame:
-    """``scan`` with a model that learns from at most ``most`` windows of each
-    label in ``docs`` itself."""
-    return scan(docs, learn(labelled_findings(docs, most)))
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """``scan`` with a model that learns from all candidates in ``docs`` itself."""
+    return scan(docs, learn(labelled_findings(docs)))
