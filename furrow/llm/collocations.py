@@ -6,7 +6,9 @@ node. A container that fills up bursts into smaller ones, and when memory runs
 short the fullest leave the task as sorted runs, which Spark adds up.
 
 Longer phrases can only be frequent where every pair of neighbouring words is,
-so pairs are counted first and the others only between frequent pairs.
+so pairs are counted first and the others only between frequent pairs. As a
+larger table has more such pairs, those others are first counted together with
+all that share a cell of a map, and one by one only in cells that are frequent.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.llm import textops as X
-from furrow.llm.marks import marked, may_hold
+from furrow.llm.marks import marked, marked_often, may_hold, packed_cells
 from furrow.llm.tables import materialize
 
 LONGEST = 5
 
+#: Phrases whose cells a task packs at once.
+_PACKED = 4_000_000
+
 _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32, *b".,;:!?"]] = True
 _BREAK = _GAP.copy()
@@ -161,6 +166,21 @@ class Seen:
         return at
 
 
+def _pairs(pieces: Pieces, known: np.ndarray) -> np.ndarray:
+    """Whether a pair of words that a map has starts at each place."""
+    pair = pieces.together(2)
+    pair[pair] = may_hold(known, pieces.hashes(2)[pair])
+    return pair
+
+
+def _between(pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of phrases of each longer size that consist of such pairs."""
+    good = pair
+    for size in range(3, LONGEST + 1):
+        good = good[:-1] & pair[size - 2:]
+        yield size, np.flatnonzero(good)
+
+
 def _keyed(steps: DataFrame) -> DataFrame:
     """Add each step's ``phrase``."""
     def key(batches):
@@ -179,7 +199,7 @@ def _steps(run: Run) -> pa.RecordBatch:
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(node, word, n, phrase) for every phrase of up to five words that
     ``docs`` (lang, text) hold ``least`` times or more, and (word, text) for at
-    least their words. A language is a step from node 0 that counts its words."""
+    least the words of those with more than one. A language is a step from node 0 that counts its words."""
     form = "node long, word long, n long, text string"
 
     def count_short(batches):
@@ -202,11 +222,26 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     short = materialize(_keyed(frequent(short)), "short-phrases")
     marks = marked(short, "phrase")
 
+    def pack_long(batches):
+        held, waiting = [], 0
+        for batch in batches:
+            for p, _ in _pieces(batch):
+                held.append(np.concatenate([p.hashes(size)[at] for size, at in _between(_pairs(p, marks))]))
+                waiting += len(held[-1])
+                if waiting >= _PACKED:
+                    yield packed_cells(np.concatenate(held), least)
+                    held, waiting = [], 0
+        if held:
+            yield packed_cells(np.concatenate(held), least)
+
+    often = marked_often(docs.mapInArrow(pack_long, "part int, cells binary"), least)
+
     def count_long(batches):
         trie, seen = PhraseTrie(), Seen()
         for batch in batches:
             for p, called in _pieces(batch):
-                known = np.flatnonzero(may_hold(marks, p.hashes(1)))
+                pair = _pairs(p, marks)
+                known = np.flatnonzero(np.append(pair, False)[:len(p.words)] | np.append(False, pair)[:len(p.words)])
                 new = known[seen.first(p.words[known])]
                 names = [p.data[a:b].tobytes().lower().decode() for a, b in zip(p.starts[new].tolist(), p.ends[new].tolist())]
                 langs = np.array(list(called), np.uint64)
@@ -214,12 +249,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                 words = np.concatenate([p.words[new], langs])
                 yield pa.record_batch({"node": pa.nulls(len(words), pa.int64()), "word": pa.array(words.view(np.int64)), "n": pa.nulls(len(words), pa.int64()),
                                        "text": pa.array(names + [called[k] for k in langs.tolist()], pa.string())})
-                pair = p.together(2)
-                pair[pair] = may_hold(marks, p.hashes(2)[pair])
-                good = pair
-                for size in range(3, LONGEST + 1):
-                    good = good[:-1] & pair[size - 2:]
-                    at = np.flatnonzero(good)
+                for size, at in _between(pair):
+                    at = at[may_hold(often, p.hashes(size)[at])]
                     yield from map(_steps, trie.add(p.hashes(size - 1)[at], p.words[at + size - 1], p.hashes(size)[at], np.ones(len(at), np.int64)))
         yield from map(_steps, trie.finish())
 
@@ -230,7 +261,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
 
 
 def spelled(steps: DataFrame, words: DataFrame) -> DataFrame:
-    """(lang, n, size, phrase, a) for the phrases of ``frequent_phrases``."""
+    """(lang, n, size, phrase, a) for the phrases of ``frequent_phrases`` whose words have a text."""
     steps = steps.withColumnRenamed("n", "a")
     level = steps.where("node = 0").join(words, "word").select(F.col("phrase").alias("node"), F.col("text").alias("lang"), F.col("a").alias("n"), F.lit(None).cast("string").alias("before"))
     levels = []

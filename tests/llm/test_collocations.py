@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from furrow.llm import collocations as C
+from furrow.llm import marks as M
 
 
 def expected(rows, least, top, percent):
@@ -73,3 +75,26 @@ def test_trie_counts_whatever_its_room(room, container):
         assert (np.diff(keys.astype(object)) > 0).all() and (C.below(node, word) == keys).all()
         got.update(dict(zip(word.tolist(), n.tolist())))
     assert got == Counter(phrase.tolist())
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_kept(spark, monkeypatch):
+    """All pairs of these words are frequent, and of the longer phrases only one is."""
+    tables, write = {}, C.materialize
+    monkeypatch.setattr(C, "materialize", lambda df, job: tables.setdefault(job, write(df, job)))
+    r = random.Random(5)
+    words = [f"w{i}" for i in range(20)]
+    rows = [("en", " ".join(r.choices(words, k=500)) + ". red green blue") for _ in range(160)]
+    steps, _ = C.frequent_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(3), 100)
+    assert steps.count() == 1 + 23 + 402 + 1
+    counted = tables["long-phrase-runs"].where("text is null").groupBy("node", "word").sum("n").collect()
+    assert [n for *_, n in counted] == [160]
+
+
+def test_packed_cells_keep_what_is_frequent(spark):
+    rng = np.random.default_rng(2)
+    keys = C.X.mix(rng.zipf(1.2, 30_000).astype(np.uint64))
+    batches = [M.packed_cells(part, 7) for part in np.array_split(keys, 9)]
+    marks = M.marked_often(spark.createDataFrame(pa.Table.from_batches(batches)), 7)
+    key, n = np.unique(keys, return_counts=True)
+    assert M.may_hold(marks, key[n >= 7]).all()
+    assert M.may_hold(marks, key[n < 7]).mean() < 0.01
