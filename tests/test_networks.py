@@ -170,3 +170,13 @@ def test_models_fitted_at_once_equal_each_alone(spec, opts):
         np.testing.assert_allclose(pred[k], one, rtol=1e-10, atol=1e-12)
         for name, slope in N.backward(p, spec, cache, dy[k]).items():
             np.testing.assert_allclose(g[name][k], slope, rtol=1e-9, atol=1e-12)
+
+
+def test_time_gate_opens_and_closes_once_a_period():
+    rng = np.random.default_rng(4)
+    times, period, shift = rng.uniform(-5000, 5000, (3, 400)), rng.uniform(0.5, 200, (3, 6)), rng.uniform(0, 100, (3, 6))
+    got = N.time_gate(times, period, shift)
+    for m, i, u in np.ndindex(got.shape):
+        phase = (times[m, i] - shift[m, u]) % period[m, u] / period[m, u]
+        want = 20 * phase if phase < 0.05 else 2 - 20 * phase if phase < 0.1 else 0.001 * phase
+        assert abs(got[m, i, u] - want) < 1e-9
