Search texts for secrets with patterns only where they can match

Symptom: op13_secret_scan spends most of its CPU time in Python, on texts that hold no secret.
Evidence: The two stages that search all texts, to learn and to report, took 65 and 70 s of task time over 0.51 GB; two regular expressions tried a match at almost every letter.
Fix: Plain searches for the names and for long runs of hexadecimal digits choose the texts that the patterns read, and digits and overlaps are looked up by position instead of summed over all bytes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 537 -> 274 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3848 -> 1396 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 325 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,11 +24,13 @@ from furrow.llm.tables import materialize
 from furrow.operators.training import ROUND_SCHEMA, average_shards
 
 KINDS = ("assign", "access", "hex", "model")
-PATTERNS = (
-    (re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 6),
-    (re.compile(rb"AKIA[A-Z0-9]+"), 0, 20),
-    (re.compile(rb"[0-9a-f]{24,}"), 0, 24),
-)
+#: Names of secrets, in small letters as the text that their pattern reads.
+NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
+_ASSIGN = re.compile(rb"""(?:%s)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""" % b"|".join(NAMES))
+_ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
+_HEX = re.compile(rb"[0-9a-f]{24,}")
+#: Turns hexadecimal digits into zeros and all else into spaces, so that a plain search finds long runs.
+_ZEROS = bytes(48 if c in b"0123456789abcdef" else 32 for c in range(256))
 #: A candidate is a run of so many of these characters, at least one of them a digit.
 SHORTEST = 12
 _OUTSIDE = np.ones(256, bool)
@@ -52,9 +54,16 @@ SHAPES = ("hexadecimal", "letters of one case", "mixed")
 
 def named_secrets(text: bytes) -> list[tuple[int, int, int, int]]:
     """(kind, start, end, start of the secret itself) in bytes, for each kind
-    from left to right without overlaps."""
-    return [(k, m.start(), m.end(), m.start(group)) for k, (pattern, group, least) in enumerate(PATTERNS)
-            for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+    from left to right without overlaps. Plain searches are much faster than the
+    patterns, which therefore read only texts that can match."""
+    small = text.lower()
+    found = []
+    if any(name in small for name in NAMES):
+        found += [(0, m.start(), m.end(), m.start(1)) for m in _ASSIGN.finditer(small) if m.end() - m.start(1) >= 6]
+    found += [(1, m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
+    if b"0" * 24 in text.translate(_ZEROS):
+        found += [(2, m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
+    return found
 
 
 class Candidates:
@@ -65,8 +74,8 @@ class Candidates:
         starts, ends, _ = X.word_spans(data, offsets, _OUTSIDE)
         long = ends - starts >= SHORTEST
         starts, ends = starts[long], ends[long]
-        digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-        with_digit = digits[ends] > digits[starts]
+        digits = np.flatnonzero(_DIGIT[data])
+        with_digit = np.searchsorted(digits, ends) > np.searchsorted(digits, starts)
         self.starts, self.ends = starts[with_digit], ends[with_digit]
         self.text = np.searchsorted(offsets, self.starts, "right") - 1
         self.data, self.offsets = data, offsets
@@ -199,13 +208,9 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nd
 
 def _covered(c: Candidates, named: list) -> np.ndarray:
     """Whether a candidate overlaps what a pattern found."""
-    mark = np.zeros(len(c.data) + 1, np.int64)
-    for a, found in zip(c.offsets.tolist(), named):
-        for _, _, end, start in found:
-            mark[a + start] += 1
-            mark[a + end] -= 1
-    inside = np.concatenate([[0], np.cumsum(np.cumsum(mark)[:-1] > 0)])
-    return inside[c.ends] > inside[c.starts]
+    secrets = np.array([(a + start, a + end) for a, found in zip(c.offsets.tolist(), named) for _, _, end, start in found], np.int64).reshape(-1, 2)
+    begun, over = np.sort(secrets, 0).T
+    return np.searchsorted(begun, c.ends) > np.searchsorted(over, c.starts, "right")
 
 
 def labelled_findings(docs: DataFrame, most: int | None = None) -> DataFrame:
