Add up the slopes of a letter's vector in less time

Symptom: op13_secret_scan spends as much CPU time on training its small network as on searching the texts.
Evidence: Each of the four rounds of training took up to 19 s of task time over 0.51 GB, about half of it in np.add.at, which adds the slopes of the letters one by one.
Fix: np.bincount adds the same numbers in the same order, so the weights are the same to the last bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 537 -> 274 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3848 -> 1396 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 325 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -165,8 +165,8 @@ def _train(state: np.ndarray, windows: np.ndarray, labels: np.ndarray, weights:
             back = error[:, None] * m.out[:-1] * (top > 0)
             codes = x[part][np.arange(len(part))[:, None, None], at[:, :, None] + np.arange(_SPAN)]  # what each filter saw
             seen = m.letters[codes].reshape(len(part), _FILTERS, -1)
-            letters = np.zeros_like(m.letters)
-            np.add.at(letters, codes, (back[:, :, None] * m.kernel.T).reshape(*codes.shape, _VECTOR))
+            parts = (back[:, :, None] * m.kernel.T).reshape(-1, _VECTOR)
+            letters = np.stack([np.bincount(codes.ravel(), x, len(m.letters)) for x in parts.T], 1)
             slope = np.concatenate([letters.ravel(), np.einsum("nf,nfk->kf", back, seen).ravel(), back.sum(0), error @ top, [error.sum()]])
             step += 1
             first += 0.1 * (slope - first)
