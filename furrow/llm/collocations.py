@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.llm import textops as X
-from furrow.llm.marks import marked, marked_often, may_hold, packed_cells
+from furrow.llm.marks import MAP_BITS, marked, marked_often, may_hold, packed_cells
 from furrow.llm.tables import materialize
 
 LONGEST = 5
@@ -166,10 +166,19 @@ class Seen:
         return at
 
 
+def _known(phrases: DataFrame) -> np.ndarray:
+    """A map with two cells for each phrase, from different bits of its hash: with
+    one, the rare pairs that share a cell would grow with the square of a table."""
+    return marked(phrases.select(F.explode(F.array("phrase", F.shiftleft("phrase", MAP_BITS))).alias("phrase")), "phrase")
+
+
 def _pairs(pieces: Pieces, known: np.ndarray) -> np.ndarray:
-    """Whether a pair of words that a map has starts at each place."""
+    """Whether a pair of words that ``_known`` has starts at each place."""
     pair = pieces.together(2)
-    pair[pair] = may_hold(known, pieces.hashes(2)[pair])
+    keys = pieces.hashes(2)[pair]
+    may = may_hold(known, keys)
+    may[may] = may_hold(known, keys[may] << np.uint64(MAP_BITS))
+    pair[pair] = may
     return pair
 
 
@@ -220,7 +229,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     # Both keys of a step spread it, so a word that very many phrases begin with is no burden. Runs are summed already, so they go out as they are.
     short = docs.mapInArrow(count_short, form).select("node", "word", "n").repartition("node", "word")
     short = materialize(_keyed(frequent(short)), "short-phrases")
-    marks = marked(short, "phrase")
+    marks = _known(short)
 
     def pack_long(batches):
         held, waiting = [], 0

@@ -1,10 +1,12 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.llm import collocations as C
 from furrow.llm import marks as M
@@ -90,6 +92,18 @@ def test_rare_phrases_of_frequent_pairs_are_not_kept(spark, monkeypatch):
     assert [n for *_, n in counted] == [160]
 
 
+def test_hardly_any_rare_pair_passes_for_a_frequent_one(spark):
+    """Also with so many frequent phrases that one rare pair in 200 shares a cell with one."""
+    frequent = spark.range(350_000).select(F.xxhash64("id").alias("phrase"))
+    known = C._known(frequent)
+
+    def passing(keys):
+        return C._pairs(SimpleNamespace(together=lambda _: np.ones(len(keys), bool), hashes=lambda _: keys), known)
+
+    assert passing(frequent.toPandas()["phrase"].to_numpy().view(np.uint64)).all()
+    assert passing(C.X.mix(np.arange(1_000_000, dtype=np.uint64))).mean() < 0.0005
+
+
 def test_packed_cells_keep_what_is_frequent(spark):
     rng = np.random.default_rng(2)
     keys = C.X.mix(rng.zipf(1.2, 30_000).astype(np.uint64))
